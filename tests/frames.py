@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import numbers
 import os
 
 import duckdb
@@ -11,13 +12,23 @@ import pandas as pd
 SOURCE_TABLES = ["obs_raw", "listing_pages", "remote_files", "local_files", "pop_payloads"]
 
 
-def duckdb_result(sql: str, base_dir: str) -> pd.DataFrame:
+class Result:
+    """Column names and rows as plain Python values (None for NULL, nan for NaN)."""
+
+    def __init__(self, columns, rows):
+        self.columns = list(columns)
+        self.rows = [tuple(r) for r in rows]
+
+
+def duckdb_result(sql: str, base_dir: str) -> Result:
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
     for t in SOURCE_TABLES:
         path = os.path.join(base_dir, f"{t}.parquet")
         con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{path}')")
-    return con.execute(sql).df()
+    cur = con.execute(sql)
+    cols = [d[0] for d in cur.description]
+    return Result(cols, cur.fetchall())
 
 
 def _norm(v):
@@ -27,8 +38,9 @@ def _norm(v):
         if math.isnan(v):
             return ("nan",)
         return ("num", v)
-    if isinstance(v, (int,)) and not isinstance(v, bool):
-        return ("num", float(v))
+    if isinstance(v, numbers.Number) and not isinstance(v, (bool,)) and type(v).__name__ != "bool_":
+        f = float(v)
+        return ("nan",) if math.isnan(f) else ("num", f)
     if hasattr(v, "tolist"):
         v = v.tolist()
     if isinstance(v, (list, tuple)):
@@ -40,6 +52,8 @@ def _norm(v):
         return ("ts", ts.tz_convert("UTC").value if ts.tzinfo else ts.tz_localize("UTC").value)
     if isinstance(v, bytes | bytearray):
         return ("bytes", bytes(v))
+    if hasattr(v, "asDict"):
+        return ("dict", tuple(sorted((k, _norm(x)) for k, x in v.asDict().items())))
     if isinstance(v, dict):
         return ("dict", tuple(sorted((k, _norm(x)) for k, x in v.items())))
     if isinstance(v, float) or (hasattr(v, "dtype") and "float" in str(v.dtype)):
@@ -62,10 +76,10 @@ def _sort_key(row):
     return tuple(repr(x) if x[0] != "num" else ("num", round(x[1], 6)) for x in row)
 
 
-def assert_same(spark_rows: pd.DataFrame, oracle: pd.DataFrame, ordered: bool = False, rel: float = 1e-9):
-    assert list(spark_rows.columns) == list(oracle.columns), (list(spark_rows.columns), list(oracle.columns))
-    a = [tuple(_norm(v) for v in r) for r in spark_rows.itertuples(index=False, name=None)]
-    b = [tuple(_norm(v) for v in r) for r in oracle.itertuples(index=False, name=None)]
+def assert_same(spark_rows: Result, oracle: Result, ordered: bool = False, rel: float = 1e-9):
+    assert spark_rows.columns == oracle.columns, (spark_rows.columns, oracle.columns)
+    a = [tuple(_norm(v) for v in r) for r in spark_rows.rows]
+    b = [tuple(_norm(v) for v in r) for r in oracle.rows]
     assert len(a) == len(b), f"row counts differ: {len(a)} vs {len(b)}"
     if not ordered:
         a.sort(key=lambda r: repr(_sort_key(r)))
@@ -75,6 +89,5 @@ def assert_same(spark_rows: pd.DataFrame, oracle: pd.DataFrame, ordered: bool =
         assert ok, f"row {i} differs:\n spark={ra}\n duckdb={rb}"
 
 
-def spark_pandas(df) -> pd.DataFrame:
-    rows = df.collect()
-    return pd.DataFrame([r.asDict(recursive=True) if False else tuple(r) for r in rows], columns=df.columns)
+def spark_result(df) -> Result:
+    return Result(df.columns, [tuple(r) for r in df.collect()])
