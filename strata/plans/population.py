@@ -258,3 +258,85 @@ WITH j AS (
 )
 SELECT fetch_id, area, valid, coalesce(valid AND (prev IS NULL OR prev <> canon), false) AS changed FROM p
 """
+
+
+# --- schema inference -------------------------------------------------------------
+
+
+def _split_top(s: str) -> list[str]:
+    """Split a type list at commas that are not nested inside <...> or (...)."""
+    parts, depth, cur = [], 0, []
+    for ch in s:
+        if ch in "<(":
+            depth += 1
+        elif ch in ">)":
+            depth -= 1
+        if ch == "," and depth == 0:
+            parts.append("".join(cur).strip())
+            cur = []
+        else:
+            cur.append(ch)
+    if cur:
+        parts.append("".join(cur).strip())
+    return parts
+
+
+def variant_type_to_sql(t: str) -> str:
+    """Translate a merged variant schema into the raw table's Spark SQL type.
+
+    Integers become bigint, numbers with a fraction or exponent double,
+    objects structs with fields ordered by name, arrays arrays of their merged
+    element type; nulls only and mixed kinds become string.
+    """
+    t = t.strip()
+    upper = t.upper()
+    if upper.startswith("OBJECT<") and t.endswith(">"):
+        fields = []
+        for part in _split_top(t[len("OBJECT<"):-1]):
+            name, _, ftype = part.partition(":")
+            fields.append((name.strip(), variant_type_to_sql(ftype)))
+        fields.sort(key=lambda f: f[0])
+        return "struct<" + ",".join(f"{n}:{ft}" for n, ft in fields) + ">"
+    if upper.startswith("ARRAY<") and t.endswith(">"):
+        return f"array<{variant_type_to_sql(t[len('ARRAY<'):-1])}>"
+    if upper in ("TINYINT", "SMALLINT", "INT", "BIGINT"):
+        return "bigint"
+    if upper.startswith("DECIMAL"):
+        scale = upper[upper.find("(") + 1:upper.find(")")].split(",")[1] if "(" in upper else "0"
+        return "bigint" if int(scale) == 0 else "double"
+    if upper in ("DOUBLE", "FLOAT"):
+        return "double"
+    if upper == "BOOLEAN":
+        return "boolean"
+    return "string"
+
+
+def infer_record_schema(spark: SparkSession, base_dir: str) -> DataFrame:
+    """One inferred column type per top-level record field of the stored payloads.
+
+    The per-field type merge runs distributed (schema_of_variant_agg, with a
+    partial aggregate per partition); only the merged type text of each
+    field, one short string per field, is translated on the driver.
+    """
+    stored = land_population_payloads(spark, base_dir).select(env.parsed("payload").alias("v"))
+    recs = stored.select(F.explode(env.record_array(F.col("v"))).alias("rec"))
+    total = recs.agg(F.count(F.lit(1)).alias("n_records"))
+    fields = recs.select(F.explode(F.try_variant_get("rec", "$", "map<string,variant>")).alias("field", "val"))
+    merged = fields.groupBy("field").agg(
+        F.schema_of_variant_agg("val").alias("vtype"),
+        F.count_if(~F.is_variant_null("val")).alias("n_present"),
+    ).crossJoin(total)
+    rows = [
+        (r["field"], variant_type_to_sql(r["vtype"]), bool(r["n_present"] < r["n_records"]))
+        for r in merged.collect()
+    ]
+    return spark.createDataFrame(rows, "field string, type string, nullable boolean")
+
+
+def stored_payload_records(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Records of stored payloads whose envelope passes its shape check, with date and value text."""
+    s = _stored_records(spark, base_dir).where("envelope_ok")
+    recs = s.select("area", F.explode("recs").alias("rec"))
+    return recs.select(
+        "area", env.field_text(F.col("rec"), "date").alias("date"), env.field_text(F.col("rec"), "value").alias("value")
+    )

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from strata.functions.text import is_finite, pct_change
+from strata.functions.text import is_finite, pct_change, trim_spaces
 from strata.operators.series import (
     QUARTERS,
     SERIES_KEY,
@@ -22,7 +22,7 @@ from strata.operators.series import (
 )
 from strata.operators.quality import expect_or_drop
 from strata.operators.series import SERIES_RULES
-from strata.plans.typed_series import TYPED_SERIES_CTE_SQL, current_series_values, raw_series
+from strata.plans.typed_series import TYPED_SERIES_CTE_SQL, current_series_values, raw_series, silver_series
 
 
 def _quarterly_current(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -324,3 +324,114 @@ SELECT series_id, CAST(floor(year / 10) * 10 AS INTEGER) AS decade, count(*) AS
        avg(annual_value) AS mean_value, min(annual_value) AS min_value, max(annual_value) AS max_value
 FROM annual GROUP BY 1, 2
 """
+
+
+# --- estimates and robust statistics -------------------------------------------
+
+# HyperLogLog sketches with 2^12 buckets: relative standard error about 1.6%,
+# and exact counts while a sketch is still in its sparse (list) mode.
+HLL_LG_K = 12
+
+
+def approx_series_count_per_file(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Estimated distinct series per landed file, from mergeable HyperLogLog sketches."""
+    raw = raw_series(spark, base_dir).select("src_file", trim_spaces("series_id").alias("series_id"))
+    return raw.groupBy("src_file").agg(
+        F.hll_sketch_estimate(F.hll_sketch_agg("series_id", HLL_LG_K)).alias("approx_series")
+    )
+
+
+def approx_distinct_keys(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Estimated distinct series keys and distinct series among typed rows."""
+    typed = silver_series(spark, base_dir)
+    key_hash = F.xxhash64("series_id", "year", "period")
+    return typed.agg(
+        F.hll_sketch_estimate(F.hll_sketch_agg(key_hash, HLL_LG_K)).alias("approx_keys"),
+        F.hll_sketch_estimate(F.hll_sketch_agg("series_id", HLL_LG_K)).alias("approx_series"),
+    )
+
+
+def approx_value_quantiles(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Exact count and approximate median and 90th percentile of each series' current values."""
+    cur = current_series_values(spark, base_dir).where(is_finite(F.col("value")))
+    q = cur.groupBy("series_id").agg(
+        F.count(F.lit(1)).alias("n_values"),
+        F.percentile_approx("value", [0.5, 0.9], 10000).alias("q"),
+    )
+    return q.select("series_id", "n_values", F.col("q")[0].alias("p50"), F.col("q")[1].alias("p90"))
+
+
+def series_anomaly_flags(spark: SparkSession, base_dir: str, min_rows: int = 8, threshold: float = 3.5) -> DataFrame:
+    """Year-on-year changes flagged by a robust z-score (median and median absolute deviation)."""
+    ch = year_over_year_change(spark, base_dir).where(is_finite(F.col("change"))).select(
+        "series_id", "year", "period", "change"
+    )
+    w = Window.partitionBy("series_id")
+    with_m = ch.select("*", F.median("change").over(w).alias("m"), F.count(F.lit(1)).over(w).alias("n"))
+    with_mad = with_m.select("*", F.median(F.abs(F.col("change") - F.col("m"))).over(w).alias("mad"))
+    kept = with_mad.where((F.col("n") >= min_rows) & (F.col("mad") > 0))
+    score = F.lit(0.6745) * (F.col("change") - F.col("m")) / F.col("mad")
+    return kept.select(
+        "series_id", "year", "period", "change", score.alias("score"), (F.abs(score) > threshold).alias("anomaly")
+    )
+
+
+def missing_quarter_interpolation(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Quarters missing inside each series' span, filled on the straight line between neighbours.
+
+    Each present quarter looks ahead to the next present one and emits the
+    quarters of the gap between them, so one window pass per series does the
+    whole job without generating and joining a calendar.
+    """
+    rows = _quarterly_current(spark, base_dir).where(is_finite(F.col("value"))).select(
+        "series_id", quarter_index().alias("qi"), "value"
+    )
+    w = Window.partitionBy("series_id").orderBy("qi")
+    nxt = rows.select("*", F.lead("qi").over(w).alias("qi1"), F.lead("value").over(w).alias("v1"))
+    gap = nxt.where(F.col("qi1") > F.col("qi") + 1).select(
+        "series_id", "qi", "value", "qi1", "v1",
+        F.explode(F.sequence(F.col("qi") + 1, F.col("qi1") - 1)).alias("q"),
+    )
+    filled = gap.select(
+        "series_id",
+        F.col("q").alias("qi"),
+        (F.col("value") + (F.col("v1") - F.col("value")) * (F.col("q") - F.col("qi")) / (F.col("qi1") - F.col("qi"))).alias("value"),
+        F.lit(True).alias("filled"),
+    )
+    present = rows.select("series_id", "qi", "value", F.lit(False).alias("filled"))
+    both = present.unionByName(filled)
+    year = F.floor((F.col("qi") - 1) / 4).cast("int")
+    quarter = (F.col("qi") - F.lit(4) * year).cast("int")
+    return both.select(
+        "series_id", year.alias("year"), F.concat(F.lit("Q0"), quarter.cast("string")).alias("period"), "value", "filled"
+    )
+
+SERIES_ANOMALY_FLAGS_SQL = "WITH " + TYPED_SERIES_CTE_SQL + """,
+ch AS (SELECT a.series_id, a.year, a.period, a.value - b.value AS change
+       FROM cur a JOIN cur b ON a.series_id = b.series_id AND a.period = b.period AND b.year = a.year - 1
+       WHERE isfinite(a.value - b.value)),
+m AS (SELECT series_id, median(change) AS m, count(*) AS n FROM ch GROUP BY 1),
+mad AS (SELECT ch.series_id, median(abs(change - m)) AS mad FROM ch JOIN m USING (series_id) GROUP BY 1)
+SELECT series_id, year, period, change, 0.6745 * (change - m) / mad AS score,
+       abs(0.6745 * (change - m) / mad) > 3.5 AS anomaly
+FROM ch JOIN m USING (series_id) JOIN mad USING (series_id)
+WHERE n >= 8 AND mad > 0
+"""
+
+MISSING_QUARTER_INTERPOLATION_SQL = "WITH " + TYPED_SERIES_CTE_SQL + """,
+q AS (SELECT series_id, 4 * year + CAST(substr(period, 3, 1) AS INTEGER) AS qi, value
+      FROM cur WHERE period IN ('Q01','Q02','Q03','Q04') AND isfinite(value)),
+span AS (SELECT series_id, unnest(range(min(qi), max(qi) + 1)) AS qi FROM q GROUP BY 1),
+j AS (SELECT s.series_id, s.qi, q.value FROM span s LEFT JOIN q USING (series_id, qi)),
+n AS (SELECT *,
+        last_value(CASE WHEN value IS NOT NULL THEN qi END IGNORE NULLS) OVER w0 AS q0,
+        last_value(value IGNORE NULLS) OVER w0 AS v0,
+        first_value(CASE WHEN value IS NOT NULL THEN qi END IGNORE NULLS) OVER w1 AS q1,
+        first_value(value IGNORE NULLS) OVER w1 AS v1
+      FROM j
+      WINDOW w0 AS (PARTITION BY series_id ORDER BY qi ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW),
+             w1 AS (PARTITION BY series_id ORDER BY qi ROWS BETWEEN CURRENT ROW AND UNBOUNDED FOLLOWING))
+SELECT series_id, CAST((qi - 1) // 4 AS INTEGER) AS year, 'Q0' || CAST(qi - 4 * ((qi - 1) // 4) AS VARCHAR) AS period,
+       coalesce(value, v0 + (v1 - v0) * (qi - q0) / (q1 - q0)) AS value, value IS NULL AS filled
+FROM n
+"""
