@@ -60,14 +60,15 @@ def delivery_order() -> Column:
     return F.struct("landed_at", "line_no", "src_file")
 
 
-def current_values(raw: DataFrame) -> DataFrame:
-    """The latest valid delivery of every (series_id, year, period).
+def latest_per_key(typed: DataFrame) -> DataFrame:
+    """Per (series_id, year, period), the row with the greatest (landed_at, line_no, src_file).
 
+    The input holds typed valid rows with their delivery columns; the output
+    keeps them, so results of separate batches can be merged again by the
+    same function (the merge is associative, commutative and idempotent).
     A partial max over a struct combines rows on each partition before the
     shuffle, so a key delivered many times costs one row per partition.
-    Exact repeated rows are identical in the ordering struct and collapse.
     """
-    typed = typed_series(raw, keep=("landed_at", "line_no", "src_file"))
     latest = typed.groupBy(*SERIES_KEY).agg(
         F.max(F.struct("landed_at", "line_no", "src_file", "value", "footnote_codes")).alias("m")
     )
@@ -76,9 +77,23 @@ def current_values(raw: DataFrame) -> DataFrame:
         F.col("m.value").alias("value"),
         F.col("m.footnote_codes").alias("footnote_codes"),
         F.col("m.landed_at").alias("landed_at"),
+        F.col("m.line_no").alias("line_no"),
+        F.col("m.src_file").alias("src_file"),
     )
 
 
+CURRENT_COLUMNS = ["series_id", "year", "period", "value", "footnote_codes", "landed_at"]
+
+
+def current_values(raw: DataFrame) -> DataFrame:
+    """The latest valid delivery of every (series_id, year, period).
+
+    Exact repeated rows are identical in the ordering struct and collapse.
+    """
+    typed = typed_series(raw, keep=("landed_at", "line_no", "src_file"))
+    return latest_per_key(typed).select(*CURRENT_COLUMNS)
+
+
 def quarterly_rows(typed: DataFrame) -> DataFrame:
     """Rows whose period is exactly Q01 to Q04."""
     return typed.where(F.col("period").isin(QUARTERS))

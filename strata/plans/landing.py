@@ -135,11 +135,16 @@ def inventory_totals(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
+def parse_landed_series(files: DataFrame) -> DataFrame:
+    """Raw rows of the series data files among landed files (name, content as UTF-8 bytes)."""
+    data = files.where(F.col("name").contains(DATA_FILE_MARK)).select("name", "content")
+    rows = parse_delimited_text(data, F.decode("content", "UTF-8"), ["name"], SERIES_FIELDS)
+    return rows.withColumnRenamed("name", "src_file")
+
+
 def bronze_series(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every landed series data file parsed into raw rows (no rule applied)."""
-    local = _local(spark, base_dir).where(F.col("name").contains(DATA_FILE_MARK))
-    rows = parse_delimited_text(local, F.decode("content", "UTF-8"), ["name"], SERIES_FIELDS)
-    return rows.withColumnRenamed("name", "src_file")
+    return parse_landed_series(_local(spark, base_dir))
 
 
 def bronze_series_load(spark: SparkSession, base_dir: str) -> DataFrame:

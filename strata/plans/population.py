@@ -30,19 +30,49 @@ def payloads(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_source(spark, base_dir, "pop_payloads")
 
 
-def judged_fetches(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Every fetch with valid (status 200 and parsable) and changed (new content for its area)."""
-    p = payloads(spark, base_dir).select("fetch_id", "area", "fetched_at", "status", "body")
+def judge_fetches(fetches: DataFrame, prior: DataFrame | None = None) -> DataFrame:
+    """Mark each fetch valid (status 200, parsable body) and changed (new content for its area).
+
+    ``prior`` optionally holds, per area, the stored copy before these
+    fetches as (area, fetched_at, fetch_id, digest); it seeds the comparison
+    and is not returned.
+    """
     valid = (F.col("status") == 200) & env.parsed("body").isNotNull()
-    small = p.select(
+    small = fetches.select(
         "fetch_id", "area", "fetched_at",
         valid.alias("valid"),
         F.when(valid, F.sha2(canonical_json("body"), 256)).alias("digest"),
+        F.lit(False).alias("_prior"),
     )
+    if prior is not None:
+        small = small.unionByName(
+            prior.select("fetch_id", "area", "fetched_at", F.lit(True).alias("valid"), "digest", F.lit(True).alias("_prior"))
+        )
     before = Window.partitionBy("area").orderBy("fetched_at", "fetch_id").rowsBetween(Window.unboundedPreceding, -1)
     prev = F.last("digest", ignorenulls=True).over(before)
     changed = F.col("valid") & (prev.isNull() | (prev != F.col("digest")))
-    return small.select("fetch_id", "area", "fetched_at", "valid", F.coalesce(changed, F.lit(False)).alias("changed"))
+    judged = small.select(
+        "fetch_id", "area", "fetched_at", "valid", "digest", "_prior",
+        F.coalesce(changed, F.lit(False)).alias("changed"),
+    )
+    return judged.where(~F.col("_prior")).drop("_prior")
+
+
+def judged_fetches(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every fetch with valid (status 200 and parsable) and changed (new content for its area)."""
+    return judge_fetches(payloads(spark, base_dir)).drop("digest")
+
+
+def last_changes(judged: DataFrame) -> DataFrame:
+    """Per area, the fetch that last replaced the stored copy."""
+    return judged.where("changed").groupBy("area").agg(
+        F.max(F.struct("fetched_at", "fetch_id", "digest")).alias("w")
+    ).select(
+        "area",
+        F.col("w.fetch_id").alias("fetch_id"),
+        F.col("w.fetched_at").alias("fetched_at"),
+        F.col("w.digest").alias("digest"),
+    )
 
 
 def content_change_plan(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -50,13 +80,9 @@ def content_change_plan(spark: SparkSession, base_dir: str) -> DataFrame:
     return judged_fetches(spark, base_dir).select("fetch_id", "area", "valid", "changed")
 
 
-def land_population_payloads(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The stored payload of each area after replaying all fetches in time order."""
-    j = judged_fetches(spark, base_dir).where("changed")
-    last = j.groupBy("area").agg(F.max(F.struct("fetched_at", "fetch_id")).alias("w")).select(
-        "area", F.col("w.fetch_id").alias("fetch_id"), F.col("w.fetched_at").alias("fetched_at")
-    )
-    bodies = payloads(spark, base_dir).select("fetch_id", "body")
+def with_payload(last: DataFrame, fetches: DataFrame) -> DataFrame:
+    """Join the winning fetches to their bodies: (area, fetch_id, fetched_at, record_count, payload)."""
+    bodies = fetches.select("fetch_id", "body")
     return last.join(bodies, "fetch_id").select(
         "area", "fetch_id", "fetched_at",
         env.record_count(env.parsed("body")).alias("record_count"),
@@ -64,6 +90,12 @@ def land_population_payloads(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
+def land_population_payloads(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The stored payload of each area after replaying all fetches in time order."""
+    p = payloads(spark, base_dir)
+    return with_payload(last_changes(judge_fetches(p)), p)
+
+
 def envelope_record_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Records carried by each response envelope (0 for anything that is not an envelope)."""
     return payloads(spark, base_dir).select("fetch_id", env.record_count(env.parsed("body")).alias("record_count"))
@@ -100,15 +132,15 @@ def payload_validity_report(spark: SparkSession, base_dir: str) -> DataFrame:
     return graded.withColumn("loadable", loadable)
 
 
-def _stored_records(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Records of each area's stored payload, with a per-area verdict on the envelope and fields."""
-    stored = land_population_payloads(spark, base_dir).select("area", "fetch_id", env.parsed("payload").alias("v"))
+def stored_records(stored: DataFrame) -> DataFrame:
+    """Record arrays of stored payloads with a per-area verdict on the envelope and the fields."""
+    parsed = stored.select("area", "fetch_id", env.parsed("payload").alias("v"))
     arr = env.record_array(F.col("v"))
     good = F.aggregate(
         arr, F.lit(True),
         lambda acc, r: acc & env.field_text(r, "date").isNotNull() & env.field_text(r, "value").isNotNull(),
     )
-    return stored.select(
+    return parsed.select(
         "area", "fetch_id",
         arr.isNotNull().alias("envelope_ok"),
         F.coalesce(good, F.lit(False)).alias("fields_ok"),
@@ -116,6 +148,10 @@ def _stored_records(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
+def _stored_records(spark: SparkSession, base_dir: str) -> DataFrame:
+    return stored_records(land_population_payloads(spark, base_dir))
+
+
 def population_load_failures(spark: SparkSession, base_dir: str) -> DataFrame:
     """Areas whose stored payload cannot be loaded, with the rule it broke."""
     s = _stored_records(spark, base_dir)
@@ -125,19 +161,26 @@ def population_load_failures(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
-def bronze_population(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Raw population records of every area whose stored payload passes its checks."""
-    s = _stored_records(spark, base_dir).where("envelope_ok AND fields_ok")
+def bronze_from_stored(stored: DataFrame) -> DataFrame:
+    """Raw records of every stored payload that passes its checks; failing areas give no rows."""
+    s = stored_records(stored).where("envelope_ok AND fields_ok")
     recs = s.select("area", "fetch_id", F.explode("recs").alias("rec"))
     return recs.select("area", "fetch_id", *env.typed_record_columns(F.col("rec")))
 
 
+def silver_from_bronze(bronze: DataFrame) -> DataFrame:
+    typed = bronze.select("area", parse_int("date").alias("year"), F.col("value").cast("bigint").alias("population"))
+    return expect_or_drop(typed, POPULATION_RULES)
+
+
+def bronze_population(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Raw population records of every area whose stored payload passes its checks."""
+    return bronze_from_stored(land_population_payloads(spark, base_dir))
+
+
 def silver_population(spark: SparkSession, base_dir: str) -> DataFrame:
     """Typed population: (area, year, population) with rows lacking either dropped."""
-    typed = bronze_population(spark, base_dir).select(
-        "area", parse_int("date").alias("year"), F.col("value").cast("bigint").alias("population")
-    )
-    return expect_or_drop(typed, POPULATION_RULES)
+    return silver_from_bronze(bronze_population(spark, base_dir))
 
 
 def population_range_stats(spark: SparkSession, base_dir: str, first: int = 2013, last: int = 2018) -> DataFrame:

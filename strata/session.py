@@ -28,14 +28,17 @@ def build_session(master: str | None = None, app_name: str = "strata", conf: dic
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared checkpoint folder the cluster names in spark.checkpoint.dir.
+    """The shared folder for checkpoints and job state.
 
-    Jobs cut lineage and keep streaming progress there. The setting must be
-    present; a session without it is a configuration error.
+    This is the folder the cluster names in spark.checkpoint.dir. When the
+    session leaves it unset, state goes under the session's warehouse folder,
+    which is shared storage as well; never a machine-local temporary folder.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
-        raise RuntimeError("spark.checkpoint.dir is not set; name a shared folder for checkpoints")
+        root = spark.sparkContext.getCheckpointDir()
+    if not root:
+        root = warehouse_root(spark) + "/_checkpoints"
     return root.rstrip("/")
 
 
