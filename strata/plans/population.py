@@ -358,21 +358,37 @@ def infer_record_schema(spark: SparkSession, base_dir: str) -> DataFrame:
     """One inferred column type per top-level record field of the stored payloads.
 
     The per-field type merge runs distributed (schema_of_variant_agg, with a
-    partial aggregate per partition); only the merged type text of each
-    field, one short string per field, is translated on the driver.
+    partial aggregate per partition). The variant form normalises numbers
+    (2.0 is stored as 2), so the spelling of top-level numbers is read from
+    the record text as well: an integer-typed field any of whose values is
+    written with a fraction or exponent is a double. Only the merged type
+    text of each field, one short string per field, is translated on the
+    driver.
     """
-    stored = land_population_payloads(spark, base_dir).select(env.parsed("payload").alias("v"))
-    recs = stored.select(F.explode(env.record_array(F.col("v"))).alias("rec"))
+    stored = land_population_payloads(spark, base_dir).where(env.record_array(env.parsed("payload")).isNotNull())
+    record_texts = F.from_json(F.element_at(F.from_json("payload", "array<string>"), 2), "array<string>")
+    recs = stored.select(F.explode(record_texts).alias("rec_text"))
     total = recs.agg(F.count(F.lit(1)).alias("n_records"))
-    fields = recs.select(F.explode(F.try_variant_get("rec", "$", "map<string,variant>")).alias("field", "val"))
-    merged = fields.groupBy("field").agg(
+    as_variant = recs.select(
+        F.explode(F.try_variant_get(F.try_parse_json("rec_text"), "$", "map<string,variant>")).alias("field", "val")
+    )
+    merged = as_variant.groupBy("field").agg(
         F.schema_of_variant_agg("val").alias("vtype"),
         F.count_if(~F.is_variant_null("val")).alias("n_present"),
-    ).crossJoin(total)
-    rows = [
-        (r["field"], variant_type_to_sql(r["vtype"]), bool(r["n_present"] < r["n_records"]))
-        for r in merged.collect()
-    ]
+    )
+    as_text = recs.select(F.explode(F.from_json("rec_text", "map<string,string>")).alias("field", "text"))
+    spelled = as_text.groupBy("field").agg(
+        F.max(F.col("text").rlike(r"^-?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?$") & F.col("text").rlike("[.eE]")).alias(
+            "fraction"
+        )
+    )
+    per_field = merged.join(spelled, "field", "left").crossJoin(total)
+    rows = []
+    for r in per_field.collect():
+        t = variant_type_to_sql(r["vtype"])
+        if t == "bigint" and r["fraction"]:
+            t = "double"
+        rows.append((r["field"], t, bool(r["n_present"] < r["n_records"])))
     return spark.createDataFrame(rows, "field string, type string, nullable boolean")
 
 
