@@ -28,14 +28,30 @@ def trim_spaces(c: str | Column) -> Column:
     return F.trim(_col(c))
 
 
+def _outer_char_is(code: Column, nbsp: bool) -> Column:
+    """True when a code point is outer white space: ASCII white space or a control character."""
+    odd = (code <= 32) | code.between(127, 159)
+    return odd | (code == 160) if nbsp else odd
+
+
+def _strip(c: Column, pattern: str, nbsp: bool) -> Column:
+    # Fast path: published text is padded with spaces, which trim removes without
+    # a regular expression; the pattern runs only when another outer character remains.
+    s = F.trim(c)
+    first = F.ascii(s)
+    last = F.ascii(F.substring(s, -1, 1))
+    needs_pattern = (s != "") & (_outer_char_is(first, nbsp) | _outer_char_is(last, nbsp))
+    return F.when(needs_pattern, F.regexp_replace(s, pattern, "")).otherwise(s)
+
+
 def strip_outer_whitespace(c: str | Column) -> Column:
     """Remove leading and trailing spaces, tabs and control characters."""
-    return F.regexp_replace(_col(c), _OUTER_WS, "")
+    return _strip(_col(c), _OUTER_WS, nbsp=False)
 
 
 def normal_series_code(c: str | Column) -> Column:
     """Normal form of a series code: all outer white space removed, upper case."""
-    return F.upper(F.regexp_replace(_col(c), _OUTER_WS_NBSP, ""))
+    return F.upper(_strip(_col(c), _OUTER_WS_NBSP, nbsp=True))
 
 
 def parse_int(c: str | Column) -> Column:

@@ -49,8 +49,18 @@ def all_hold(rules: list[Rule]) -> Column:
 
 
 def expect_or_drop(df: DataFrame, rules: list[Rule]) -> DataFrame:
-    """Keep rows that satisfy every rule."""
-    return df.where(all_hold(rules))
+    """Keep rows that satisfy every rule.
+
+    The rule verdict is computed in the same projection as the columns and
+    the row is kept by a generator over a one-element array. A plain filter
+    would be pushed below the projection with every typed expression copied
+    into its condition, so expensive typing (patterns, casts) would run
+    twice per row; this way each expression runs once.
+    """
+    cols = df.columns
+    row = F.struct(*[F.col(f"`{c}`") for c in cols], all_hold(rules).alias("_keep"))
+    kept = df.select(F.inline(F.filter(F.array(row), lambda r: r["_keep"])))
+    return kept.drop("_keep")
 
 
 def violation_counts(df: DataFrame, rules: list[Rule]) -> dict[str, int]:

@@ -15,8 +15,9 @@ def _one(spark, expr, values, schema="s string"):
 
 
 def test_parse_int_accepts_sign_and_digits_only(spark):
-    got = _one(spark, parse_int, ["2013", " 2013\t", "+7", "-12", "2013.0", "20x3", "    ", "", None, "99999999999"])
-    assert got == [2013, 2013, 7, -12, None, None, None, None, None, None]
+    got = _one(spark, parse_int, ["2013", " 2013\t", "+7", "-12", "2013.0", "20x3", "    ", "", None, "99999999999",
+                                  "\x01 2013 \x7f", "2013\u00a0"])
+    assert got == [2013, 2013, 7, -12, None, None, None, None, None, None, 2013, None]
 
 
 def test_parse_double_accepts_plain_decimal_notation(spark):
