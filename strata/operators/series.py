@@ -55,11 +55,6 @@ def typed_series(raw: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     return expect_or_drop(type_series(raw, keep), SERIES_RULES)
 
 
-def delivery_order() -> Column:
-    """Order of deliveries of one key: later landing, then larger line, then larger file."""
-    return F.struct("landed_at", "line_no", "src_file")
-
-
 def latest_per_key(typed: DataFrame) -> DataFrame:
     """Per (series_id, year, period), the row with the greatest (landed_at, line_no, src_file).
 
@@ -117,7 +112,8 @@ def quarterly_totals(typed: DataFrame) -> DataFrame:
         .agg(
             F.sum("value").alias("total_value"),
             F.count(F.lit(1)).alias("n_rows"),
-            F.count_distinct("period").cast("int").alias("n_quarters"),
+            # Distinct quarters as four presence flags: a plain hash aggregate, no distinct expansion.
+            sum(F.max((F.col("period") == q).cast("int")) for q in QUARTERS).cast("int").alias("n_quarters"),
         )
     )
 

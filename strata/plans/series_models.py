@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from strata.functions.text import is_finite
 from strata.operators.series import QUARTERS, annual_values
 from strata.plans.typed_series import current_series_values
+from strata.session import checkpoint_root, new_run_id
 
 MONTHS = [f"M{m:02d}" for m in range(1, 13)]
 
@@ -152,6 +153,11 @@ def series_clustering(spark: SparkSession, base_dir: str, k: int = 4, seed: int
         F.max_by("g", "year").alias("latest_growth"),
     ).where(F.col("n_growth") >= 3)
     cols = ["mean_growth", "growth_volatility", "share_rising", "latest_growth"]
+    # k-means makes many passes; it runs over a written copy of the features
+    # (one row per series), not over the plan that derives them from raw rows.
+    feats_path = f"{checkpoint_root(spark)}/series_clustering/{new_run_id()}"
+    feats.write.parquet(feats_path)
+    feats = spark.read.parquet(feats_path)
     vec = VectorAssembler(inputCols=cols, outputCol="raw_features").transform(feats)
     scaled = StandardScaler(inputCol="raw_features", outputCol="features", withMean=True, withStd=True).fit(vec).transform(vec)
     n = scaled.count()
