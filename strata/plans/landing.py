@@ -180,26 +180,97 @@ def select_data_files(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 # --- replay of sync runs ----------------------------------------------------------
+#
+# The decision for a request depends on the size of the stored copy, which
+# the previous request of the same name may have changed: a sequential scan
+# per stored name. It runs as a two-level parallel scan so that a name listed
+# by every run of a long history never forms one unbounded group:
+#   1. requests are cut into chunks of consecutive runs (a time bucket of the
+#      run's fetch time); each chunk is summarised as the function it applies
+#      to the stored size,
+#   2. per name, the few chunk summaries are folded in order to give each
+#      chunk its starting size,
+#   3. each chunk is replayed from its starting size.
+# A chunk's effect on the stored size always has the form
+#   size -> (A if size == R else B)   (or leaves it unchanged),
+# and such functions compose into the same form, so a summary is four values.
 
 _REPLAY_SCHEMA = (
     "name string, run_order timestamp, run_id bigint, position int, check_id bigint, outcome string, written boolean"
 )
+_SUMMARY_SCHEMA = "name string, chunk bigint, init_size bigint, kind string, r bigint, a bigint, b bigint"
+_START_SCHEMA = "name string, chunk bigint, start_size bigint"
+# Runs fetched within this many seconds of each other share a chunk.
+CHUNK_SECONDS = 30 * 86400
 
 
-def _replay_group(pdf: pd.DataFrame) -> pd.DataFrame:
-    """Sequential decisions for one stored name; rows hold sizes only, never file bodies."""
-    pdf = pdf.sort_values(["run_order", "run_id", "position"], kind="mergesort")
-    size = pdf["init_size"].iloc[0]
-    size = None if pd.isna(size) else int(size)
+def _num(v):
+    return None if v is None or pd.isna(v) else int(v)
+
+
+def _step(r_size, ok, new_size):
+    """The effect of one request on the stored size, as (kind, R, A, B)."""
+    if not bool(ok):
+        return ("same", None, None, None)
+    if r_size is None:
+        return ("map", None, None, new_size)
+    return ("map", r_size, r_size, new_size)
+
+
+def _apply(f, size):
+    kind, r, a, b = f
+    if kind == "same":
+        return size
+    return a if (r is not None and size is not None and size == r) else b
+
+
+def _then(g, h):
+    """Apply g, then h."""
+    if g[0] == "same":
+        return h
+    if h[0] == "same":
+        return g
+    _, r, a, b = g
+    return ("map", r, None if r is None else _apply(h, a), _apply(h, b))
+
+
+def _ordered(pdf: pd.DataFrame) -> pd.DataFrame:
+    return pdf.sort_values(["run_order", "run_id", "position"], kind="mergesort")
+
+
+def _summarise_chunk(pdf: pd.DataFrame) -> pd.DataFrame:
+    pdf = _ordered(pdf)
+    f = ("same", None, None, None)
+    for r_size, ok, new_size in zip(pdf["remote_size"], pdf["ok"], pdf["new_size"]):
+        f = _then(f, _step(_num(r_size), ok, _num(new_size)))
+    return pd.DataFrame({
+        "name": [pdf["name"].iloc[0]], "chunk": [int(pdf["chunk"].iloc[0])],
+        "init_size": [_num(pdf["init_size"].iloc[0])], "kind": [f[0]], "r": [f[1]], "a": [f[2]], "b": [f[3]],
+    })
+
+
+def _chunk_starts(pdf: pd.DataFrame) -> pd.DataFrame:
+    pdf = pdf.sort_values("chunk", kind="mergesort")
+    size = _num(pdf["init_size"].iloc[0])
+    starts = []
+    for kind, r, a, b in zip(pdf["kind"], pdf["r"], pdf["a"], pdf["b"]):
+        starts.append(size)
+        size = _apply((kind, _num(r), _num(a), _num(b)), size)
+    return pd.DataFrame({"name": pdf["name"].values, "chunk": pdf["chunk"].values,
+                         "start_size": pd.array(starts, dtype="Int64")})
+
+
+def _replay_chunk(pdf: pd.DataFrame) -> pd.DataFrame:
+    pdf = _ordered(pdf)
+    size = _num(pdf["start_size"].iloc[0])
     outcomes, written = [], []
     for r_size, ok, new_size in zip(pdf["remote_size"], pdf["ok"], pdf["new_size"]):
-        r = None if pd.isna(r_size) else int(r_size)
-        needed = size is None or r is None or size != r
-        if not needed:
+        r = _num(r_size)
+        if not (size is None or r is None or size != r):
             outcomes.append("skipped")
             written.append(False)
         elif bool(ok):
-            size = int(new_size)
+            size = _num(new_size)
             outcomes.append("downloaded")
             written.append(True)
         else:
@@ -216,13 +287,8 @@ def _replay_group(pdf: pd.DataFrame) -> pd.DataFrame:
     })
 
 
-def replay_requests(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Every selected anchor of every run with its outcome: downloaded, skipped or failed.
-
-    Requests are grouped by the stored name they write; each group holds only
-    sizes and identifiers of that name's requests, one row per run that
-    listed it.
-    """
+def _requests(spark: SparkSession, base_dir: str, chunk_seconds: int = CHUNK_SECONDS) -> DataFrame:
+    """Every selected anchor as a request: its run order, the remote answer and the sizes it needs."""
     sel = select_data_files(spark, base_dir).select("page_id", "run_id", "position", "name")
     pages = read_source(spark, base_dir, "listing_pages").select("run_id", F.col("fetched_at").alias("run_order"))
     remote = _remote(spark, base_dir).select(
@@ -234,7 +300,7 @@ def replay_requests(spark: SparkSession, base_dir: str) -> DataFrame:
         F.when(F.col("status") == 200, F.octet_length(latin1_as_utf8("content"))).cast("bigint").alias("new_size"),
     )
     local = _local(spark, base_dir).select("name", F.col("size").alias("init_size"))
-    req = (
+    return (
         sel.join(pages, "run_id")
         .withColumn("remote_name", F.regexp_replace("name", r"\?.*$", ""))
         .join(remote, ["run_id", "remote_name"], "left")
@@ -242,14 +308,22 @@ def replay_requests(spark: SparkSession, base_dir: str) -> DataFrame:
         .select(
             "name", "run_id", "run_order", "position", "check_id", "remote_size",
             F.coalesce("ok", F.lit(False)).alias("ok"), "new_size", "init_size",
+            F.floor(F.unix_seconds("run_order") / chunk_seconds).cast("bigint").alias("chunk"),
         )
     )
-    return req.groupBy("name").applyInPandas(_replay_group, _REPLAY_SCHEMA)
 
 
-def sync_outcome_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+def replay_requests(spark: SparkSession, base_dir: str, chunk_seconds: int = CHUNK_SECONDS) -> DataFrame:
+    """Every selected anchor of every run with its outcome: downloaded, skipped or failed."""
+    req = _requests(spark, base_dir, chunk_seconds)
+    summaries = req.groupBy("name", "chunk").applyInPandas(_summarise_chunk, _SUMMARY_SCHEMA)
+    starts = summaries.groupBy("name").applyInPandas(_chunk_starts, _START_SCHEMA)
+    return req.join(starts, ["name", "chunk"]).groupBy("name", "chunk").applyInPandas(_replay_chunk, _REPLAY_SCHEMA)
+
+
+def sync_outcome_counts(spark: SparkSession, base_dir: str, chunk_seconds: int = CHUNK_SECONDS) -> DataFrame:
     """Downloaded, skipped and failed files of every sync run that has a page."""
-    outcomes = replay_requests(spark, base_dir)
+    outcomes = replay_requests(spark, base_dir, chunk_seconds)
     counts = outcomes.groupBy("run_id").agg(
         F.count_if(F.col("outcome") == "downloaded").alias("downloaded"),
         F.count_if(F.col("outcome") == "skipped").alias("skipped"),
@@ -261,9 +335,9 @@ def sync_outcome_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
-def land_series_files(spark: SparkSession, base_dir: str) -> DataFrame:
+def land_series_files(spark: SparkSession, base_dir: str, chunk_seconds: int = CHUNK_SECONDS) -> DataFrame:
     """The landing area after replaying every sync run; written_by is the last run that wrote a file."""
-    writes = replay_requests(spark, base_dir).where("written")
+    writes = replay_requests(spark, base_dir, chunk_seconds).where("written")
     last = writes.groupBy("name").agg(
         F.max(F.struct("run_order", "run_id", "position", "check_id")).alias("w")
     ).select("name", F.col("w.run_id").alias("written_by"), F.col("w.check_id").alias("check_id"))

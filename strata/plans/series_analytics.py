@@ -435,3 +435,11 @@ SELECT series_id, CAST((qi - 1) // 4 AS INTEGER) AS year, 'Q0' || CAST(qi - 4 *
        coalesce(value, v0 + (v1 - v0) * (qi - q0) / (q1 - q0)) AS value, value IS NULL AS filled
 FROM n
 """
+
+SERIES_TREND_SLOPE_SQL = "WITH " + TYPED_SERIES_CTE_SQL + "," + ANNUAL_VALUES_CTE_SQL + """
+SELECT series_id, count(*) AS n_years, regr_slope(annual_value, year) AS slope,
+       regr_intercept(annual_value, year) AS intercept,
+       CASE WHEN var_pop(annual_value) > 0 THEN regr_r2(annual_value, year) END AS r2
+FROM annual WHERE isfinite(annual_value)
+GROUP BY 1 HAVING count(DISTINCT year) >= 2
+"""

@@ -300,3 +300,15 @@ SELECT CAST(landed_at AS DATE) AS day, src_file, count(*) AS rows,
                         AND value IS NOT NULL) AS valid_rows
 FROM typed_all GROUP BY 1, 2
 """
+
+QUARANTINE_SERIES_ROWS_SQL = "WITH " + TYPED_SERIES_CTE_SQL + """,
+r AS (SELECT row_number() OVER () AS rid, * FROM obs_raw),
+t AS (SELECT row_number() OVER () AS rid, * FROM typed_all)
+SELECT r.src_file, r.line_no, r.series_id, r.year, r.period, r.value, r.footnote_codes, r.landed_at,
+       list_filter([CASE WHEN t.series_id IS NULL THEN 'valid_series_id' END,
+                    CASE WHEN t.year IS NULL THEN 'valid_year' END,
+                    CASE WHEN t.period IS NULL THEN 'valid_period' END,
+                    CASE WHEN t.value IS NULL THEN 'valid_value' END], lambda x: x IS NOT NULL) AS failed_rules
+FROM r JOIN t USING (rid)
+WHERE t.series_id IS NULL OR t.year IS NULL OR t.period IS NULL OR t.value IS NULL
+"""

@@ -59,3 +59,12 @@ def test_latest_values_stream_equals_batch(spark):
     folder = write_tables(spark, {"obs_raw": _rows()})
     got = series_streams.latest_values_stream(spark, folder)
     assert _sorted(got) == _sorted(typed_series.current_series_values(spark, folder))
+
+
+def test_landing_and_population_streams_equal_their_batch_loads(spark, sf_dir):
+    from strata.plans import landing, population
+    from strata.streaming import landing_streams
+
+    assert _sorted(landing_streams.landing_file_stream(spark, sf_dir)) == _sorted(landing.bronze_series_load(spark, sf_dir))
+    assert _sorted(landing_streams.population_stream_ingest(spark, sf_dir)) == _sorted(
+        population.silver_population(spark, sf_dir))

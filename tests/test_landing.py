@@ -78,11 +78,13 @@ def test_replay_matches_sequential_brute_force(spark):
     folder = write_tables(spark, {"listing_pages": pages, "remote_files": remote, "local_files": local})
 
     stored, outcomes = _brute_force_replay(pages, remote, local)
-    got_files = {r["name"]: (r["size"], bytes(r["content"]), r["written_by"])
-                 for r in landing.land_series_files(spark, folder).collect()}
-    assert got_files == stored
+    # One chunk per run exercises the chunked scan; the default puts all runs in one chunk.
+    for chunk_seconds in (86400, landing.CHUNK_SECONDS):
+        got_files = {r["name"]: (r["size"], bytes(r["content"]), r["written_by"])
+                     for r in landing.land_series_files(spark, folder, chunk_seconds).collect()}
+        assert got_files == stored
     got_counts = {r["run_id"]: [r["downloaded"], r["skipped"], r["failed"]]
-                  for r in landing.sync_outcome_counts(spark, folder).collect()}
+                  for r in landing.sync_outcome_counts(spark, folder, 86400).collect()}
     # A run without selected anchors still reports zeros.
     assert got_counts == outcomes | {13: [0, 0, 0]}
     # The second listing of zz.data.2 in run 10 is decided against the copy the first wrote.
@@ -136,3 +138,32 @@ def test_missing_required_field_fails_the_raw_load(spark):
     folder = write_tables(spark, {"local_files": [("zz.data.1", len(text), ts(0), text.encode())]})
     with pytest.raises(ExpectationFailed):
         landing.bronze_series_load(spark, folder)
+
+
+def test_chunked_replay_matches_on_a_long_random_history(spark):
+    import random
+
+    rng = random.Random(5)
+    pages, remote, check = [], [], 0
+    names = ["zz.data.1", "zz.data.2", "zz.data.3"]
+    for run in range(40):
+        listed = [rng.choice(names) for _ in range(rng.randint(0, 4))]
+        pages.append(_page(run, run, run, [f'<a href="{n}">x</a>' for n in listed]))
+        for n in set(listed):
+            if rng.random() < 0.2:
+                continue  # no answer: the request fails
+            body = bytes(rng.choice([b"ab", b"abc", b"\xe9\xe9"]))
+            size = rng.choice([len(body), 0, None, len(body) + 1])
+            status = 200 if rng.random() < 0.8 else 500
+            remote.append((check, run, n, size, status, ts(run), body if status == 200 else None))
+            check += 1
+    local = [("zz.data.1", 2, ts(0), b"ab")]
+    folder = write_tables(spark, {"listing_pages": pages, "remote_files": remote, "local_files": local})
+    stored, outcomes = _brute_force_replay(pages, remote, local)
+    for chunk_seconds in (86400, 5 * 86400):
+        got = {r["name"]: (r["size"], bytes(r["content"]), r["written_by"])
+               for r in landing.land_series_files(spark, folder, chunk_seconds).collect()}
+        assert got == stored
+        counts = {r["run_id"]: [r["downloaded"], r["skipped"], r["failed"]]
+                  for r in landing.sync_outcome_counts(spark, folder, chunk_seconds).collect()}
+        assert {k: v for k, v in counts.items() if k in outcomes} == outcomes
