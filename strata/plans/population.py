@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from strata.functions.text import canonical_json, digits_only, parse_int, pct_change, trim_spaces
 from strata.operators.quality import Rule, expect_or_drop
+from strata.operators.scan import DAY_SECONDS, previous_value, time_chunk
 from strata.sources import envelope as env
 from strata.sources.tables import read_source
 
@@ -30,12 +31,14 @@ def payloads(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_source(spark, base_dir, "pop_payloads")
 
 
-def judge_fetches(fetches: DataFrame, prior: DataFrame | None = None) -> DataFrame:
+def judge_fetches(fetches: DataFrame, prior: DataFrame | None = None, chunk_seconds: int = DAY_SECONDS * 30) -> DataFrame:
     """Mark each fetch valid (status 200, parsable body) and changed (new content for its area).
 
     ``prior`` optionally holds, per area, the stored copy before these
     fetches as (area, fetched_at, fetch_id, digest); it seeds the comparison
-    and is not returned.
+    and is not returned. The previous valid digest of an area comes from a
+    chunked ordered scan, so an area fetched far more often than the others
+    is never one window partition.
     """
     valid = (F.col("status") == 200) & env.parsed("body").isNotNull()
     small = fetches.select(
@@ -48,14 +51,16 @@ def judge_fetches(fetches: DataFrame, prior: DataFrame | None = None) -> DataFra
         small = small.unionByName(
             prior.select("fetch_id", "area", "fetched_at", F.lit(True).alias("valid"), "digest", F.lit(True).alias("_prior"))
         )
-    before = Window.partitionBy("area").orderBy("fetched_at", "fetch_id").rowsBetween(Window.unboundedPreceding, -1)
-    prev = F.last("digest", ignorenulls=True).over(before)
-    changed = F.col("valid") & (prev.isNull() | (prev != F.col("digest")))
-    judged = small.select(
+    good = small.where("valid").withColumn("_chunk", time_chunk("fetched_at", chunk_seconds))
+    scanned = previous_value(good, ["area"], ["fetched_at", "fetch_id"], "digest", "_chunk", "_prev").drop("_chunk")
+    judged_valid = scanned.select(
         "fetch_id", "area", "fetched_at", "valid", "digest", "_prior",
-        F.coalesce(changed, F.lit(False)).alias("changed"),
+        (F.col("_prev").isNull() | (F.col("_prev") != F.col("digest"))).alias("changed"),
     )
-    return judged.where(~F.col("_prior")).drop("_prior")
+    invalid = small.where("NOT valid").select(
+        "fetch_id", "area", "fetched_at", "valid", "digest", "_prior", F.lit(False).alias("changed")
+    )
+    return judged_valid.unionByName(invalid).where(~F.col("_prior")).drop("_prior")
 
 
 def judged_fetches(spark: SparkSession, base_dir: str) -> DataFrame:

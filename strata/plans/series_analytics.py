@@ -21,6 +21,7 @@ from strata.operators.series import (
     type_series,
 )
 from strata.operators.quality import expect_or_drop
+from strata.operators.scan import HOUR_SECONDS, previous_value, time_chunk
 from strata.operators.series import SERIES_RULES
 from strata.plans.typed_series import TYPED_SERIES_CTE_SQL, current_series_values, raw_series, silver_series
 
@@ -141,22 +142,21 @@ def annual_average_check(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def _deliveries(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Typed valid rows with their delivery order; exact repeated rows appear once."""
+    """Typed valid deliveries of every key, exact repeated rows once, with the step from the previous one.
+
+    Copies collapse in an aggregate (map-side combine); the previous delivery
+    comes from a chunked ordered scan (hourly buckets of landed_at), so a key
+    re-delivered in every release is never gathered into one task.
+    """
     typed = expect_or_drop(
         type_series(raw_series(spark, base_dir), keep=("landed_at", "line_no", "src_file")), SERIES_RULES
     )
-    w = Window.partitionBy(*SERIES_KEY).orderBy("landed_at", "line_no", "src_file")
-    ordered = typed.select(
-        *SERIES_KEY, "value", "landed_at", "line_no", "src_file",
-        F.lag(F.struct("landed_at", "line_no", "src_file")).over(w).alias("prev_ord"),
-    )
-    # Copies share (landed_at, line_no, src_file); keep the first of each run of copies.
-    first_copy = ordered.where(
-        F.col("prev_ord").isNull() | (F.col("prev_ord") != F.struct("landed_at", "line_no", "src_file"))
-    )
-    return first_copy.select(
-        *SERIES_KEY, "value", "landed_at", "line_no", "src_file",
-        F.abs(F.col("value") - F.lag("value").over(w)).alias("step"),
+    order = ["landed_at", "line_no", "src_file"]
+    distinct = typed.groupBy(*SERIES_KEY, *order).agg(F.first("value").alias("value"))
+    chunked = distinct.withColumn("_chunk", time_chunk("landed_at", HOUR_SECONDS))
+    scanned = previous_value(chunked, SERIES_KEY, order, "value", "_chunk", "_prev")
+    return scanned.select(
+        *SERIES_KEY, "value", *order, F.abs(F.col("value") - F.col("_prev")).alias("step")
     )
 
 
