@@ -16,11 +16,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.observation import Observation
 
-from strata.operators.quality import ExpectationFailed, rule_metrics
-from strata.operators.series import SERIES_RULES
+from strata.operators.quality import ExpectationFailed, expect_or_drop, rule_metrics
+from strata.operators.series import SERIES_RULES, TYPED_COLUMNS, type_series
 from strata.plans import best_year, joins, landing, population, typed_series
 from strata.session import new_run_id
-from strata.sinks.publish import stage, switch_view
+from strata.sinks.publish import DATABASE, stage, switch_view
 
 
 class Layered:
@@ -89,34 +89,101 @@ def medallion_dry_run(spark: SparkSession, base_dir: str) -> DataFrame:
     return spark.createDataFrame(rows, "table_name string, position int, column_name string, data_type string")
 
 
+def _observed_build(t: Layered, spark: SparkSession, base_dir: str, tag: str):
+    """The table's DataFrame with observations: rows written, and rule counts before any drop."""
+    pre = Observation(f"{t.name}_{tag}_rules")
+    post = Observation(f"{t.name}_{tag}_rows")
+    if t.name == "bronze_series_load":
+        rule = landing.REQUIRED_SERIES_FIELDS
+        df = landing.bronze_series(spark, base_dir).observe(pre, F.count_if(~rule.holds()).alias(rule.name))
+    elif t.name == "silver_series_load":
+        typed = type_series(typed_series.raw_series(spark, base_dir))
+        typed = typed.observe(pre, *[F.count_if(~r.holds()).alias(r.name) for r in SERIES_RULES])
+        df = expect_or_drop(typed, SERIES_RULES).select(*TYPED_COLUMNS)
+    elif t.name == "silver_population_load":
+        bronze = population.bronze_population(spark, base_dir)
+        typed = bronze.select(
+            "area", population.parse_int("date").alias("year"), F.col("value").cast("bigint").alias("population")
+        ).observe(pre, *[F.count_if(~r.holds()).alias(r.name) for r in population.POPULATION_RULES])
+        df = expect_or_drop(typed, population.POPULATION_RULES)
+    else:
+        pre = None
+        df = t.build(spark, base_dir)
+    return df.observe(post, F.count(F.lit(1)).alias("rows")), pre, post
+
+
+def _stage_table(t: Layered, spark: SparkSession, base_dir: str, version: str):
+    """Write one table's new version; return (path, rows, properties). Raises before publishing on a fail rule."""
+    df, pre, post = _observed_build(t, spark, base_dir, version)
+    path = stage(df, spark, t.name, version)
+    rules = dict(pre.get) if pre is not None else {}
+    if t.name == "bronze_series_load" and rules.get(landing.REQUIRED_SERIES_FIELDS.name, 0):
+        raise ExpectationFailed(t.name, {k: int(v) for k, v in rules.items()})
+    props = dict(t.properties)
+    if t.layer == "silver":
+        props.update({f"dropped.{k}": str(int(v)) for k, v in rules.items()})
+    return path, int(post.get["rows"]), props
+
+
 def refresh(spark: SparkSession, base_dir: str, version: str | None = None) -> list[tuple[str, str, int]]:
     """Rebuild and publish the seven tables; return (table_name, layer, rows) per table.
 
-    The series fail rule is counted while the raw series table is staged
-    (an observation on the write), so the check costs no extra pass. Views
-    switch only after every table is staged, in dependency order.
+    Rule counts are observed while each table is staged, so checks cost no
+    extra pass; typed tables record their per-rule drop counts as table
+    properties. Views switch only after every table is staged, in
+    dependency order, so a failed run leaves every previous version published.
     """
     version = version or new_run_id()
-    staged: list[tuple[Layered, str, int]] = []
-    for t in layered_tables():
-        df = t.build(spark, base_dir)
-        obs = Observation(f"{t.name}_{version}")
-        if t.name == "bronze_series_load":
-            rule = landing.REQUIRED_SERIES_FIELDS
-            df = df.observe(obs, F.count(F.lit(1)).alias("rows"), F.count_if(~rule.holds()).alias("violations"))
-        else:
-            df = df.observe(obs, F.count(F.lit(1)).alias("rows"))
-        path = stage(df, spark, t.name, version)
-        metrics = obs.get
-        if metrics.get("violations", 0):
-            raise ExpectationFailed(t.name, {landing.REQUIRED_SERIES_FIELDS.name: int(metrics["violations"])})
-        staged.append((t, path, int(metrics["rows"])))
-    for t, path, _ in staged:
-        switch_view(spark, t.name, path, t.comment, t.properties)
-    return [(t.name, t.layer, n) for t, _, n in staged]
+    staged = [(t, *_stage_table(t, spark, base_dir, version)) for t in layered_tables()]
+    for t, path, _, props in staged:
+        switch_view(spark, t.name, path, t.comment, props)
+    return [(t.name, t.layer, n) for t, _, n, _ in staged]
+
+
+def publish_layered(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
+    """Rebuild and publish one layered table, then return the published table."""
+    t = {x.name: x for x in layered_tables()}[name]
+    path, _, props = _stage_table(t, spark, base_dir, new_run_id())
+    switch_view(spark, t.name, path, t.comment, props)
+    return spark.table(f"{DATABASE}.{t.name}")
 
 
 def medallion_refresh(spark: SparkSession, base_dir: str) -> DataFrame:
     """Rebuild, validate and publish the seven tables; one row per table with its published row count."""
     result = refresh(spark, base_dir)
     return spark.createDataFrame(result, "table_name string, layer string, rows bigint")
+
+
+def bronze_series_load(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Publish the raw series table (fails before publishing if a required field is missing)."""
+    return publish_layered(spark, base_dir, "bronze_series_load")
+
+
+def bronze_population_load(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Publish the raw population table; failing areas are left out (see population_load_failures)."""
+    return publish_layered(spark, base_dir, "bronze_population_load")
+
+
+def silver_series_load(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Publish the typed series table, with rows dropped per rule recorded as table properties."""
+    return publish_layered(spark, base_dir, "silver_series_load")
+
+
+def silver_population_load(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Publish the typed population table, with rows dropped per rule recorded as table properties."""
+    return publish_layered(spark, base_dir, "silver_population_load")
+
+
+def population_range_stats(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Publish population statistics for 2013 to 2018 as a refreshed gold view."""
+    return publish_layered(spark, base_dir, "population_range_stats")
+
+
+def best_year_per_series(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Publish the best year per series as a refreshed gold view."""
+    return publish_layered(spark, base_dir, "best_year_per_series")
+
+
+def series_population_join(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Publish the series-with-population result, stored sorted by year, as a refreshed gold view."""
+    return publish_layered(spark, base_dir, "series_population_join").orderBy("year")

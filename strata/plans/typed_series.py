@@ -312,3 +312,12 @@ SELECT r.src_file, r.line_no, r.series_id, r.year, r.period, r.value, r.footnote
 FROM r JOIN t USING (rid)
 WHERE t.series_id IS NULL OR t.year IS NULL OR t.period IS NULL OR t.value IS NULL
 """
+
+
+def publish_quarantine(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Write the quarantine table beside the typed series table and return it."""
+    from strata.sinks.publish import publish
+
+    return publish(spark, quarantine_series_rows(spark, base_dir), "quarantine_series_rows",
+                   "Raw series rows the typed layer drops, with the rules each broke",
+                   {"quality": "quarantine", "layer": "typed"})

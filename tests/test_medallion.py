@@ -60,3 +60,15 @@ def test_expectation_metrics_count_each_rule_before_drops(spark):
     assert rep[("silver_series_load", "valid_year")] == ("drop", 0, 1)
     assert rep[("silver_series_load", "valid_value")] == ("drop", 0, 1)
     assert rep[("silver_series_load", "valid_series_id")] == ("drop", 1, 0)
+
+
+def test_single_table_publish_records_drop_counts(spark):
+    from strata.plans.medallion import silver_series_load
+
+    folder = write_tables(spark, {"obs_raw": [obs("f", 2, "A", "20x3", "Q01", "1"), obs("f", 3, "A", "2013", "Q01", "-"),
+                                              obs("f", 4, "A", "2013", "Q02", "2")]})
+    published = silver_series_load(spark, folder)
+    assert published.count() == 1
+    props = table_properties(spark, "silver_series_load")
+    assert props["dropped.valid_year"] == "1" and props["dropped.valid_value"] == "1"
+    assert props["dropped.valid_series_id"] == "0" and props["quality"] == "silver"
