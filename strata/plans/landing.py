@@ -18,7 +18,7 @@ from strata.functions.html import anchor_tags, href_value
 from strata.functions.text import decode_latin1, latin1_as_utf8
 from strata.operators.quality import Rule, expect_or_fail
 from strata.sources.delimited import SERIES_FIELDS, parse_delimited_text
-from strata.sources.tables import read_source
+from strata.sources.tables import read_source, spread
 from strata.functions.workers import ship_by_value
 
 ship_by_value(__name__)
@@ -80,7 +80,7 @@ def _latest_success(spark: SparkSession, base_dir: str) -> DataFrame:
 def read_tsv_downloads(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every downloaded series data file parsed into raw rows, padding kept, no rule applied."""
     r = _remote(spark, base_dir).where(F.col("content").isNotNull() & F.col("name").contains(DATA_FILE_MARK))
-    return parse_delimited_text(r, decode_latin1("content"), ["check_id"])
+    return parse_delimited_text(spread(r, "check_id"), decode_latin1("content"), ["check_id"])
 
 
 def stored_copy_drift(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -144,7 +144,7 @@ def parse_landed_series(files: DataFrame) -> DataFrame:
 
 def bronze_series(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every landed series data file parsed into raw rows (no rule applied)."""
-    return parse_landed_series(_local(spark, base_dir))
+    return parse_landed_series(spread(_local(spark, base_dir), "name"))
 
 
 def bronze_series_load(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -20,7 +20,7 @@ from strata.functions.text import utc_day
 from strata.operators.series import CURRENT_COLUMNS, latest_per_key, typed_series
 from strata.session import checkpoint_root, new_run_id
 from strata.sinks.folders import child_names, exists
-from strata.sources.tables import read_source
+from strata.plans.typed_series import raw_series
 
 _TARGET_SCHEMA = (
     "series_id string, year int, period string, value double, footnote_codes string, "
@@ -79,5 +79,5 @@ _TARGET_SCHEMA_COLS = ["series_id", "year", "period", "value", "footnote_codes",
 def series_revision_merge(spark: SparkSession, base_dir: str) -> DataFrame:
     """Merge every landing day of the raw series into a fresh current-values table and return it."""
     state_dir = f"{checkpoint_root(spark)}/series_revision_merge/{new_run_id()}"
-    target = merge_days(spark, read_source(spark, base_dir, "obs_raw"), state_dir)
+    target = merge_days(spark, raw_series(spark, base_dir), state_dir)
     return target.select(*CURRENT_COLUMNS)

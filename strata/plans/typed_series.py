@@ -21,13 +21,14 @@ from strata.operators.series import (
     type_series,
     typed_series,
 )
-from strata.sources.tables import read_source
+from strata.sources.tables import read_source, spread
 
 RAW_COLUMNS = ["src_file", "line_no", "series_id", "year", "period", "value", "footnote_codes", "landed_at"]
 
 
 def raw_series(spark: SparkSession, base_dir: str) -> DataFrame:
-    return read_source(spark, base_dir, "obs_raw")
+    """The raw series table, spread over all cores when it scans as fewer splits than cores."""
+    return spread(read_source(spark, base_dir, "obs_raw"), "src_file", "line_no")
 
 
 def silver_series(spark: SparkSession, base_dir: str) -> DataFrame:

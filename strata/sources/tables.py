@@ -17,3 +17,19 @@ def read_source(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
 def read_table(spark: SparkSession, name: str) -> DataFrame:
     """Scan a published table or view by name."""
     return spark.read.table(name)
+
+
+def spread(df: DataFrame, *keys: str) -> DataFrame:
+    """Spread a scan over all cores when the source gives fewer splits than cores.
+
+    A table stored as one small file scans as one task, so the CPU-heavy work
+    that follows (parsing text, patterns, casts) would run on one core. Such a
+    scan is hash-partitioned on ``keys`` across the default parallelism. A
+    large table already scans as many splits and is returned unchanged, so no
+    extra shuffle is added at scale.
+    """
+    spark = df.sparkSession
+    cores = spark.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores, *keys)
