@@ -114,3 +114,34 @@ def pct_change(value: Column, prior: Column) -> Column:
 def is_finite(c: Column) -> Column:
     """True for a non-NULL double that is neither NaN nor infinite."""
     return c.isNotNull() & ~F.isnan(c) & (F.abs(c) != F.lit(float("inf")))
+
+
+# Exact sums of published decimals: values are read as doubles, but their
+# sums feed rankings and ties, so they are added as decimals (exact, in any
+# order) and rounded to a double once.
+EXACT_SUM_TYPE = "decimal(38,12)"
+
+
+def exact_sum(c: str | Column) -> Column:
+    """Sum of a double column that does not depend on the order rows are added in.
+
+    Finite values are added as decimals; NaN, or both infinities, give NaN;
+    one infinity gives that infinity. If a value does not fit the decimal
+    type, or the decimal sum overflows, the plain double sum is returned.
+    """
+    v = _col(c)
+    inf = F.lit(float("inf"))
+    finite = is_finite(v)
+    dec = F.when(finite, v.try_cast(EXACT_SUM_TYPE))
+    dec_sum = F.try_sum(dec)
+    n_nan = F.count_if(F.isnan(v))
+    n_pos = F.count_if(v == inf)
+    n_neg = F.count_if(v == -inf)
+    all_fit = F.count(dec) == F.count_if(finite)
+    return (
+        F.when((n_nan > 0) | ((n_pos > 0) & (n_neg > 0)), F.lit(float("nan")))
+        .when(n_pos > 0, inf)
+        .when(n_neg > 0, -inf)
+        .when(all_fit & dec_sum.isNotNull(), dec_sum.cast("double"))
+        .otherwise(F.sum(v))
+    )

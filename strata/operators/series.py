@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from strata.functions.text import parse_double, parse_int, trim_spaces
+from strata.functions.text import exact_sum, parse_double, parse_int, trim_spaces
 from strata.operators.quality import Rule, expect_or_drop
 
 SERIES_KEY = ["series_id", "year", "period"]
@@ -110,7 +110,7 @@ def quarterly_totals(typed: DataFrame) -> DataFrame:
         quarterly_rows(typed)
         .groupBy("series_id", "year")
         .agg(
-            F.sum("value").alias("total_value"),
+            exact_sum("value").alias("total_value"),
             F.count(F.lit(1)).alias("n_rows"),
             # Distinct quarters as four presence flags: a plain hash aggregate, no distinct expansion.
             sum(F.max((F.col("period") == q).cast("int")) for q in QUARTERS).cast("int").alias("n_quarters"),

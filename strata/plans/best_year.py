@@ -58,13 +58,24 @@ def top_series_by_best_total(spark: SparkSession, base_dir: str, k: int = 10) ->
 
 
 QUARTERLY_TOTALS_SQL = "WITH " + TYPED_SERIES_CTE_SQL + """
-SELECT series_id, year, sum(value) AS total_value, count(*) AS n_rows,
+SELECT series_id, year, CASE WHEN count(*) FILTER (WHERE isnan(value)) > 0
+            OR (count(*) FILTER (WHERE value = 'inf'::DOUBLE) > 0 AND count(*) FILTER (WHERE value = '-inf'::DOUBLE) > 0)
+       THEN 'nan'::DOUBLE
+       WHEN count(*) FILTER (WHERE value = 'inf'::DOUBLE) > 0 THEN 'inf'::DOUBLE
+       WHEN count(*) FILTER (WHERE value = '-inf'::DOUBLE) > 0 THEN '-inf'::DOUBLE
+       ELSE CAST(sum(TRY_CAST(CASE WHEN isfinite(value) THEN value END AS DECIMAL(38, 12))) AS DOUBLE) END AS total_value, count(*) AS n_rows,
        CAST(count(DISTINCT period) AS INTEGER) AS n_quarters
 FROM typed WHERE period IN ('Q01','Q02','Q03','Q04') GROUP BY 1, 2
 """
 
+# Quarterly totals are exact decimal sums rounded once (see exact_sum).
 _TOTALS_CTE = "WITH " + TYPED_SERIES_CTE_SQL + """,
-totals AS (SELECT series_id, year, sum(value) AS total_value
+totals AS (SELECT series_id, year, CASE WHEN count(*) FILTER (WHERE isnan(value)) > 0
+            OR (count(*) FILTER (WHERE value = 'inf'::DOUBLE) > 0 AND count(*) FILTER (WHERE value = '-inf'::DOUBLE) > 0)
+       THEN 'nan'::DOUBLE
+       WHEN count(*) FILTER (WHERE value = 'inf'::DOUBLE) > 0 THEN 'inf'::DOUBLE
+       WHEN count(*) FILTER (WHERE value = '-inf'::DOUBLE) > 0 THEN '-inf'::DOUBLE
+       ELSE CAST(sum(TRY_CAST(CASE WHEN isfinite(value) THEN value END AS DECIMAL(38, 12))) AS DOUBLE) END AS total_value
            FROM typed WHERE period IN ('Q01','Q02','Q03','Q04') GROUP BY 1, 2)
 """
 

@@ -27,7 +27,16 @@ GROUP BY area
 
 BEST_YEAR_PER_SERIES_SPARK_SQL = """
 WITH totals AS (
-  SELECT series_id, year, sum(value) AS total_value
+  SELECT series_id, year,
+         CASE WHEN count_if(isnan(value)) > 0
+                   OR (count_if(value = double('inf')) > 0 AND count_if(value = double('-inf')) > 0)
+              THEN double('nan')
+              WHEN count_if(value = double('inf')) > 0 THEN double('inf')
+              WHEN count_if(value = double('-inf')) > 0 THEN double('-inf')
+              WHEN try_sum(try_cast(value AS DECIMAL(38, 12))) IS NOT NULL
+                   AND count(try_cast(value AS DECIMAL(38, 12))) = count(*)
+              THEN CAST(try_sum(try_cast(value AS DECIMAL(38, 12))) AS DOUBLE)
+              ELSE sum(value) END AS total_value
   FROM typed_series
   WHERE period IN ('Q01', 'Q02', 'Q03', 'Q04')
   GROUP BY series_id, year
