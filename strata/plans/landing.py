@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from strata.functions.html import anchor_tags, href_value
 from strata.functions.text import decode_latin1, latin1_as_utf8
+from strata.operators.joins import join_small
 from strata.operators.quality import Rule, expect_or_fail
 from strata.sources.delimited import SERIES_FIELDS, parse_delimited_text
 from strata.sources.tables import read_source, spread
@@ -68,13 +69,19 @@ def download_size_mismatches(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def _latest_success(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Per name, the successful download with the latest checked_at (ties: larger check_id)."""
-    ok = _remote(spark, base_dir).where(F.col("status") == 200)
-    order = F.struct("checked_at", "check_id")
-    return ok.groupBy("name").agg(
-        F.max(order).alias("o"),
-        F.max_by("content", order).alias("content"),
-    ).select("name", F.col("o.check_id").alias("check_id"), "content")
+    """Per name, the successful download with the latest checked_at (ties: larger check_id).
+
+    Winners are chosen on identifiers only (one row per name); their bodies
+    are then picked out of the downloads by a counted, broadcast semi-join,
+    so no file body is sorted or shuffled.
+    """
+    remote = _remote(spark, base_dir)
+    ok = remote.where(F.col("status") == 200).select("name", "checked_at", "check_id")
+    winners = ok.groupBy("name").agg(F.max(F.struct("checked_at", "check_id")).alias("o")).select(
+        F.col("o.check_id").alias("check_id")
+    )
+    bodies = join_small(remote.select("name", "check_id", "content"), winners, "check_id", "left_semi")
+    return bodies.select("name", "check_id", "content")
 
 
 def read_tsv_downloads(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -110,7 +117,7 @@ def apply_file_changes(spark: SparkSession, base_dir: str) -> DataFrame:
         "name", latin1_as_utf8("content").alias("content"), "check_id"
     )
     incoming = incoming.select("name", F.octet_length("content").cast("bigint").alias("size"), "content", "check_id")
-    kept = _local(spark, base_dir).join(incoming.select("name"), "name", "left_anti").select(
+    kept = join_small(_local(spark, base_dir), incoming.select("name"), "name", "left_anti").select(
         "name", "size", "content", F.lit(None).cast("bigint").alias("check_id")
     )
     return kept.unionByName(incoming)
@@ -342,10 +349,10 @@ def land_series_files(spark: SparkSession, base_dir: str, chunk_seconds: int = C
         F.max(F.struct("run_order", "run_id", "position", "check_id")).alias("w")
     ).select("name", F.col("w.run_id").alias("written_by"), F.col("w.check_id").alias("check_id"))
     bodies = _remote(spark, base_dir).select("check_id", latin1_as_utf8("content").alias("content"))
-    fresh = last.join(bodies, "check_id").select(
+    fresh = join_small(bodies, last, "check_id").select(
         "name", F.octet_length("content").cast("bigint").alias("size"), "content", "written_by"
     )
-    kept = _local(spark, base_dir).join(fresh.select("name"), "name", "left_anti").select(
+    kept = join_small(_local(spark, base_dir), fresh.select("name"), "name", "left_anti").select(
         "name", "size", "content", F.lit(None).cast("bigint").alias("written_by")
     )
     return kept.unionByName(fresh)

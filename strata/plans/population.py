@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from strata.functions.text import canonical_json, digits_only, parse_int, pct_change, trim_spaces
+from strata.operators.joins import join_small
 from strata.operators.quality import Rule, expect_or_drop
 from strata.operators.scan import DAY_SECONDS, previous_value, time_chunk
 from strata.sources import envelope as env
@@ -88,7 +89,8 @@ def content_change_plan(spark: SparkSession, base_dir: str) -> DataFrame:
 def with_payload(last: DataFrame, fetches: DataFrame) -> DataFrame:
     """Join the winning fetches to their bodies: (area, fetch_id, fetched_at, record_count, payload)."""
     bodies = fetches.select("fetch_id", "body")
-    return last.join(bodies, "fetch_id").select(
+    # One winner per area: counted and broadcast, so bodies are never shuffled.
+    return join_small(bodies, last, "fetch_id").select(
         "area", "fetch_id", "fetched_at",
         env.record_count(env.parsed("body")).alias("record_count"),
         F.col("body").alias("payload"),

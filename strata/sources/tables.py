@@ -29,7 +29,11 @@ def spread(df: DataFrame, *keys: str) -> DataFrame:
     extra shuffle is added at scale.
     """
     spark = df.sparkSession
-    cores = spark.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= cores:
+    try:
+        cores = spark.sparkContext.defaultParallelism
+        splits = df.rdd.getNumPartitions()
+    except Exception:  # sessions without a local SparkContext (remote clients) keep the scan as it is
+        return df
+    if splits >= cores:
         return df
     return df.repartition(cores, *keys)
