@@ -10,19 +10,16 @@ travel only for winners.
 
 from __future__ import annotations
 
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.functions.html import anchor_tags, href_value
 from strata.functions.text import decode_latin1, latin1_as_utf8
 from strata.operators.joins import join_small
 from strata.operators.quality import Rule, expect_or_fail
+from strata.sinks.publish import written
 from strata.sources.delimited import SERIES_FIELDS, parse_delimited_text
 from strata.sources.tables import read_source, spread
-from strata.functions.workers import ship_by_value
-
-ship_by_value(__name__)
 
 # The fail rule of the raw series table.
 REQUIRED_SERIES_FIELDS = Rule(
@@ -190,108 +187,56 @@ def select_data_files(spark: SparkSession, base_dir: str) -> DataFrame:
 #
 # The decision for a request depends on the size of the stored copy, which
 # the previous request of the same name may have changed: a sequential scan
-# per stored name. It runs as a two-level parallel scan so that a name listed
-# by every run of a long history never forms one unbounded group:
-#   1. requests are cut into chunks of consecutive runs (a time bucket of the
+# per stored name. It runs as a two-level scan so that a name listed by every
+# run of a long history never forms one unbounded group:
+#   1. requests are cut into chunks of consecutive runs (time buckets of the
 #      run's fetch time); each chunk is summarised as the function it applies
 #      to the stored size,
-#   2. per name, the few chunk summaries are folded in order to give each
-#      chunk its starting size,
+#   2. per name, the chunk summaries (one per bucket) are folded in order to
+#      give each chunk its starting size,
 #   3. each chunk is replayed from its starting size.
 # A chunk's effect on the stored size always has the form
-#   size -> (A if size == R else B)   (or leaves it unchanged),
+#   size -> (A if size == R else B)   or leaves it unchanged,
 # and such functions compose into the same form, so a summary is four values.
+# All three steps are JVM-side folds (``aggregate`` over the sorted requests
+# of one chunk), with no Python in the plan.
 
-_REPLAY_SCHEMA = (
-    "name string, run_order timestamp, run_id bigint, position int, check_id bigint, outcome string, written boolean"
-)
-_SUMMARY_SCHEMA = "name string, chunk bigint, init_size bigint, kind string, r bigint, a bigint, b bigint"
-_START_SCHEMA = "name string, chunk bigint, start_size bigint"
 # Runs fetched within this many seconds of each other share a chunk.
 CHUNK_SECONDS = 30 * 86400
 
+def _fn(kind: str, r, a, b):
+    return F.struct(F.lit(kind).alias("kind"), r.cast("bigint").alias("r"), a.cast("bigint").alias("a"),
+                    b.cast("bigint").alias("b"))
 
-def _num(v):
-    return None if v is None or pd.isna(v) else int(v)
 
-
-def _step(r_size, ok, new_size):
-    """The effect of one request on the stored size, as (kind, R, A, B)."""
-    if not bool(ok):
-        return ("same", None, None, None)
-    if r_size is None:
-        return ("map", None, None, new_size)
-    return ("map", r_size, r_size, new_size)
+def _identity():
+    return _fn("same", F.lit(None), F.lit(None), F.lit(None))
 
 
 def _apply(f, size):
-    kind, r, a, b = f
-    if kind == "same":
-        return size
-    return a if (r is not None and size is not None and size == r) else b
+    """The size a summary function leaves, given the size before it (NULL: no stored copy)."""
+    hit = f["r"].isNotNull() & size.isNotNull() & (size == f["r"])
+    return F.when(f["kind"] == "same", size).when(hit, f["a"]).otherwise(f["b"])
 
 
 def _then(g, h):
-    """Apply g, then h."""
-    if g[0] == "same":
-        return h
-    if h[0] == "same":
-        return g
-    _, r, a, b = g
-    return ("map", r, None if r is None else _apply(h, a), _apply(h, b))
-
-
-def _ordered(pdf: pd.DataFrame) -> pd.DataFrame:
-    return pdf.sort_values(["run_order", "run_id", "position"], kind="mergesort")
-
-
-def _summarise_chunk(pdf: pd.DataFrame) -> pd.DataFrame:
-    pdf = _ordered(pdf)
-    f = ("same", None, None, None)
-    for r_size, ok, new_size in zip(pdf["remote_size"], pdf["ok"], pdf["new_size"]):
-        f = _then(f, _step(_num(r_size), ok, _num(new_size)))
-    return pd.DataFrame({
-        "name": [pdf["name"].iloc[0]], "chunk": [int(pdf["chunk"].iloc[0])],
-        "init_size": [_num(pdf["init_size"].iloc[0])], "kind": [f[0]], "r": [f[1]], "a": [f[2]], "b": [f[3]],
-    })
-
-
-def _chunk_starts(pdf: pd.DataFrame) -> pd.DataFrame:
-    pdf = pdf.sort_values("chunk", kind="mergesort")
-    size = _num(pdf["init_size"].iloc[0])
-    starts = []
-    for kind, r, a, b in zip(pdf["kind"], pdf["r"], pdf["a"], pdf["b"]):
-        starts.append(size)
-        size = _apply((kind, _num(r), _num(a), _num(b)), size)
-    return pd.DataFrame({"name": pdf["name"].values, "chunk": pdf["chunk"].values,
-                         "start_size": pd.array(starts, dtype="Int64")})
-
-
-def _replay_chunk(pdf: pd.DataFrame) -> pd.DataFrame:
-    pdf = _ordered(pdf)
-    size = _num(pdf["start_size"].iloc[0])
-    outcomes, written = [], []
-    for r_size, ok, new_size in zip(pdf["remote_size"], pdf["ok"], pdf["new_size"]):
-        r = _num(r_size)
-        if not (size is None or r is None or size != r):
-            outcomes.append("skipped")
-            written.append(False)
-        elif bool(ok):
-            size = _num(new_size)
-            outcomes.append("downloaded")
-            written.append(True)
-        else:
-            outcomes.append("failed")
-            written.append(False)
-    return pd.DataFrame({
-        "name": pdf["name"].values,
-        "run_order": pdf["run_order"].values,
-        "run_id": pdf["run_id"].values,
-        "position": pdf["position"].values,
-        "check_id": pdf["check_id"].values,
-        "outcome": outcomes,
-        "written": written,
-    })
+    """The function 'apply g, then h'."""
+    composed = _fn("map", g["r"], F.when(g["r"].isNotNull(), _apply(h, g["a"])), _apply(h, g["b"]))
+    return F.when(g["kind"] == "same", h).when(h["kind"] == "same", g).otherwise(composed)
+
+
+def _step(x):
+    """The effect of one request: unchanged unless the download succeeds; then the new size,
+    except when the stored size already equals the announced one."""
+    fetch_always = _fn("map", F.lit(None), F.lit(None), x["new_size"])
+    fetch_if_differs = _fn("map", x["remote_size"], x["remote_size"], x["new_size"])
+    return F.when(~x["ok"], _identity()).when(x["remote_size"].isNull(), fetch_always).otherwise(fetch_if_differs)
+
+
+def _sorted_requests():
+    return F.array_sort(F.collect_list(F.struct(
+        "run_order", "run_id", "position", "check_id", "remote_size", "ok", "new_size"
+    )))
 
 
 def _requests(spark: SparkSession, base_dir: str, chunk_seconds: int = CHUNK_SECONDS) -> DataFrame:
@@ -323,9 +268,48 @@ def _requests(spark: SparkSession, base_dir: str, chunk_seconds: int = CHUNK_SEC
 def replay_requests(spark: SparkSession, base_dir: str, chunk_seconds: int = CHUNK_SECONDS) -> DataFrame:
     """Every selected anchor of every run with its outcome: downloaded, skipped or failed."""
     req = _requests(spark, base_dir, chunk_seconds)
-    summaries = req.groupBy("name", "chunk").applyInPandas(_summarise_chunk, _SUMMARY_SCHEMA)
-    starts = summaries.groupBy("name").applyInPandas(_chunk_starts, _START_SCHEMA)
-    return req.join(starts, ["name", "chunk"]).groupBy("name", "chunk").applyInPandas(_replay_chunk, _REPLAY_SCHEMA)
+    chunks = req.groupBy("name", "chunk").agg(
+        F.first("init_size").alias("init_size"), _sorted_requests().alias("reqs")
+    )
+    summaries = chunks.select(
+        "name", "chunk", "init_size",
+        F.aggregate("reqs", _identity(), lambda f, x: _then(f, _step(x))).alias("f"),
+    )
+    per_name = summaries.groupBy("name").agg(
+        F.first("init_size").alias("init_size"),
+        F.array_sort(F.collect_list(F.struct("chunk", "f"))).alias("fs"),
+    )
+    start0 = F.struct(F.col("init_size").alias("size"),
+                      F.array().cast("array<struct<chunk:bigint,start:bigint>>").alias("starts"))
+    folded = per_name.select("name", F.aggregate(
+        "fs", start0,
+        lambda acc, c: F.struct(
+            _apply(c["f"], acc["size"]).alias("size"),
+            F.concat(acc["starts"], F.array(F.struct(c["chunk"].alias("chunk"), acc["size"].alias("start")))).alias(
+                "starts"),
+        ),
+    )["starts"].alias("starts"))
+    starts = folded.select("name", F.inline("starts"))
+    out_type = (
+        "array<struct<run_order:timestamp,run_id:bigint,position:int,check_id:bigint,outcome:string,written:boolean>>"
+    )
+
+    def decide(acc, x):
+        size = acc["size"]
+        needed = size.isNull() | x["remote_size"].isNull() | (size != x["remote_size"])
+        outcome = F.when(~needed, "skipped").when(x["ok"], "downloaded").otherwise("failed")
+        wrote = needed & x["ok"]
+        row = F.struct(x["run_order"].alias("run_order"), x["run_id"].alias("run_id"), x["position"].alias("position"),
+                       x["check_id"].alias("check_id"), outcome.alias("outcome"), wrote.alias("written"))
+        return F.struct(F.when(wrote, x["new_size"]).otherwise(size).alias("size"),
+                        F.concat(acc["outs"], F.array(row)).alias("outs"))
+
+    replayed = chunks.join(starts, ["name", "chunk"]).select(
+        "name",
+        F.aggregate("reqs", F.struct(F.col("start").alias("size"), F.array().cast(out_type).alias("outs")), decide)[
+            "outs"].alias("outs"),
+    )
+    return replayed.select("name", F.inline("outs"))
 
 
 def sync_outcome_counts(spark: SparkSession, base_dir: str, chunk_seconds: int = CHUNK_SECONDS) -> DataFrame:
@@ -345,9 +329,9 @@ def sync_outcome_counts(spark: SparkSession, base_dir: str, chunk_seconds: int =
 def land_series_files(spark: SparkSession, base_dir: str, chunk_seconds: int = CHUNK_SECONDS) -> DataFrame:
     """The landing area after replaying every sync run; written_by is the last run that wrote a file."""
     writes = replay_requests(spark, base_dir, chunk_seconds).where("written")
-    last = writes.groupBy("name").agg(
+    last = written(writes.groupBy("name").agg(
         F.max(F.struct("run_order", "run_id", "position", "check_id")).alias("w")
-    ).select("name", F.col("w.run_id").alias("written_by"), F.col("w.check_id").alias("check_id"))
+    ).select("name", F.col("w.run_id").alias("written_by"), F.col("w.check_id").alias("check_id")), "land_series_files")
     bodies = _remote(spark, base_dir).select("check_id", latin1_as_utf8("content").alias("content"))
     fresh = join_small(bodies, last, "check_id").select(
         "name", F.octet_length("content").cast("bigint").alias("size"), "content", "written_by"

@@ -52,3 +52,17 @@ def publish(
 def table_properties(spark: SparkSession, name: str) -> dict[str, str]:
     rows = spark.sql(f"SHOW TBLPROPERTIES {DATABASE}.{name}").collect()
     return {r["key"]: r["value"] for r in rows}
+
+
+def written(df: DataFrame, label: str) -> DataFrame:
+    """Write df to a fresh folder under the session's checkpoint folder and read it back.
+
+    Cuts the lineage of an expensive intermediate result that is used more
+    than once (counted, then joined), so it is computed once.
+    """
+    from strata.session import checkpoint_root
+
+    spark = df.sparkSession
+    path = f"{checkpoint_root(spark)}/{label}/{new_run_id()}"
+    df.write.parquet(path)
+    return spark.read.parquet(path)
