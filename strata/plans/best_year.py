@@ -23,7 +23,12 @@ def quarterly_totals(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def best_year_per_series(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per series, the year whose Q01 to Q04 values sum highest (NaN highest, earliest year on ties)."""
-    return best_year(totals_of(silver_series(spark, base_dir)).select("series_id", "year", "total_value"))
+    return best_year_of(silver_series(spark, base_dir))
+
+
+def best_year_of(typed: DataFrame) -> DataFrame:
+    """Best year per series over typed series rows."""
+    return best_year(totals_of(typed).select("series_id", "year", "total_value"))
 
 
 def year_rankings(spark: SparkSession, base_dir: str) -> DataFrame:

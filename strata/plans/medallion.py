@@ -125,16 +125,40 @@ def _stage_table(t: Layered, spark: SparkSession, base_dir: str, version: str):
     return path, int(post.get["rows"]), props
 
 
+def _gold_from_staged(t: Layered, spark: SparkSession, paths: dict[str, str]) -> DataFrame:
+    """A gold table built from the staged typed tables instead of the raw sources."""
+    typed = spark.read.parquet(paths["silver_series_load"])
+    pop = spark.read.parquet(paths["silver_population_load"])
+    if t.name == "population_range_stats":
+        return population.range_stats_of(pop)
+    if t.name == "best_year_per_series":
+        return best_year.best_year_of(typed)
+    return joins.series_join_of(typed, pop)
+
+
 def refresh(spark: SparkSession, base_dir: str, version: str | None = None) -> list[tuple[str, str, int]]:
     """Rebuild and publish the seven tables; return (table_name, layer, rows) per table.
 
+    Raw and typed tables are built from the sources; analytical tables read
+    the typed versions just staged, so raw text is typed once per refresh.
     Rule counts are observed while each table is staged, so checks cost no
     extra pass; typed tables record their per-rule drop counts as table
     properties. Views switch only after every table is staged, in
     dependency order, so a failed run leaves every previous version published.
     """
     version = version or new_run_id()
-    staged = [(t, *_stage_table(t, spark, base_dir, version)) for t in layered_tables()]
+    staged = []
+    paths: dict[str, str] = {}
+    for t in layered_tables():
+        if t.layer == "gold":
+            post = Observation(f"{t.name}_{version}_rows")
+            df = _gold_from_staged(t, spark, paths).observe(post, F.count(F.lit(1)).alias("rows"))
+            path = stage(df, spark, t.name, version)
+            staged.append((t, path, int(post.get["rows"]), dict(t.properties)))
+        else:
+            path, rows, props = _stage_table(t, spark, base_dir, version)
+            staged.append((t, path, rows, props))
+        paths[t.name] = staged[-1][1]
     for t, path, _, props in staged:
         switch_view(spark, t.name, path, t.comment, props)
     return [(t.name, t.layer, n) for t, _, n, _ in staged]

@@ -192,7 +192,11 @@ def silver_population(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def population_range_stats(spark: SparkSession, base_dir: str, first: int = 2013, last: int = 2018) -> DataFrame:
     """Mean and sample deviation of each area's population over [first, last]."""
-    pop = silver_population(spark, base_dir)
+    return range_stats_of(silver_population(spark, base_dir), first, last)
+
+
+def range_stats_of(pop: DataFrame, first: int = 2013, last: int = 2018) -> DataFrame:
+    """Range statistics over typed population rows (area, year, population)."""
     in_range = F.col("year").between(first, last)
     return pop.groupBy("area").agg(
         F.avg(F.when(in_range, F.col("population"))).alias("mean_population"),
