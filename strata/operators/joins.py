@@ -7,6 +7,9 @@ from pyspark.sql import functions as F
 
 # Largest number of rows a side may have to be broadcast to every executor.
 BROADCAST_MAX_ROWS = 1_000_000
+# Session setting under which plans are only being resolved (schemas, dry runs):
+# the size check, an action, is skipped and the plain join is planned.
+PLAN_ONLY_CONF = "strata.planOnly"
 
 
 def join_small(big: DataFrame, small: DataFrame, on: list[str] | str, how: str = "inner",
@@ -19,6 +22,7 @@ def join_small(big: DataFrame, small: DataFrame, on: list[str] | str, how: str =
     the join is left to the planner, with adaptive execution splitting skewed
     partitions.
     """
-    if small.count() <= max_rows:
+    plan_only = big.sparkSession.conf.get(PLAN_ONLY_CONF, "false") == "true"
+    if not plan_only and small.count() <= max_rows:
         return big.join(F.broadcast(small), on, how)
     return big.join(small, on, how)

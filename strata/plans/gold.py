@@ -12,10 +12,11 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strata.plans.best_year import best_year_per_series
-from strata.plans.joins import series_population_join
-from strata.plans.population import population_range_stats, silver_population
+from strata.plans.best_year import best_year_of
+from strata.plans.joins import series_join_of
+from strata.plans.population import range_stats_of, silver_population
 from strata.plans.typed_series import silver_series
+from strata.sinks.publish import written
 
 POPULATION_RANGE_STATS_SPARK_SQL = """
 SELECT area,
@@ -58,13 +59,14 @@ ORDER BY s.year
 """
 
 
-def register_typed_views(spark: SparkSession, base_dir: str) -> None:
-    silver_series(spark, base_dir).createOrReplaceTempView("typed_series")
-    silver_population(spark, base_dir).createOrReplaceTempView("typed_population")
+def register_typed_views(typed: DataFrame, pop: DataFrame) -> None:
+    typed.createOrReplaceTempView("typed_series")
+    pop.createOrReplaceTempView("typed_population")
 
 
-def sql_forms(spark: SparkSession, base_dir: str) -> dict[str, DataFrame]:
-    register_typed_views(spark, base_dir)
+def sql_forms(spark: SparkSession, typed: DataFrame, pop: DataFrame) -> dict[str, DataFrame]:
+    """The three results in SQL over the given typed series and typed population."""
+    register_typed_views(typed, pop)
     return {
         "population_range_stats": spark.sql(POPULATION_RANGE_STATS_SPARK_SQL, args={"first": 2013, "last": 2018}),
         "best_year_per_series": spark.sql(BEST_YEAR_PER_SERIES_SPARK_SQL),
@@ -75,11 +77,12 @@ def sql_forms(spark: SparkSession, base_dir: str) -> dict[str, DataFrame]:
     }
 
 
-def dataframe_forms(spark: SparkSession, base_dir: str) -> dict[str, DataFrame]:
+def dataframe_forms(typed: DataFrame, pop: DataFrame) -> dict[str, DataFrame]:
+    """The three results as DataFrame plans over the same inputs."""
     return {
-        "population_range_stats": population_range_stats(spark, base_dir),
-        "best_year_per_series": best_year_per_series(spark, base_dir),
-        "series_population_join": series_population_join(spark, base_dir),
+        "population_range_stats": range_stats_of(pop),
+        "best_year_per_series": best_year_of(typed),
+        "series_population_join": series_join_of(typed, pop),
     }
 
 
@@ -118,8 +121,12 @@ _RESULT_KEYS = {
 
 def gold_sql_equivalence(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per analytical result: row counts of the DataFrame and SQL forms and whether they agree."""
-    dfs = dataframe_forms(spark, base_dir)
-    sqls = sql_forms(spark, base_dir)
+    # Both forms read the same typed tables, written once, so the comparison
+    # is about the forms and the raw text is typed once.
+    typed = written(silver_series(spark, base_dir), "gold_sql_equivalence/typed_series")
+    pop = written(silver_population(spark, base_dir), "gold_sql_equivalence/typed_population")
+    dfs = dataframe_forms(typed, pop)
+    sqls = sql_forms(spark, typed, pop)
     parts = []
     for name, keys in _RESULT_KEYS.items():
         a, b = dfs[name], sqls[name]

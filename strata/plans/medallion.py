@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.observation import Observation
 
+from strata.operators.joins import PLAN_ONLY_CONF
 from strata.operators.quality import ExpectationFailed, expect_or_drop, rule_metrics
 from strata.operators.series import SERIES_RULES, TYPED_COLUMNS, type_series
 from strata.plans import best_year, joins, landing, population, typed_series
@@ -82,10 +83,14 @@ def medallion_dry_run(spark: SparkSession, base_dir: str) -> DataFrame:
     data, and the fail rules are not evaluated.
     """
     rows = []
-    for t in layered_tables():
-        schema = t.build(spark, base_dir).schema
-        for pos, field in enumerate(schema.fields, start=1):
-            rows.append((t.name, pos, field.name, field.dataType.simpleString()))
+    spark.conf.set(PLAN_ONLY_CONF, "true")
+    try:
+        for t in layered_tables():
+            schema = t.build(spark, base_dir).schema
+            for pos, field in enumerate(schema.fields, start=1):
+                rows.append((t.name, pos, field.name, field.dataType.simpleString()))
+    finally:
+        spark.conf.unset(PLAN_ONLY_CONF)
     return spark.createDataFrame(rows, "table_name string, position int, column_name string, data_type string")
 
 

@@ -16,6 +16,7 @@ from strata.functions.text import is_finite
 from strata.operators.series import QUARTERS, annual_values
 from strata.plans.typed_series import current_series_values
 from strata.session import checkpoint_root, new_run_id
+from strata.sinks.publish import written
 
 MONTHS = [f"M{m:02d}" for m in range(1, 13)]
 
@@ -59,7 +60,8 @@ def seasonal_adjustment(spark: SparkSession, base_dir: str) -> DataFrame:
             (F.avg("value").over(w_low) + F.avg("value").over(w_high)) / 2,
         )
         parts.append(sub.select("*", trend.alias("trend")))
-    with_trend = parts[0].unionByName(parts[1])
+    # Written once: the effects and the final join both read it.
+    with_trend = written(parts[0].unionByName(parts[1]), "seasonal_adjustment")
     effects = with_trend.where(F.col("trend").isNotNull()).groupBy(*key, "season").agg(
         F.avg(F.col("value") - F.col("trend")).alias("raw_effect")
     )
@@ -86,7 +88,7 @@ def next_period_forecast(spark: SparkSession, base_dir: str, history: int = 12)
     seasonal effect of the quarter being forecast. Series with fewer than
     four recent quarters fall back to their last value.
     """
-    adj = seasonal_adjustment(spark, base_dir).where(F.col("period").startswith("Q"))
+    adj = written(seasonal_adjustment(spark, base_dir).where(F.col("period").startswith("Q")), "next_period_forecast")
     rows = adj.select(
         "series_id", "value", "adjusted_value", "seasonal_effect",
         (F.col("year") * 4 + F.substring("period", 3, 1).cast("int")).alias("t"),
