@@ -410,3 +410,44 @@ def stored_payload_records(spark: SparkSession, base_dir: str) -> DataFrame:
     return recs.select(
         "area", env.field_text(F.col("rec"), "date").alias("date"), env.field_text(F.col("rec"), "value").alias("value")
     )
+
+
+def write_stored_payloads(spark: SparkSession, base_dir: str, landing_dir: str) -> list[str]:
+    """Write the stored payload of each area into ``landing_dir``; return the areas written.
+
+    Each area's payload lives in its own folder (``area=<code>``) as JSON text.
+    Only areas whose stored content differs from what the folder already
+    holds are rewritten (dynamic partition overwrite), so an unchanged payload
+    is never written again, and areas without a newer valid fetch keep their
+    old copy. Nothing is ever deleted.
+    """
+    from strata.sinks.folders import exists
+    from strata.sinks.publish import written
+
+    stored = land_population_payloads(spark, base_dir).select(
+        "area", F.sha2(canonical_json("payload"), 256).alias("digest"), F.col("payload").alias("value")
+    )
+    if exists(spark, landing_dir):
+        landed = spark.read.option("wholetext", True).text(landing_dir).select(
+            "area", F.sha2(canonical_json("value"), 256).alias("landed")
+        )
+        stored = stored.join(landed, "area", "left").where(
+            F.col("landed").isNull() | (F.col("landed") != F.col("digest"))
+        ).drop("landed")
+    changed = written(stored.select("area", "value"), "stored_payloads")
+    areas = sorted(r["area"] for r in changed.select("area").collect())
+    if areas:
+        (changed.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("area").text(landing_dir))
+    return areas
+
+
+def land_population_payloads_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Land each area's stored payload under the warehouse's landing folder and return the stored state.
+
+    Reruns on unchanged input write nothing.
+    """
+    from strata.sinks.publish import tables_root
+
+    write_stored_payloads(spark, base_dir, f"{tables_root(spark)}/landing/population")
+    return land_population_payloads(spark, base_dir)

@@ -81,3 +81,20 @@ def test_inferred_record_schema(spark):
     # ZZC mixes an integer and a fraction; ZZB holds a null.
     assert got["value"] == ("double", True)
     assert got["decimal"] == ("bigint", False)
+
+
+def test_stored_payload_files_are_written_only_when_content_changes(spark):
+    import os
+    import tempfile
+
+    folder = _fixture_tables(spark)
+    landing = os.path.join(tempfile.mkdtemp(prefix="payload-files-"), "population")
+    assert population.write_stored_payloads(spark, folder, landing) == ["ZZA", "ZZB", "ZZC", "ZZD"]
+    assert population.write_stored_payloads(spark, folder, landing) == []
+    # A later fetch that only re-lays out the stored content changes nothing either.
+    relaid = write_tables(spark, {"pop_payloads": [
+        (1, "ZZA", "u", ts(0), 200, _body(REVISED, indent=4)),
+    ]})
+    assert population.write_stored_payloads(spark, relaid, landing) == []
+    texts = {r["area"]: json.loads(r["value"]) for r in spark.read.option("wholetext", True).text(landing).collect()}
+    assert texts["ZZA"] == json.loads(_body(REVISED))
