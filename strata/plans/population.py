@@ -428,8 +428,8 @@ def write_stored_payloads(spark: SparkSession, base_dir: str, landing_dir: str)
         "area", F.sha2(canonical_json("payload"), 256).alias("digest"), F.col("payload").alias("value")
     )
     if exists(spark, landing_dir):
-        landed = spark.read.option("wholetext", True).text(landing_dir).select(
-            "area", F.sha2(canonical_json("value"), 256).alias("landed")
+        landed = spark.read.text(landing_dir, wholetext=True).groupBy("area").agg(
+            F.max(F.sha2(canonical_json("value"), 256)).alias("landed")
         )
         stored = stored.join(landed, "area", "left").where(
             F.col("landed").isNull() | (F.col("landed") != F.col("digest"))

@@ -96,5 +96,10 @@ def test_stored_payload_files_are_written_only_when_content_changes(spark):
         (1, "ZZA", "u", ts(0), 200, _body(REVISED, indent=4)),
     ]})
     assert population.write_stored_payloads(spark, relaid, landing) == []
-    texts = {r["area"]: json.loads(r["value"]) for r in spark.read.option("wholetext", True).text(landing).collect()}
+    # Pretty-printed payloads span many lines and still land as one file per area.
+    pretty = write_tables(spark, {"pop_payloads": [(1, "ZZQ", "u", ts(0), 200, _body(GOOD, indent=2))]})
+    assert population.write_stored_payloads(spark, pretty, landing) == ["ZZQ"]
+    assert population.write_stored_payloads(spark, pretty, landing) == []
+    assert population.write_stored_payloads(spark, relaid, landing) == []
+    texts = {r["area"]: json.loads(r["value"]) for r in spark.read.text(landing, wholetext=True).collect()}
     assert texts["ZZA"] == json.loads(_body(REVISED))
