@@ -154,3 +154,46 @@ def test_population_analytics(spark, folder):
             g = fc[(area, last + h)]
             assert math.isclose(g["forecast"], math.exp(my + slope * (last + h - mx)), rel_tol=1e-9)
             assert math.isclose(g["annual_growth"], math.exp(slope) - 1, rel_tol=1e-9, abs_tol=1e-12)
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_population_revisions(spark, folder):
+    rows = _load(folder)
+    base = os.path.join(data_root(), folder)
+    per = {}
+    for r in rows:
+        if r["status"] != 200:
+            continue
+        recs = _records(r["body"])
+        if recs is None:
+            continue
+        best = {}
+        for x in recs:
+            if not isinstance(x, dict) or x.get("value") is None or x.get("date") is None:
+                continue
+            year = _int_text(str(x["date"]))
+            if year is None:
+                continue
+            best[year] = max(best.get(year, int(x["value"])), int(x["value"]))
+        for year, pop in best.items():
+            per.setdefault((r["area"], year), []).append(((r["fetched_at"], r["fetch_id"]), pop))
+    expected = {}
+    for k, seq in per.items():
+        seq.sort()
+        pops = [p for _, p in seq]
+        if len(seq) >= 2 and len(set(pops)) >= 2:
+            expected[k] = (len(seq), len(set(pops)), pops[0], pops[-1])
+    got = {(r["area"], r["year"]): (r["n_fetches"], r["n_values"], r["first_population"], r["latest_population"])
+           for r in population.population_revisions(spark, base).collect()}
+    assert got == expected
+
+
+def test_per_capita_and_correlation_for_a_loadable_area(spark, sf_dir):
+    from strata.plans import joins
+
+    per_capita = joins.value_per_capita(spark, sf_dir, area="AAA")
+    assert per_capita.count() > 0
+    for r in per_capita.limit(50).collect():
+        assert math.isclose(r["per_million"], r["annual_value"] / r["population"] * 1e6, rel_tol=1e-12)
+    corr = joins.series_population_correlation(spark, sf_dir, area="AAA").collect()
+    assert corr and all(r["correlation"] is None or -1 - 1e-12 <= r["correlation"] <= 1 + 1e-12 for r in corr)
