@@ -1,4 +1,7 @@
-"""Listings, change plans and the replay of sync runs on hand-built landing tables."""
+"""Listings, change plans and the replay of sync runs on hand-built landing tables.
+
+All pages, file names and bodies here are made up for the test.
+"""
 
 from strata.plans import landing
 from tests.tables import ts, write_tables
