@@ -21,6 +21,7 @@ from strata.operators.quality import ExpectationFailed, expect_or_drop, rule_met
 from strata.operators.series import SERIES_RULES, TYPED_COLUMNS, type_series
 from strata.plans import best_year, joins, landing, population, typed_series
 from strata.session import new_run_id
+from strata.sinks.folders import remove_staged
 from strata.sinks.publish import DATABASE, stage, switch_view
 
 
@@ -123,6 +124,8 @@ def _stage_table(t: Layered, spark: SparkSession, base_dir: str, version: str):
     path = stage(df, spark, t.name, version)
     rules = dict(pre.get) if pre is not None else {}
     if t.name == "bronze_series_load" and rules.get(landing.REQUIRED_SERIES_FIELDS.name, 0):
+        # The rejected version was staged by this run and is never published; remove it.
+        remove_staged(spark, path)
         raise ExpectationFailed(t.name, {k: int(v) for k, v in rules.items()})
     props = dict(t.properties)
     if t.layer == "silver":

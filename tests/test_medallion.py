@@ -36,9 +36,16 @@ def test_failed_refresh_keeps_previous_version(spark):
     medallion.medallion_refresh(spark, good)
     published = spark.table(f"{DATABASE}.bronze_series_load").count()
     bad = write_tables(spark, _tables(bad_line=True))
+    import os
+
+    from strata.sinks.publish import tables_root
+
+    versions_before = set(os.listdir(os.path.join(tables_root(spark), "bronze_series_load")))
     with pytest.raises(ExpectationFailed):
         medallion.medallion_refresh(spark, bad)
     assert spark.table(f"{DATABASE}.bronze_series_load").count() == published
+    # The rejected raw version is not left behind.
+    assert set(os.listdir(os.path.join(tables_root(spark), "bronze_series_load"))) == versions_before
 
 
 def test_dry_run_lists_every_column_without_writing(spark):
