@@ -443,3 +443,33 @@ SELECT series_id, count(*) AS n_years, regr_slope(annual_value, year) AS slope,
 FROM annual WHERE isfinite(annual_value)
 GROUP BY 1 HAVING count(DISTINCT year) >= 2
 """
+
+
+def series_last_delivery(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per series: when it was last delivered, how stale that is against the newest landing, and its keys.
+
+    Over current values, so each key counts once with the landing of its
+    latest valid delivery; a series whose days_behind grows is no longer
+    being refreshed by the source.
+    """
+    cur = current_series_values(spark, base_dir)
+    per_series = cur.groupBy("series_id").agg(
+        F.max("landed_at").alias("last_landed"),
+        F.count(F.lit(1)).alias("n_keys"),
+        F.max("year").alias("last_year"),
+    )
+    newest = per_series.agg(F.max("last_landed").alias("newest"))
+    # A one-row side: broadcasting it is bounded by construction.
+    return per_series.crossJoin(F.broadcast(newest)).select(
+        "series_id", "last_landed", "n_keys", "last_year",
+        ((F.unix_micros("newest") - F.unix_micros("last_landed")) / F.lit(86_400_000_000.0)).alias("days_behind"),
+    )
+
+
+SERIES_LAST_DELIVERY_SQL = "WITH " + TYPED_SERIES_CTE_SQL + """,
+s AS (SELECT series_id, max(landed_at) AS last_landed, count(*) AS n_keys, max(year) AS last_year
+      FROM cur GROUP BY 1)
+SELECT series_id, last_landed, n_keys, last_year,
+       (epoch_us((SELECT max(last_landed) FROM s)) - epoch_us(last_landed)) / 86400000000.0 AS days_behind
+FROM s
+"""
