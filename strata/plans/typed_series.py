@@ -296,7 +296,7 @@ GROUP BY 1 HAVING count(DISTINCT variant) >= 2
 """
 
 LANDED_ROWS_PER_DAY_SQL = "WITH " + TYPED_SERIES_CTE_SQL + """
-SELECT CAST(landed_at AS DATE) AS day, src_file, count(*) AS rows,
+SELECT CAST(timezone('UTC', landed_at) AS DATE) AS day, src_file, count(*) AS rows,
        count(*) FILTER (WHERE series_id IS NOT NULL AND year IS NOT NULL AND period IS NOT NULL
                         AND value IS NOT NULL) AS valid_rows
 FROM typed_all GROUP BY 1, 2
