@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from strata.functions.text import canonical_json, digits_only, parse_int, pct_change, trim_spaces
+from strata.functions.text import canonical_json, digits_only, parse_int, pct_change
 from strata.operators.joins import join_small
 from strata.operators.quality import Rule, expect_or_drop
 from strata.operators.scan import DAY_SECONDS, previous_value, time_chunk
