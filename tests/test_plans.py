@@ -13,9 +13,14 @@ def test_typed_series_has_no_python_and_prunes_columns(spark, sf_dir):
     assert "landed_at" not in plan.split("ReadSchema:")[1].split("\n")[0]
 
 
-def test_series_join_pushes_its_filters_into_the_scan(spark, sf_dir):
-    plan = _plan(joins.series_population_join(spark, sf_dir))
-    assert "PushedFilters: [IsNotNull(period), IsNotNull(series_id)" in plan or "PushedFilters" in plan
+def test_series_join_selects_raw_rows_before_typing_and_broadcasts_population(spark, sf_dir):
+    df = joins.series_population_join(spark, sf_dir)
+    df.collect()
+    plan = _plan(df)
+    # The series and period selection runs on the scanned text, below the typing generator.
+    assert "DataFilters: [(trim(period" in plan and "trim(series_id" in plan
+    # The population side was counted and broadcast; the series side is never shuffled by year.
+    assert "BroadcastHashJoin" in plan and "hashpartitioning(year" not in plan
 
 
 def test_current_values_aggregate_is_partial_before_the_shuffle(spark, sf_dir):
