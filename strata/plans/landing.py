@@ -366,3 +366,17 @@ FROM local_files ORDER BY name
 INVENTORY_TOTALS_SQL = """
 SELECT count(*) AS files, coalesce(sum(size), 0) / 1048576.0 AS total_mib FROM local_files
 """
+
+
+def folder_inventory(spark: SparkSession, path: str) -> DataFrame:
+    """The landing inventory of a real folder: name, size in KiB and source label, sorted by name.
+
+    Files are listed by Spark's binary-file source without reading their
+    bodies. Spark hides empty files and names starting with '_' or '.', so
+    those are not listed here; the table form (landing_inventory) lists all.
+    """
+    files = spark.read.format("binaryFile").load(path).select(
+        F.substring_index("path", "/", -1).alias("name"), F.col("length").alias("size")
+    )
+    source = F.when(F.col("name") == POPULATION_FILE, "population").otherwise("series")
+    return files.select("name", (F.col("size") / 1024.0).alias("size_kib"), source.alias("source")).orderBy("name")

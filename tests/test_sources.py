@@ -20,3 +20,17 @@ def test_href_character_references(spark):
     df = spark.createDataFrame([(t,) for t in tags], "tag string")
     got = [r[0] for r in df.select(href_value(df.tag)).collect()]
     assert got == ["a&b", "x/y", "p<q>", "plain", ""]
+
+
+def test_delimited_files_and_folder_inventory(spark, tmp_path):
+    from strata.plans.landing import folder_inventory
+    from strata.sources.delimited import read_delimited
+
+    # Made-up landed files for the test.
+    (tmp_path / "zz.data.1").write_text("series_id  \t year \tvalue\nA   \t2013\t  1.5\nB\t\t2\n")
+    (tmp_path / "population.json").write_text("[]")
+    df = read_delimited(spark, str(tmp_path / "zz.data.1"))
+    assert df.columns == ["series_id", "year", "value"]
+    assert [tuple(r) for r in df.collect()] == [("A   ", "2013", "  1.5"), ("B", None, "2")]
+    inv = [(r["name"], r["source"]) for r in folder_inventory(spark, str(tmp_path)).collect()]
+    assert inv == [("population.json", "population"), ("zz.data.1", "series")]
