@@ -79,3 +79,16 @@ def test_single_table_publish_records_drop_counts(spark):
     props = table_properties(spark, "silver_series_load")
     assert props["dropped.valid_year"] == "1" and props["dropped.valid_value"] == "1"
     assert props["dropped.valid_series_id"] == "0" and props["quality"] == "silver"
+
+
+def test_dry_run_writes_nothing(spark):
+    import os
+
+    from strata.sinks.publish import tables_root
+
+    folder = write_tables(spark, _tables())
+    root = tables_root(spark)
+    before = sorted(os.walk(root)) if os.path.exists(root) else []
+    medallion.medallion_dry_run(spark, folder).collect()
+    after = sorted(os.walk(root)) if os.path.exists(root) else []
+    assert after == before
