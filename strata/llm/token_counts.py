@@ -8,7 +8,9 @@ input, are never encoded again.
 from __future__ import annotations
 
 import hashlib
+import json
 import os
+import re
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -23,6 +25,21 @@ from strata.sources.tables import read_source
 LIMIT = 512
 CACHE_SCHEMA = "digest binary, tokenizer string, n_tokens bigint"
 _BATCH_CHARS = 1 << 20
+_WORD_STARTS = re.compile(r"(?<=\S)(?= \S)")
+#: A task forgets the counts of single words beyond this many, to bound its memory.
+_MOST_KNOWN = 500_000
+
+
+def spaces_start_tokens(definition: dict) -> bool:
+    """Whether no token can reach over a single space between two visible characters.
+
+    True for byte-level pair encoding with its usual split pattern; texts may then
+    be counted word by word, each word with the space before it.
+    """
+    split = definition.get("pre_tokenizer") or {}
+    plain = all(not (x["lstrip"] or x["rstrip"] or x["single_word"] or " " in x["content"]) for x in definition["added_tokens"])
+    usual = split.get("type") == "ByteLevel" and split.get("use_regex", True) and not split.get("add_prefix_space")
+    return plain and usual and not definition.get("normalizer")
 
 
 def token_counter(file: str, content: bytes):
@@ -38,7 +55,20 @@ def token_counter(file: str, content: bytes):
     own = Tokenizer.from_str(content.decode())
     own.no_truncation()
     own.no_padding()
-    return lambda texts: [len(x) for x in own.encode_batch_fast(texts, add_special_tokens=False)]
+    whole = lambda texts: [len(x) for x in own.encode_batch_fast(texts, add_special_tokens=False)]
+    if not spaces_start_tokens(json.loads(content)):
+        return whole
+    known: dict[str, int] = {}
+
+    def by_word(texts: list[str]) -> list[int]:
+        split = [_WORD_STARTS.split(x) for x in texts]
+        if len(known) > _MOST_KNOWN:
+            known.clear()
+        new = list({w for words in split for w in words}.difference(known))
+        known.update(zip(new, whole(new)))
+        return [sum(map(known.__getitem__, words)) for words in split]
+
+    return by_word
 
 
 def _encode(file: str, content: bytes, tokenizer: str):
