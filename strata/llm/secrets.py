@@ -173,6 +173,17 @@ def redact(text: Column, spans: Column, mark: str = "<secret>") -> Column:
     return F.when(F.size(spans) == 0, text).otherwise(F.aggregate(spans, begin, step, rest))
 
 
+def mask(docs: DataFrame) -> DataFrame:
+    """All rows and columns, with secrets in ``text`` replaced by a mark and ``n_chars`` (if present) kept true."""
+    found = find_secrets(docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"), "text"))
+    text = redact(F.col("text"), F.col("all_spans"))
+    row = F.col("row").withField("text", text)
+    if "n_chars" in docs.columns:
+        size = F.length(text).cast(docs.schema["n_chars"].dataType)
+        row = row.withField("n_chars", F.when(F.size("all_spans") > 0, size).otherwise(F.col("row.n_chars")))
+    return found.select(row.alias("row")).select("row.*")
+
+
 def secret_report(spark: SparkSession, base_dir: str) -> DataFrame:
     """Secrets of every document: counts per known shape, a digest of their spans, and all spans."""
     found = find_secrets(read_source(spark, base_dir, "documents").select("doc_id", "text"))

@@ -208,6 +208,13 @@ def fit(docs: DataFrame, labels: DataFrame, learn_from: Column | None = None) ->
     return Scorer(spark, whole, fit_curve(evidence, sample.column("toxic").to_numpy()))
 
 
+def without_toxic(docs: DataFrame, labels: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
+    """The documents that score below the threshold, with all their columns."""
+    row = F.struct(*[F.col(f"`{c}`") for c in docs.columns])
+    scores = fit(docs, labels).score(docs.select("text", row.alias("row")), "row")
+    return scores.where(F.col("score") < threshold).select("row.*")
+
+
 def toxicity_report(spark: SparkSession, base_dir: str) -> DataFrame:
     """Score of every document. A third of the documents, by a checksum of the id, is held out of learning."""
     docs, labels = read_source(spark, base_dir, "documents"), read_source(spark, base_dir, "labels")
