@@ -120,12 +120,12 @@ def text_node(text: Column) -> Column:
     return F.unhex(F.md5(F.coalesce(text, F.lit(""))))
 
 
-def find_links(texts: DataFrame) -> DataFrame:
-    """Links (a, b) between different texts of similarity 0.8 or more, given (node, text) without repeats.
+def classes(texts: DataFrame) -> DataFrame:
+    """Label of every text that has a near duplicate, given (node, text) without repeats.
 
-    In every band's bucket each text is compared with one leader, not with all.
-    Those that differ from it stay for another round with the next leader, until
-    no bucket has two texts left. Leaders are least digests, which are as good as random.
+    In every band's bucket each text is compared with a leader, not with all others.
+    Links join texts to classes; a bucket whose texts are all in one class is done,
+    and the others go on with new leaders (twice as many each round) for the texts of other classes.
     """
     signed = texts.mapInArrow(_sign, "node binary, bands array<bigint>")
     keyed = written(signed.select("node", F.explode("bands").alias("key")), "near-duplicates")
@@ -134,18 +134,24 @@ def find_links(texts: DataFrame) -> DataFrame:
     wanted = texts.join(members.select("node").distinct(), "node", "left_semi")
     sets = written(wanted.mapInArrow(_shingle_sets, "node binary, set binary"), "near-duplicates")
     leader_sets = sets.select(F.col("node").alias("leader"), F.col("set").alias("leader_set"))
-    links = None
+    members, links, labels, turn = members.withColumn("label", F.col("node")), None, None, 0
     while True:
-        leaders = members.groupBy("key").agg(F.min("node").alias("leader"))
-        led = members.join(leaders, "key").where("node != leader")
-        pairs = led.select("node", "leader").distinct().join(sets, "node").join(leader_sets, "leader")
-        pairs = pairs.select("node", "leader", "set", "leader_set")
+        slot = F.pmod(F.xxhash64(F.lit(turn), "label"), F.lit(1 << turn))
+        leaders = members.groupBy("key", slot.alias("slot")).agg(F.min(F.struct("node", "label")).alias("led_by"))
+        leaders = leaders.select("key", F.col("led_by.node").alias("leader"), F.col("led_by.label").alias("leader_label"))
+        pairs = members.join(leaders, "key").where("label != leader_label").select("node", "leader").distinct()
+        pairs = pairs.join(sets, "node").join(leader_sets, "leader").select("node", "leader", "set", "leader_set")
         judged = written(pairs.mapInArrow(_compare, "node binary, leader binary, similar boolean"), "near-duplicates")
         found = judged.where("similar").select(F.col("node").alias("a"), F.col("leader").alias("b"))
         links = found if links is None else links.unionByName(found)
-        members = written(led.join(judged.where("not similar"), ["node", "leader"], "left_semi").select("key", "node"), "near-duplicates")
-        if members.groupBy("key").count().where("count > 1").isEmpty():
-            return links
+        labels = connected(links)
+        waiting = members.join(leaders.select("key", F.col("leader").alias("node")), ["key", "node"], "left_anti").select("key", "node")
+        waiting = waiting.join(labels, "node", "left").withColumn("label", F.coalesce("label", "node"))
+        apart = waiting.groupBy("key").agg(F.min("label").alias("low"), F.max("label").alias("high")).where("low != high")
+        members = written(waiting.join(apart.select("key"), "key", "left_semi"), "near-duplicates")
+        turn += 1
+        if members.isEmpty():
+            return labels
 
 
 def _one_row_per_text(docs: DataFrame) -> DataFrame:
@@ -154,11 +160,6 @@ def _one_row_per_text(docs: DataFrame) -> DataFrame:
     return docs.groupBy(text_node(F.col("text")).alias("node")).agg(F.min_by(row, F.struct("doc_id")).alias("row"))
 
 
-def classes(texts: DataFrame) -> DataFrame:
-    """Label of every text (node, text) that has a near duplicate."""
-    return connected(find_links(texts))
-
-
 def near_duplicate_classes(docs: DataFrame) -> DataFrame:
     """One row per input row: doc_id and ``class_id``, the least doc_id of its class.
 

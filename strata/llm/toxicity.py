@@ -191,7 +191,7 @@ def fit(docs: DataFrame, labels: DataFrame, learn_from: Column | None = None) ->
     if learn_from is not None:
         rows, known = rows.where(learn_from), known.where(learn_from)
     half = F.pmod(F.xxhash64(F.coalesce("text", F.lit(""))), F.lit(2))
-    labelled = rows.join(known, "doc_id").select("text", "toxic", half.alias("half"))
+    labelled = rows.join(known.hint("merge"), "doc_id").select("text", "toxic", half.alias("half"))
     counted = count_grams(labelled).toArrow()
     table = {n: counted.column(n).to_numpy() for n in counted.column_names}
     if not len(table["gram"]) or not (table["toxic_0"].any() or table["toxic_1"].any()):
@@ -199,7 +199,8 @@ def fit(docs: DataFrame, labels: DataFrame, learn_from: Column | None = None) ->
     whole = ClassModels(table, table["ordinary_0"] + table["ordinary_1"], table["toxic_0"] + table["toxic_1"])
     others = [ClassModels(table, table[f"ordinary_{k}"], table[f"toxic_{k}"]) for k in (1, 0)]
     share = min(1.0, CALIBRATION_ROWS / max(known.count(), 1))
-    picked = rows.join(known.where(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 20)) < int(share * (1 << 20))), "doc_id")
+    sampled = known.where(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 20)) < int(share * (1 << 20)))
+    picked = rows.join(F.broadcast(sampled), "doc_id")  # about CALIBRATION_ROWS rows, whatever the input
     crossed = picked.select("text", half.cast("int").alias("half"), "toxic").mapInArrow(
         _evidence_of(spark.sparkContext.broadcast(others)), "toxic int, mean double, highest double, excess double"
     )
