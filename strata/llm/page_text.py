@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import html
 import re
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 
@@ -27,7 +28,7 @@ from strata.llm.url_rules import url_host
 from strata.sources.tables import read_source
 
 #: A class belongs to the template when it has this many pages and this share of the host's.
-LEAST_PAGES, LEAST_SHARE = 3, 0.5
+LEAST_PAGES, LEAST_SHARE = 10, 0.9
 
 _MARKUP = re.compile(
     r"<!--.*?(?:-->|\Z)|<[!?][^>]*+(?:>|\Z)"
@@ -134,53 +135,47 @@ def _token(*parts: str) -> int:
 
 
 def _page_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Tokens of each page outside its article, with their container's token and the page's share of their vector."""
+    """Containers and blocks of each page as tokens, with their container's token and the page's share of their vector."""
     for batch in batches:
         hosts, tokens, within, marks = [], [], [], []
         for host, source in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
             page = read_page(source or "")
-            mark = xxhash.xxh64_intdigest(source or "") >> 24  # equal pages are one page in the vector's support
+            mark = xxhash.xxh64_intdigest(source or "") >> 32  # equal pages are one page in the vector's support
             found = [(path, path.rpartition("/")[0]) for path in page.paths]
-            found += [(f"{path}\0{text}", path) for path, text, _, article in page.blocks if not article]
-            for token, parent in [("", ""), *found]:
+            found += [(f"{path}\0{text}", path) for path, text, _, _ in page.blocks]
+            for (token, parent), times in Counter(found).items():
                 hosts.append(host)
                 tokens.append(_token(token))
                 within.append(_token(parent))
-                marks.append(mark)
+                marks.append(mark * times)
         arrays = [pa.array(hosts, pa.string()), *[pa.array(x, pa.int64()) for x in (tokens, within, marks)]]
         yield pa.RecordBatch.from_arrays(arrays, ["host", "token", "within", "mark"])
 
 
-def host_templates(pages: DataFrame) -> DataFrame:
+def host_templates(pages: DataFrame, least_pages: int = LEAST_PAGES, least_share: float = LEAST_SHARE) -> DataFrame:
     """For each host (columns host, html) the tokens of its template.
 
-    Every kept class is in at least half of the host's pages, so a template is at most about twice as long as a page.
+    Every kept class is in a share of the host's pages, so a template is hardly longer than a page.
     """
     tokens = pages.select("host", "html").mapInArrow(_page_tokens, "host string, token bigint, within bigint, mark bigint")
     vectors = tokens.groupBy("host", "token", "within").agg(
-        F.sum(F.col("mark").cast("decimal(38,0)")).alias("vector"), F.count("*").alias("uses"), F.min("mark").alias("low"), F.max("mark").alias("high")
+        F.sum(F.col("mark").cast("decimal(38,0)")).alias("vector"), F.count("*").alias("support"), F.min("mark").alias("low"), F.max("mark").alias("high")
     )
-    sized = vectors.where((F.col("uses") >= LEAST_PAGES) & (F.col("low") != F.col("high")))
-    root = F.lit(_token(""))
-    classes = sized.groupBy("host", "vector", "uses").agg(F.collect_set(F.struct("token", "within")).alias("tokens"))
-    template = classes.groupBy("host").agg(
-        F.max(F.when(F.exists("tokens", lambda t: t["token"] == root), F.col("uses"))).alias("pages"),
-        F.collect_list(F.struct("uses", "tokens")).alias("classes"),
-    )
-    large = F.filter("classes", lambda c: c["uses"] >= F.col("pages") * LEAST_SHARE)
-    members = F.flatten(F.transform(large, lambda c: c["tokens"]))
-    known = F.transform(members, lambda t: t["token"])
-    nested = F.filter(members, lambda t: F.array_contains(known, t["within"]))
+    frequent = vectors.where((F.col("support") >= least_pages) & (F.col("low") != F.col("high")))
+    sizes = pages.groupBy("host").agg(F.count("*").alias("pages")).where(F.col("pages") >= least_pages)
+    large = frequent.join(sizes, "host").where(F.col("support") >= F.col("pages") * least_share)
+    classes = large.groupBy("host", "vector", "support").agg(F.collect_set(F.struct("token", "within")).alias("tokens"))
+    template = classes.groupBy("host").agg(F.flatten(F.collect_list("tokens")).alias("members"))
+    known = F.array_append(F.transform("members", lambda t: t["token"]), F.lit(_token("")))
+    nested = F.filter("members", lambda t: F.array_contains(known, t["within"]))
     return template.select("host", F.transform(nested, lambda t: t["token"]).alias("template"))
 
 
 def main_text(page: Page, template: frozenset[int] = frozenset()) -> str:
-    """Blocks of the article's slots, one to a line; without an article or main element, of all slots but asides."""
-    shown = [b for b in page.blocks if not b[2]]
-    inside = [text for _, text, _, article in shown if article]
-    if inside:
-        return "\n".join(inside)
-    return "\n".join(text for path, text, _, _ in shown if _token(f"{path}\0{text}") not in template)
+    """Blocks in the template's slots, one to a line: those of the article or main element, else all but asides."""
+    slots = [b for b in page.blocks if not b[2] and _token(f"{b[0]}\0{b[1]}") not in template]
+    inside = any(article for _, _, _, article in page.blocks)
+    return "\n".join(text for _, text, _, article in slots if article or not inside)
 
 
 def _extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -194,8 +189,8 @@ def _extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def extract_text(pages: DataFrame) -> DataFrame:
     """One row per input row: page_id, url, ``text`` (empty if none) and its length in code points.
 
-    NULL html is an empty page, and pages without a host are templates of one nameless host. Hosts with fewer than
-    three different pages have no template; their pages are read by the roles of their containers alone.
+    NULL html is an empty page, and pages without a host are templates of one nameless host. Hosts with fewer
+    than ``LEAST_PAGES`` pages have no template; their pages are read by the roles of their containers alone.
     """
     hosted = pages.select("page_id", "url", "html", url_host(F.col("url")).alias("host"))
     templates = host_templates(hosted)
