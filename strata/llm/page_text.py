@@ -29,6 +29,8 @@ from strata.sources.tables import read_source
 
 #: A class belongs to the template when it has this many pages and this share of the host's.
 LEAST_PAGES, LEAST_SHARE = 10, 0.9
+#: Parts that a host's pages are dealt to when they meet its template, so a large host isn't one task.
+HOST_PARTS = 32
 
 _MARKUP = re.compile(
     r"<!--.*?(?:-->|\Z)|<[!?][^>]*+(?:>|\Z)"
@@ -194,7 +196,9 @@ def extract_text(pages: DataFrame) -> DataFrame:
     """
     hosted = pages.select("page_id", "url", "html", url_host(F.col("url")).alias("host"))
     templates = host_templates(hosted)
-    joined = hosted.join(templates.hint("merge"), "host", "left").select("page_id", "url", "html", "template")
+    parts = templates.select("*", F.explode(F.sequence(F.lit(0), F.lit(HOST_PARTS - 1))).alias("part"))
+    dealt = hosted.withColumn("part", F.pmod(F.xxhash64("page_id", "html"), F.lit(HOST_PARTS)).cast("int"))
+    joined = dealt.join(parts.hint("merge"), ["host", "part"], "left").select("page_id", "url", "html", "template")
     kind = dict(hosted.dtypes)["page_id"]
     return joined.mapInArrow(_extract, f"page_id {kind}, url string, text string, n_chars bigint")
 
