@@ -97,8 +97,9 @@ def canonical_json(c: str | Column) -> Column:
 
     String literals are kept verbatim; key order and number spelling are not
     touched, so two texts are equal exactly when they differ only in layout.
+    The pattern is possessive: it takes runs in a loop, so long literals need no stack.
     """
-    return F.regexp_replace(_col(c), r'("(?:[^"\\]|\\.)*")|[ \t\n\r]+', "$1")
+    return F.regexp_replace(_col(c), r'("(?:[^"\\]++|\\.)*+")|[ \t\n\r]++', "$1")
 
 
 def safe_ratio(num: Column, den: Column) -> Column:
@@ -120,12 +121,14 @@ def is_finite(c: Column) -> Column:
 # sums feed rankings and ties, so they are added as decimals (exact, in any
 # order) and rounded to a double once.
 EXACT_SUM_TYPE = "decimal(38,12)"
+FINE_SUM_TYPE = "decimal(38,30)"
 
 
 def exact_sum(c: str | Column) -> Column:
     """Sum of a double column that does not depend on the order rows are added in.
 
-    Finite values are added as decimals; NaN, or both infinities, give NaN;
+    Finite values are added as decimals, and what lies beyond their last digit is
+    added apart at a finer scale; NaN, or both infinities, give NaN;
     one infinity gives that infinity. If a value does not fit the decimal
     type, or the decimal sum overflows, the plain double sum is returned.
     """
@@ -134,6 +137,8 @@ def exact_sum(c: str | Column) -> Column:
     finite = is_finite(v)
     dec = F.when(finite, v.try_cast(EXACT_SUM_TYPE))
     dec_sum = F.try_sum(dec)
+    rest = v - dec.cast("double")
+    rest_sum = F.coalesce(F.try_sum(F.when(finite & (rest != 0), rest.try_cast(FINE_SUM_TYPE))).cast("double"), F.lit(0.0))
     n_nan = F.count_if(F.isnan(v))
     n_pos = F.count_if(v == inf)
     n_neg = F.count_if(v == -inf)
@@ -142,6 +147,6 @@ def exact_sum(c: str | Column) -> Column:
         F.when((n_nan > 0) | ((n_pos > 0) & (n_neg > 0)), F.lit(float("nan")))
         .when(n_pos > 0, inf)
         .when(n_neg > 0, -inf)
-        .when(all_fit & dec_sum.isNotNull(), dec_sum.cast("double"))
+        .when(all_fit & dec_sum.isNotNull(), dec_sum.cast("double") + rest_sum)
         .otherwise(F.sum(v))
     )

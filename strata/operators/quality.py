@@ -75,8 +75,7 @@ def expect_or_fail(df: DataFrame, rules: list[Rule], table: str) -> DataFrame:
     """Raise ExpectationFailed when any row breaks a rule, else return df unchanged.
 
     The check runs eagerly, so it cannot be optimised away by a later filter or
-    projection.  Jobs that also write the data should prefer observed_write(),
-    which counts during the write instead of in an extra pass.
+    projection, and nothing is written before it.
     """
     broken = {k: v for k, v in violation_counts(df, rules).items() if v}
     if broken:

@@ -101,7 +101,7 @@ def quarter_number(period: str | Column = "period") -> Column:
 
 def quarter_index(year: str = "year", period: str = "period") -> Column:
     """Consecutive index of a quarter across years: 4 * year + quarter."""
-    return F.lit(4) * F.col(year) + quarter_number(period)
+    return F.lit(4) * F.col(year).cast("bigint") + quarter_number(period)
 
 
 def quarterly_totals(typed: DataFrame) -> DataFrame:

@@ -17,11 +17,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.observation import Observation
 
 from strata.operators.joins import PLAN_ONLY_CONF
-from strata.operators.quality import ExpectationFailed, expect_or_drop, rule_metrics
+from strata.operators.quality import expect_or_drop, expect_or_fail, rule_metrics
 from strata.operators.series import SERIES_RULES, TYPED_COLUMNS, type_series
 from strata.plans import best_year, joins, landing, population, typed_series
 from strata.session import new_run_id
-from strata.sinks.folders import remove_staged
 from strata.sinks.publish import DATABASE, stage, switch_view
 
 
@@ -100,8 +99,8 @@ def _observed_build(t: Layered, spark: SparkSession, base_dir: str, tag: str):
     pre = Observation(f"{t.name}_{tag}_rules")
     post = Observation(f"{t.name}_{tag}_rows")
     if t.name == "bronze_series_load":
-        rule = landing.REQUIRED_SERIES_FIELDS
-        df = landing.bronze_series(spark, base_dir).observe(pre, F.count_if(~rule.holds()).alias(rule.name))
+        pre = None
+        df = expect_or_fail(landing.bronze_series(spark, base_dir), [landing.REQUIRED_SERIES_FIELDS], t.name)
     elif t.name == "silver_series_load":
         typed = type_series(typed_series.raw_series(spark, base_dir))
         typed = typed.observe(pre, *[F.count_if(~r.holds()).alias(r.name) for r in SERIES_RULES])
@@ -119,14 +118,10 @@ def _observed_build(t: Layered, spark: SparkSession, base_dir: str, tag: str):
 
 
 def _stage_table(t: Layered, spark: SparkSession, base_dir: str, version: str):
-    """Write one table's new version; return (path, rows, properties). Raises before publishing on a fail rule."""
+    """Write one table's new version; return (path, rows, properties). Raises before writing on a fail rule."""
     df, pre, post = _observed_build(t, spark, base_dir, version)
     path = stage(df, spark, t.name, version)
     rules = dict(pre.get) if pre is not None else {}
-    if t.name == "bronze_series_load" and rules.get(landing.REQUIRED_SERIES_FIELDS.name, 0):
-        # The rejected version was staged by this run and is never published; remove it.
-        remove_staged(spark, path)
-        raise ExpectationFailed(t.name, {k: int(v) for k, v in rules.items()})
     props = dict(t.properties)
     if t.layer == "silver":
         props.update({f"dropped.{k}": str(int(v)) for k, v in rules.items()})

@@ -333,11 +333,16 @@ FROM annual GROUP BY 1, 2
 HLL_LG_K = 12
 
 
+def _code_hash():
+    """Hash of a series code. Sketches skip empty strings, but an empty code is a code too."""
+    return F.when(F.col("series_id").isNotNull(), F.xxhash64("series_id"))
+
+
 def approx_series_count_per_file(spark: SparkSession, base_dir: str) -> DataFrame:
     """Estimated distinct series per landed file, from mergeable HyperLogLog sketches."""
     raw = raw_series(spark, base_dir).select("src_file", trim_spaces("series_id").alias("series_id"))
     return raw.groupBy("src_file").agg(
-        F.hll_sketch_estimate(F.hll_sketch_agg("series_id", HLL_LG_K)).alias("approx_series")
+        F.hll_sketch_estimate(F.hll_sketch_agg(_code_hash(), HLL_LG_K)).alias("approx_series")
     )
 
 
@@ -347,7 +352,7 @@ def approx_distinct_keys(spark: SparkSession, base_dir: str) -> DataFrame:
     key_hash = F.xxhash64("series_id", "year", "period")
     return typed.agg(
         F.hll_sketch_estimate(F.hll_sketch_agg(key_hash, HLL_LG_K)).alias("approx_keys"),
-        F.hll_sketch_estimate(F.hll_sketch_agg("series_id", HLL_LG_K)).alias("approx_series"),
+        F.hll_sketch_estimate(F.hll_sketch_agg(_code_hash(), HLL_LG_K)).alias("approx_series"),
     )
 
 
@@ -401,7 +406,7 @@ def missing_quarter_interpolation(spark: SparkSession, base_dir: str) -> DataFra
     present = rows.select("series_id", "qi", "value", F.lit(False).alias("filled"))
     both = present.unionByName(filled)
     year = F.floor((F.col("qi") - 1) / 4).cast("int")
-    quarter = (F.col("qi") - F.lit(4) * year).cast("int")
+    quarter = (F.col("qi") - F.lit(4) * year.cast("bigint")).cast("int")
     return both.select(
         "series_id", year.alias("year"), F.concat(F.lit("Q0"), quarter.cast("string")).alias("period"), "value", "filled"
     )

@@ -91,7 +91,7 @@ def next_period_forecast(spark: SparkSession, base_dir: str, history: int = 12)
     adj = written(seasonal_adjustment(spark, base_dir).where(F.col("period").startswith("Q")), "next_period_forecast")
     rows = adj.select(
         "series_id", "value", "adjusted_value", "seasonal_effect",
-        (F.col("year") * 4 + F.substring("period", 3, 1).cast("int")).alias("t"),
+        (F.col("year").cast("bigint") * 4 + F.substring("period", 3, 1).cast("int")).alias("t"),
         F.substring("period", 3, 1).cast("int").alias("q"),
     )
     recent = rows.withColumn(

@@ -28,10 +28,3 @@ def child_names(spark: SparkSession, path: str) -> list[str]:
 def is_folder(spark: SparkSession, path: str) -> bool:
     fs, p = _fs_and_path(spark, path)
     return bool(fs.exists(p)) and bool(fs.getFileStatus(p).isDirectory())
-
-
-def remove_staged(spark: SparkSession, path: str) -> None:
-    """Remove a folder this run staged itself (for example a version a failed check rejected)."""
-    fs, p = _fs_and_path(spark, path)
-    if fs.exists(p):
-        fs.delete(p, True)
