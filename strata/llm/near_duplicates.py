@@ -27,6 +27,8 @@ SIMILARITY = 0.8
 #: 25 bands of 5 registers propose a pair of similarity 0.8 with probability 0.99995.
 BANDS, BAND_REGISTERS = 25, 5
 REGISTERS = BANDS * BAND_REGISTERS
+#: Leaders that a text is compared with in each later turn of a bucket.
+LEADERS = 8
 _PIECE_BYTES = 1 << 21
 _U = np.uint64
 _FACTORS = np.random.default_rng(3).integers(1, 1 << 62, 32, dtype=_U) * _U(2) + _U(1)
@@ -112,7 +114,7 @@ def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             x, y = np.frombuffer(a.as_buffer(), np.uint32), np.frombuffer(b.as_buffer(), np.uint32)
             both = len(x) + len(y) - len(np.unique(np.concatenate([x, y])))
             similar.append(both >= SIMILARITY * (len(x) + len(y) - both))
-        yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(similar, pa.bool_())], ["node", "leader", "similar"])
+        yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(similar, pa.bool_())], ["a", "b", "similar"])
 
 
 def text_node(text: Column) -> Column:
@@ -120,38 +122,56 @@ def text_node(text: Column) -> Column:
     return F.unhex(F.md5(F.coalesce(text, F.lit(""))))
 
 
+def _leaders(members: DataFrame, turn: int) -> tuple[DataFrame, DataFrame]:
+    """Members with their group in the bucket, and the leaders of each group.
+
+    The first turn has one leader for a bucket. Later turns have LEADERS for each group, and
+    LEADERS times as many groups from turn to turn; buckets of different bands draw different ones.
+    """
+    if turn == 0:
+        grouped = members.withColumn("group", F.lit(0)).withColumn("slot", F.lit(0)).withColumn("draw", F.lit(0))
+    else:
+        draw = F.xxhash64(F.lit(turn), "key", "node")
+        group = F.pmod(F.shiftright("draw", 8), F.lit(LEADERS ** (turn - 1)))
+        grouped = members.withColumn("draw", draw).withColumn("group", group).withColumn("slot", F.pmod("draw", F.lit(LEADERS)))
+    first = F.min(F.struct("draw", "node", "label")).alias("first")
+    leaders = grouped.groupBy("key", "group", "slot").agg(first)
+    leaders = leaders.select("key", "group", F.col("first.node").alias("leader"), F.col("first.label").alias("leader_label"))
+    return grouped.select("key", "group", "node", "label"), leaders
+
+
 def classes(texts: DataFrame) -> DataFrame:
     """Label of every text that has a near duplicate, given (node, text) without repeats.
 
-    In every band's bucket each text is compared with a leader, not with all others.
-    Links join texts to classes; a bucket whose texts are all in one class is done,
-    and the others go on with new leaders (twice as many each round) for the texts of other classes.
+    In every band's bucket texts are compared with a few leaders, not with all others.
+    Links join texts to classes; a bucket whose texts are all in one class is done, and
+    the others go on with new and more leaders, until each text has led. The turns grow with the
+    logarithm of a bucket's size and the comparisons of a text with the turns.
     """
     signed = texts.mapInArrow(_sign, "node binary, bands array<bigint>")
     keyed = written(signed.select("node", F.explode("bands").alias("key")), "near-duplicates")
     shared = keyed.groupBy("key").agg(F.count("*").alias("texts")).where("texts > 1").select("key")
-    members = written(keyed.join(shared, "key", "left_semi"), "near-duplicates")
+    members = written(keyed.join(shared, "key", "left_semi").withColumn("label", F.col("node")), "near-duplicates")
     wanted = texts.join(members.select("node").distinct(), "node", "left_semi")
     sets = written(wanted.mapInArrow(_shingle_sets, "node binary, set binary"), "near-duplicates")
     leader_sets = sets.select(F.col("node").alias("leader"), F.col("set").alias("leader_set"))
-    members, links, labels, turn = members.withColumn("label", F.col("node")), None, None, 0
-    while True:
-        slot = F.pmod(F.xxhash64(F.lit(turn), "label"), F.lit(1 << turn))
-        leaders = members.groupBy("key", slot.alias("slot")).agg(F.min(F.struct("node", "label")).alias("led_by"))
-        leaders = leaders.select("key", F.col("led_by.node").alias("leader"), F.col("led_by.label").alias("leader_label"))
-        pairs = members.join(leaders, "key").where("label != leader_label").select("node", "leader").distinct()
-        pairs = pairs.join(sets, "node").join(leader_sets, "leader").select("node", "leader", "set", "leader_set")
-        judged = written(pairs.mapInArrow(_compare, "node binary, leader binary, similar boolean"), "near-duplicates")
-        found = judged.where("similar").select(F.col("node").alias("a"), F.col("leader").alias("b"))
-        links = found if links is None else links.unionByName(found)
-        labels = connected(links)
-        waiting = members.join(leaders.select("key", F.col("leader").alias("node")), ["key", "node"], "left_anti").select("key", "node")
-        waiting = waiting.join(labels, "node", "left").withColumn("label", F.coalesce("label", "node"))
+    links, turn = None, 0
+    while turn == 0 or not members.isEmpty():
+        grouped, leaders = _leaders(members, turn)
+        met = grouped.join(leaders, ["key", "group"]).where("label != leader_label")
+        pairs = met.groupBy("node", "leader").agg(F.first("label").alias("a"), F.first("leader_label").alias("b"))
+        pairs = pairs.join(sets, "node").join(leader_sets, "leader").select("a", "b", "set", "leader_set")
+        judged = pairs.mapInArrow(_compare, "a binary, b binary, similar boolean")
+        found = written(judged.where("similar").select("a", "b").distinct(), "near-duplicates")
+        waiting = members.join(leaders.select("key", F.col("leader").alias("node")), ["key", "node"], "left_anti")
+        if links is None or not found.isEmpty():
+            links = found if links is None else links.unionByName(found)
+            joined = connected(found).select(F.col("node").alias("label"), F.col("label").alias("now"))
+            waiting = waiting.join(joined, "label", "left").select("key", "node", F.coalesce("now", "label").alias("label"))
         apart = waiting.groupBy("key").agg(F.min("label").alias("low"), F.max("label").alias("high")).where("low != high")
         members = written(waiting.join(apart.select("key"), "key", "left_semi"), "near-duplicates")
         turn += 1
-        if members.isEmpty():
-            return labels
+    return connected(links)
 
 
 def _one_row_per_text(docs: DataFrame) -> DataFrame:
