@@ -165,13 +165,14 @@ def classes(texts: DataFrame) -> DataFrame:
         found = written(judged.where("similar").select("a", "b").distinct(), "near-duplicates")
         waiting = members.join(leaders.select("key", F.col("leader").alias("node")), ["key", "node"], "left_anti")
         if links is None or not found.isEmpty():
-            links = found if links is None else links.unionByName(found)
-            joined = connected(found).select(F.col("node").alias("label"), F.col("label").alias("now"))
-            waiting = waiting.join(joined, "label", "left").select("key", "node", F.coalesce("now", "label").alias("label"))
+            joined = connected(found)
+            links = joined if links is None else links.unionByName(joined)
+            now = joined.select(F.col("node").alias("label"), F.col("label").alias("now"))
+            waiting = waiting.join(now, "label", "left").select("key", "node", F.coalesce("now", "label").alias("label"))
         apart = waiting.groupBy("key").agg(F.min("label").alias("low"), F.max("label").alias("high")).where("low != high")
         members = written(waiting.join(apart.select("key"), "key", "left_semi"), "near-duplicates")
         turn += 1
-    return connected(links)
+    return connected(links.select(F.col("node").alias("a"), F.col("label").alias("b")))
 
 
 def _one_row_per_text(docs: DataFrame) -> DataFrame:
