@@ -27,8 +27,10 @@ SIMILARITY = 0.8
 #: 25 bands of 5 registers propose a pair of similarity 0.8 with probability 0.99995.
 BANDS, BAND_REGISTERS = 25, 5
 REGISTERS = BANDS * BAND_REGISTERS
-#: Leaders that a text is compared with in each later turn of a bucket.
-LEADERS = 8
+#: Texts of a bucket that are compared with each other, or with as many others, in one step.
+BLOCK = 1024
+#: Shingles that a block's overlaps are counted over at a time.
+_COLUMNS = 4096
 _PIECE_BYTES = 1 << 21
 _U = np.uint64
 _FACTORS = np.random.default_rng(3).integers(1, 1 << 62, 32, dtype=_U) * _U(2) + _U(1)
@@ -122,57 +124,118 @@ def text_node(text: Column) -> Column:
     return F.unhex(F.md5(F.coalesce(text, F.lit(""))))
 
 
-def _leaders(members: DataFrame, turn: int) -> tuple[DataFrame, DataFrame]:
-    """Members with their group in the bucket, and the leaders of each group.
-
-    The first turn has one leader for a bucket. Later turns have LEADERS for each group, and
-    LEADERS times as many groups from turn to turn; buckets of different bands draw different ones.
+def _overlaps(sets: list[np.ndarray], rows: np.ndarray, others: np.ndarray) -> np.ndarray:
+    """Number of shingles that each of ``rows`` shares with each of ``others``."""
+    values = np.concatenate(sets)
+    of = np.repeat(np.arange(len(sets)), [len(x) for x in sets])
+    _, column, times = np.unique(values, return_inverse=True, return_counts=True)
+    shared = times[column] > 1  # a shingle of one text alone is in no overlap
+    of, column = of[shared], (np.cumsum(times > 1) - 1)[column[shared]]
+    order = np.argsort(column, kind="stable")
+    of, column = of[order], column[order]
+    out = np.zeros((len(rows), len(others)), np.float32)
+    for low in range(0, int(column[-1]) + 1 if len(column) else 0, _COLUMNS):
+        begin, end = np.searchsorted(column, [low, low + _COLUMNS])
+        has = np.zeros((len(sets), min(_COLUMNS, int(column[-1]) + 1 - low)), np.float32)
+        has[of[begin:end], column[begin:end] - low] = 1
+        out += has[rows] @ has[others].T
+    return out
+
+
+def block_links(sets: list[np.ndarray], labels: np.ndarray, second: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Links that join the classes of a block's texts, after comparing all texts of different classes.
+
+    Texts marked ``second`` meet the unmarked ones only; without any mark, all meet all.
     """
-    if turn == 0:
-        grouped = members.withColumn("group", F.lit(0)).withColumn("slot", F.lit(0)).withColumn("draw", F.lit(0))
+    names, label = np.unique(labels, return_inverse=True)
+    small = label != np.bincount(label).argmax()  # texts of the largest class needn't meet each other
+    if second.any():
+        sides = [(~second & small, second), (~second & ~small, second & small)]
     else:
-        draw = F.xxhash64(F.lit(turn), "key", "node")
-        group = F.pmod(F.shiftright("draw", 8), F.lit(LEADERS ** (turn - 1)))
-        grouped = members.withColumn("draw", draw).withColumn("group", group).withColumn("slot", F.pmod("draw", F.lit(LEADERS)))
-    first = F.min(F.struct("draw", "node", "label")).alias("first")
-    leaders = grouped.groupBy("key", "group", "slot").agg(first)
-    leaders = leaders.select("key", "group", F.col("first.node").alias("leader"), F.col("first.label").alias("leader_label"))
-    return grouped.select("key", "group", "node", "label"), leaders
+        sides = [(small, np.ones(len(sets), bool))]
+    sizes = np.array([len(x) for x in sets])
+    a, b = [], []
+    for rows, others in (tuple(map(np.flatnonzero, side)) for side in sides):
+        if len(rows) and len(others):
+            both = _overlaps(sets, rows, others)
+            similar = both >= SIMILARITY * (sizes[rows][:, None] + sizes[others] - both)
+            x, y = np.nonzero(similar & (label[rows][:, None] != label[others]))
+            a.append(label[rows[x]])
+            b.append(label[others[y]])
+    a, b = (np.concatenate([*x, np.zeros(0, np.int64)]).astype(np.int64) for x in (a, b))
+    least, before = np.arange(len(names)), None
+    while before is None or (least != before).any():
+        before = least.copy()
+        np.minimum.at(least, a, before[b])
+        np.minimum.at(least, b, before[a])
+    joined = np.flatnonzero(least != np.arange(len(names)))
+    return names[joined], names[least[joined]]
+
+
+def _settle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Links within blocks, whose rows (key, first, last, part, label, set) follow each other."""
+
+    def links(rows: list[tuple]) -> pa.RecordBatch:
+        labels = np.array([r[4] for r in rows], object)
+        found = block_links([np.frombuffer(r[5], np.uint32) for r in rows], labels, np.array([r[3] != r[1] for r in rows]))
+        return pa.RecordBatch.from_arrays([pa.array(x, pa.binary()) for x in found], ["a", "b"])
+
+    block: list[tuple] = []
+    for batch in batches:
+        for row in zip(*[c.to_pylist() for c in batch.columns]):
+            if block and row[:3] != block[0][:3]:
+                yield links(block)
+                block = []
+            block.append(row)
+    if block:
+        yield links(block)
+
+
+def _blocks(members: DataFrame) -> DataFrame:
+    """Members of each bucket in blocks, so that any two texts of a bucket are together in one.
+
+    A bucket is dealt to parts of about BLOCK texts, and each two parts meet in a block. Of buckets
+    with the same texts one is enough.
+    """
+    same = F.struct(F.count("*").alias("texts"), F.sum(F.xxhash64("node").cast("decimal(38,0)")).alias("sum"))
+    different = members.groupBy("key").agg(same.alias("same")).groupBy("same").agg(F.min("key").alias("key"))
+    parts = different.select("key", F.ceil(F.col("same.texts") / BLOCK).cast("int").alias("parts"))
+    dealt = members.join(parts, "key").withColumn("part", F.pmod(F.xxhash64("key", "node"), F.col("parts")).cast("int"))
+    met = dealt.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
+    return met.select("key", F.least("part", "other").alias("first"), F.greatest("part", "other").alias("last"), "part", "label", "node")
 
 
 def classes(texts: DataFrame) -> DataFrame:
     """Label of every text that has a near duplicate, given (node, text) without repeats.
 
-    In every band's bucket texts are compared with a few leaders, not with all others.
-    Links join texts to classes; a bucket whose texts are all in one class is done, and
-    the others go on with new and more leaders, until each text has led. The turns grow with the
-    logarithm of a bucket's size and the comparisons of a text with the turns.
+    In every band's bucket, texts are first compared with its leader: the text that shares the
+    most buckets with others, as the original of many edited copies does. That joins large
+    groups at a cost in proportion to their size. Where a bucket's texts are still in
+    several classes, all texts of different classes are compared.
     """
     signed = texts.mapInArrow(_sign, "node binary, bands array<bigint>")
     keyed = written(signed.select("node", F.explode("bands").alias("key")), "near-duplicates")
-    shared = keyed.groupBy("key").agg(F.count("*").alias("texts")).where("texts > 1").select("key")
-    members = written(keyed.join(shared, "key", "left_semi").withColumn("label", F.col("node")), "near-duplicates")
-    wanted = texts.join(members.select("node").distinct(), "node", "left_semi")
+    shared = keyed.groupBy("key").agg(F.count("*").alias("texts")).where("texts > 1")
+    members = written(keyed.join(shared, "key"), "near-duplicates")
+    central = members.groupBy("node").agg(F.sum("texts").alias("met"))
+    wanted = texts.join(central, "node", "left_semi")
     sets = written(wanted.mapInArrow(_shingle_sets, "node binary, set binary"), "near-duplicates")
+    leaders = members.join(central, "node").groupBy("key").agg(F.max(F.struct("met", "node")).alias("first"))
+    leaders = written(leaders.select("key", F.col("first.node").alias("leader")), "near-duplicates")
+    pairs = members.join(leaders, "key").where("node != leader").select("node", "leader").distinct()
     leader_sets = sets.select(F.col("node").alias("leader"), F.col("set").alias("leader_set"))
-    links, turn = None, 0
-    while turn == 0 or not members.isEmpty():
-        grouped, leaders = _leaders(members, turn)
-        met = grouped.join(leaders, ["key", "group"]).where("label != leader_label")
-        pairs = met.groupBy("node", "leader").agg(F.first("label").alias("a"), F.first("leader_label").alias("b"))
-        pairs = pairs.join(sets, "node").join(leader_sets, "leader").select("a", "b", "set", "leader_set")
-        judged = pairs.mapInArrow(_compare, "a binary, b binary, similar boolean")
-        found = written(judged.where("similar").select("a", "b").distinct(), "near-duplicates")
-        waiting = members.join(leaders.select("key", F.col("leader").alias("node")), ["key", "node"], "left_anti")
-        if links is None or not found.isEmpty():
-            joined = connected(found)
-            links = joined if links is None else links.unionByName(joined)
-            now = joined.select(F.col("node").alias("label"), F.col("label").alias("now"))
-            waiting = waiting.join(now, "label", "left").select("key", "node", F.coalesce("now", "label").alias("label"))
-        apart = waiting.groupBy("key").agg(F.min("label").alias("low"), F.max("label").alias("high")).where("low != high")
-        members = written(waiting.join(apart.select("key"), "key", "left_semi"), "near-duplicates")
-        turn += 1
-    return connected(links.select(F.col("node").alias("a"), F.col("label").alias("b")))
+    pairs = pairs.join(sets, "node").join(leader_sets, "leader").select("node", "leader", "set", "leader_set")
+    judged = pairs.mapInArrow(_compare, "a binary, b binary, similar boolean")
+    led = connected(judged.where("similar").select("a", "b"))
+
+    waiting = members.where("texts > 2").join(leaders.select("key", F.col("leader").alias("node")), ["key", "node"], "left_anti")
+    waiting = waiting.join(led, "node", "left").select("key", "node", F.coalesce("label", "node").alias("label"))
+    apart = waiting.groupBy("key").agg(F.min("label").alias("low"), F.max("label").alias("high")).where("low != high")
+    blocks = _blocks(written(waiting.join(apart, "key", "left_semi"), "near-duplicates")).join(sets, "node")
+    order = ["key", "first", "last"]
+    together = blocks.select(*order, "part", "label", "set").repartition(*order).sortWithinPartitions(*order)
+    settled = together.mapInArrow(_settle, "a binary, b binary")
+    return connected(settled.unionByName(led.select(F.col("node").alias("a"), F.col("label").alias("b"))))
 
 
 def _one_row_per_text(docs: DataFrame) -> DataFrame:
