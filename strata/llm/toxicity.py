@@ -23,14 +23,16 @@ from strata.sources.tables import read_source
 
 ORDER = 6
 DISCOUNT = 2.0
-#: N-grams and contexts are counted in this many buckets, which bounds the model whatever the corpus.
-BUCKETS = 1 << 21
 #: The logistic curve is fitted on about this many labelled documents.
 CALIBRATION_ROWS = 20_000
 THRESHOLD = 0.7
 #: Evidence of a word, in nats, from which it counts towards a text's excess.
 STRONG = 4.0
 _PIECE_CHARS = 1 << 20
+#: Different n-grams that a task holds before it passes their counts on.
+_HELD_GRAMS = 1 << 20
+#: Bits of a code point.
+_CODE_BITS = 21
 _U = np.uint64
 _FACTORS = np.random.default_rng(5).integers(1, 1 << 62, 16, dtype=_U) * _U(2) + _U(1)
 _ASCII_BREAK = np.array([not chr(i).isalnum() for i in range(128)])
@@ -38,7 +40,11 @@ _COUNTS = ("ordinary_0", "ordinary_1", "toxic_0", "toxic_1")
 
 
 class Grams:
-    """Every predicted character of some texts: its buckets, text and whether it ends a word."""
+    """Every predicted character of some texts: its n-gram and bigram, text and whether it ends a word.
+
+    The 64-bit key of an n-gram is that of its context plus a multiple of the character, so ``contexts_of`` finds
+    the context again. A bigram is the character before, then the character.
+    """
 
     def __init__(self, texts: list[str]):
         lower = [t.lower() for t in texts]
@@ -54,60 +60,129 @@ class Grams:
         used = ~(breaks & (before == 0))
         rows = np.repeat(np.arange(len(lower)), [len(t) + 1 for t in lower])
         previous = np.where(before >= 1, np.concatenate([[_U(0)], codes[:-1]]), _U(0))[used]
-        context, codes = mix(context[used]), codes[used]
-        bucket = lambda x: (mix(x) & _U(BUCKETS - 1)).astype(np.int64)
-        self.context, self.gram = bucket(context), bucket(context + codes * _FACTORS[7])
-        self.short_context = bucket(previous * _FACTORS[8])
-        self.short = bucket(previous * _FACTORS[8] + (codes + _U(1)) * _FACTORS[9])
+        codes = codes[used]
+        self.gram = mix(context[used]) + codes * _FACTORS[7]
+        self.short = (previous << _U(_CODE_BITS)) | codes
         self.row, self.ends_word = rows[used], breaks[used]
 
 
+def contexts_of(gram: np.ndarray, short: np.ndarray) -> np.ndarray:
+    return gram - (short & _U((1 << _CODE_BITS) - 1)) * _FACTORS[7]
+
+
+def _added_up(gram: np.ndarray, short: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Each n-gram once, with the sums of its counts (a row for each kind)."""
+    order = np.argsort(gram)
+    gram = gram[order]
+    first = np.flatnonzero(np.concatenate([[True], gram[1:] != gram[:-1]])[: len(gram)])
+    sums = np.add.reduceat(counts[:, order], first, axis=1) if len(first) else counts
+    return gram[first], short[order[first]], sums
+
+
 def _count_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Counts of n-grams by class and half of the training rows, summed over the task."""
-    counts = np.zeros((len(_COUNTS), BUCKETS), np.int32)
-    parts = np.zeros((3, BUCKETS), np.int32)
+    """Counts of n-grams by class and half of the training rows, summed over the task as far as they fit."""
+    nothing = np.zeros(0, _U), np.zeros(0, _U), np.zeros((len(_COUNTS), 0), np.int64)
+
+    def passed_on(gram: np.ndarray, short: np.ndarray, counts: np.ndarray) -> Iterator[pa.RecordBatch]:
+        columns = [gram.view(np.int64), short.view(np.int64), *counts]
+        for low in range(0, len(gram), 100_000):
+            yield pa.RecordBatch.from_arrays([pa.array(c[low : low + 100_000]) for c in columns], ["gram", "short", *_COUNTS])
+
+    held = nothing
     for batch in batches:
         texts, kinds = [x or "" for x in batch.column(0).to_pylist()], batch.column(1).to_numpy()
         for low, high in pieces(np.array([len(t) for t in texts]), _PIECE_CHARS):
             grams = Grams(texts[low:high])
             kind = kinds[low:high][grams.row]
-            for k in range(len(_COUNTS)):
-                counts[k] += np.bincount(grams.gram[kind == k], minlength=BUCKETS).astype(np.int32)
-            parts[:, grams.gram] = grams.context, grams.short, grams.short_context
-    seen = np.flatnonzero(counts.any(axis=0))
-    columns = [seen, *parts[:, seen], *counts[:, seen]]
-    names = ["gram", "context", "short", "short_context", *_COUNTS]
-    for low in range(0, len(seen), 100_000):
-        yield pa.RecordBatch.from_arrays([pa.array(c[low : low + 100_000].astype(np.int64)) for c in columns], names)
+            found, first, which = np.unique(grams.gram, return_index=True, return_inverse=True)
+            counts = np.stack([np.bincount(which[kind == k], minlength=len(found)) for k in range(len(_COUNTS))])
+            fresh = found, grams.short[first], counts
+            held = _added_up(*[np.concatenate(x, axis=-1) for x in zip(held, fresh)])
+            if len(held[0]) > _HELD_GRAMS:
+                yield from passed_on(*held)
+                held = nothing
+    yield from passed_on(*held)
 
 
 def count_grams(labelled: DataFrame) -> DataFrame:
-    """N-gram counts over all rows of (text, toxic, half): at most one row for each bucket."""
+    """One row for each different n-gram of all rows of (text, toxic, half), with its bigram and counts."""
     kind = (F.col("toxic") * 2 + F.col("half")).cast("int").alias("kind")
-    names = ["gram", "context", "short", "short_context"]
-    schema = ", ".join(f"{n} bigint" for n in [*names, *_COUNTS])
+    schema = ", ".join(f"{n} bigint" for n in ["gram", "short", *_COUNTS])
     counted = labelled.select("text", kind).mapInArrow(_count_grams, schema)
-    return counted.groupBy("gram").agg(*[F.max(n).alias(n) for n in names[1:]], *[F.sum(n).alias(n) for n in _COUNTS])
+    return counted.groupBy("gram").agg(F.min("short").alias("short"), *[F.sum(n).alias(n) for n in _COUNTS])
+
+
+class Positions:
+    """Finds 64-bit keys in an array of different ones: a hash table of positions, four slots or more for each key."""
+
+    def __init__(self, keys: np.ndarray):
+        self.keys = keys
+        self._last = (1 << (4 * len(keys)).bit_length()) - 1
+        self._slots = np.full(self._last + 1, -1, np.int32)
+        left = np.arange(len(keys), dtype=np.int32)
+        at = self._home(keys)
+        while len(left):
+            free = self._slots[at] < 0
+            self._slots[at[free]] = left[free]
+            waits = self._slots[at] != left
+            left, at = left[waits], (at[waits] + 1) & self._last
+
+    def _home(self, keys: np.ndarray) -> np.ndarray:
+        return ((keys ^ (keys >> _U(32))) & _U(self._last)).astype(np.int64)
+
+    def of(self, wanted: np.ndarray) -> np.ndarray:
+        """Position of each wanted key, -1 if it is not there."""
+        if not len(self.keys):
+            return np.full(len(wanted), -1, np.int32)
+        at = self._home(wanted)
+        found = self._slots[at]
+        going = np.flatnonzero((found >= 0) & (self.keys[found] != wanted))
+        at = at[going]
+        while len(going):
+            at = (at + 1) & self._last
+            found[going] = now = self._slots[at]
+            more = (now >= 0) & (self.keys[now] != wanted[going])
+            going, at = going[more], at[more]
+        return found
+
+
+class GramTable:
+    """The different n-grams that models are made of, and their contexts."""
+
+    def __init__(self, gram: np.ndarray, short: np.ndarray):
+        contexts, self.context = np.unique(contexts_of(gram, short), return_inverse=True)
+        self.grams, self.contexts = Positions(gram), Positions(contexts)
+        _, bigram, types = np.unique(short, return_inverse=True, return_counts=True)
+        _, letter, followers = np.unique(short >> _U(_CODE_BITS), return_inverse=True, return_counts=True)
+        self.shared = (types[bigram] + 0.1) / (followers[letter] + 20.0)
+
+    def __getstate__(self) -> dict:
+        return {"grams": self.grams, "contexts": self.contexts}  # what scoring needs
 
 
 class ClassModels:
     """Log-likelihood ratios, toxic over ordinary, by n-gram and (for unseen n-grams) by context."""
 
-    def __init__(self, table: dict[str, np.ndarray], ordinary: np.ndarray, toxic: np.ndarray):
-        context, short, short_context = table["context"], table["short"], table["short_context"]
-        types = np.bincount(short, minlength=BUCKETS)[short]
-        followers = np.bincount(short_context, minlength=BUCKETS)[short_context]
-        shared = (types + 0.1) / (followers + 20.0)
+    def __init__(self, table: GramTable, ordinary: np.ndarray, toxic: np.ndarray):
+        self.table = table
+        context, n = table.context, len(table.contexts.keys)
         likelihood, left = [], []
         for counts in (ordinary, toxic):
-            total = np.bincount(context, counts, BUCKETS)
+            total = np.bincount(context, counts, n)
             kept = np.maximum(counts - DISCOUNT, 0)
-            rest = np.where(total > 0, 1 - np.bincount(context, kept, BUCKETS) / np.maximum(total, 1), 1.0)
-            likelihood.append(kept / np.maximum(total[context], 1) + rest[context] * shared)
+            rest = np.where(total > 0, 1 - np.bincount(context, kept, n) / np.maximum(total, 1), 1.0)
+            likelihood.append(kept / np.maximum(total[context], 1) + rest[context] * table.shared)
             left.append(np.maximum(rest, 1e-6))
-        self.by_context = np.log(left[1] / left[0]).astype(np.float32)
-        self.by_gram = np.full(BUCKETS, np.nan, np.float32)
-        self.by_gram[table["gram"]] = np.log(likelihood[1] / likelihood[0])
+        # The last entry, at -1, is for contexts that were never seen.
+        self.by_context = np.append(np.log(left[1] / left[0]), 0).astype(np.float32)
+        self.by_gram = np.log(likelihood[1] / likelihood[0]).astype(np.float32)
+
+    def ratios(self, grams: Grams) -> np.ndarray:
+        at = self.table.grams.of(grams.gram)
+        out = self.by_gram[at].astype(np.float64)
+        new = np.flatnonzero(at < 0)
+        out[new] = self.by_context[self.table.contexts.of(contexts_of(grams.gram[new], grams.short[new]))]
+        return out
 
     def evidence(self, texts: list[str]) -> np.ndarray:
         """Per text: mean ratio of its words, the highest of a word, and the log of the strong words' excess."""
@@ -117,8 +192,7 @@ class ClassModels:
             ends = np.flatnonzero(grams.ends_word)
             if len(ends) == 0:
                 continue
-            ratio = self.by_gram[grams.gram].astype(np.float64)
-            ratio = np.where(np.isnan(ratio), self.by_context[grams.context], ratio)
+            ratio = self.ratios(grams)
             words, rows = np.add.reduceat(ratio, np.concatenate([[0], ends[:-1] + 1])), grams.row[ends]
             n = high - low
             out[low:high, 0] = np.bincount(rows, words, n) / np.maximum(np.bincount(rows, minlength=n), 1)
@@ -196,8 +270,9 @@ def fit(docs: DataFrame, labels: DataFrame, learn_from: Column | None = None) ->
     table = {n: counted.column(n).to_numpy() for n in counted.column_names}
     if not len(table["gram"]) or not (table["toxic_0"].any() or table["toxic_1"].any()):
         return Scorer(spark, None, np.zeros(4))
-    whole = ClassModels(table, table["ordinary_0"] + table["ordinary_1"], table["toxic_0"] + table["toxic_1"])
-    others = [ClassModels(table, table[f"ordinary_{k}"], table[f"toxic_{k}"]) for k in (1, 0)]
+    known_grams = GramTable(table["gram"].view(np.uint64), table["short"].view(np.uint64))
+    whole = ClassModels(known_grams, table["ordinary_0"] + table["ordinary_1"], table["toxic_0"] + table["toxic_1"])
+    others = [ClassModels(known_grams, table[f"ordinary_{k}"], table[f"toxic_{k}"]) for k in (1, 0)]
     share = min(1.0, CALIBRATION_ROWS / max(known.count(), 1))
     sampled = known.where(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 20)) < int(share * (1 << 20)))
     picked = rows.join(F.broadcast(sampled), "doc_id")  # about CALIBRATION_ROWS rows, whatever the input
