@@ -7,7 +7,8 @@ the template fixes is boilerplate, and the slots between its tokens hold the
 content. Of those slots the article's are kept, by the role that HTML gives their containers.
 
 An occurrence vector is never built: its fingerprint is a sum of one random number for each
-page and occurrence, which partial aggregation adds up whatever a host's size.
+page and occurrence, which partial aggregation adds up whatever a host's size. Pages
+with the same main text count as one page, so an article with many copies is no template.
 """
 
 from __future__ import annotations
@@ -25,10 +26,13 @@ from pyspark.sql import functions as F
 
 from strata.functions.workers import ship_by_value
 from strata.llm.url_rules import url_host
+from strata.sinks.publish import written
 from strata.sources.tables import read_source
 
-#: A class belongs to the template when it has this many pages and this share of the host's.
+#: A class belongs to the template when it has this many different pages and this share of the host's.
 LEAST_PAGES, LEAST_SHARE = 10, 0.9
+#: An article of which the template would take more than this share is one of many edited copies, and stays whole.
+MOST_OF_ARTICLE = 0.5
 #: Parts that a host's pages are dealt to when they meet its template, so a large host isn't one task.
 HOST_PARTS = 32
 
@@ -136,35 +140,41 @@ def _token(*parts: str) -> int:
     return xxhash.xxh64_intdigest("\0".join(parts)) - (1 << 63)
 
 
+def _own_blocks(page: Page) -> list[tuple[str, str, bool, bool]]:
+    """Blocks of the article or main element, or of the whole page if it has none, without asides."""
+    inside = any(article for _, _, _, article in page.blocks)
+    return [b for b in page.blocks if not b[2] and (b[3] or not inside)]
+
+
 def _page_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Containers and blocks of each page as tokens, with their container's token and the page's share of their vector."""
+    """For each page a digest of its main text, one of its source, and its containers and blocks as tokens."""
     for batch in batches:
-        hosts, tokens, within, marks = [], [], [], []
-        for host, source in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
+        contents, sources, tokens = [], [], []
+        for source in batch.column(1).to_pylist():
             page = read_page(source or "")
-            mark = xxhash.xxh64_intdigest(source or "") >> 32  # equal pages are one page in the vector's support
             found = [(path, path.rpartition("/")[0]) for path in page.paths]
             found += [(f"{path}\0{text}", path) for path, text, _, _ in page.blocks]
-            for (token, parent), times in Counter(found).items():
-                hosts.append(host)
-                tokens.append(_token(token))
-                within.append(_token(parent))
-                marks.append(mark * times)
-        arrays = [pa.array(hosts, pa.string()), *[pa.array(x, pa.int64()) for x in (tokens, within, marks)]]
-        yield pa.RecordBatch.from_arrays(arrays, ["host", "token", "within", "mark"])
+            contents.append(_token(*[text for _, text, _, _ in _own_blocks(page)]))
+            sources.append(_token(source or ""))
+            tokens.append([{"token": _token(t), "within": _token(w), "times": n} for (t, w), n in Counter(found).items()])
+        kind = pa.list_(pa.struct({"token": pa.int64(), "within": pa.int64(), "times": pa.int64()}))
+        arrays = [batch.column(0), pa.array(contents, pa.int64()), pa.array(sources, pa.int64()), pa.array(tokens, kind)]
+        yield pa.RecordBatch.from_arrays(arrays, ["host", "content", "source", "tokens"])
 
 
 def host_templates(pages: DataFrame, least_pages: int = LEAST_PAGES, least_share: float = LEAST_SHARE) -> DataFrame:
     """For each host (columns host, html) the tokens of its template.
 
-    Every kept class is in a share of the host's pages, so a template is hardly longer than a page.
+    Every kept class is in a share of the host's different pages, so a template is hardly longer than a page.
     """
-    tokens = pages.select("host", "html").mapInArrow(_page_tokens, "host string, token bigint, within bigint, mark bigint")
-    vectors = tokens.groupBy("host", "token", "within").agg(
-        F.sum(F.col("mark").cast("decimal(38,0)")).alias("vector"), F.count("*").alias("support"), F.min("mark").alias("low"), F.max("mark").alias("high")
-    )
-    frequent = vectors.where((F.col("support") >= least_pages) & (F.col("low") != F.col("high")))
-    sizes = pages.groupBy("host").agg(F.count("*").alias("pages")).where(F.col("pages") >= least_pages)
+    schema = "host string, content bigint, source bigint, tokens array<struct<token: bigint, within: bigint, times: bigint>>"
+    read = pages.select("host", "html").mapInArrow(_page_tokens, schema)
+    different = written(read.groupBy("host", "content").agg(F.min_by("tokens", "source").alias("tokens")), "page-text")
+    mark = F.shiftrightunsigned("content", 32) * F.col("found.times")
+    tokens = different.select("host", "content", F.explode("tokens").alias("found")).select("host", "found.token", "found.within", mark.alias("mark"))
+    vectors = tokens.groupBy("host", "token", "within").agg(F.sum(F.col("mark").cast("decimal(38,0)")).alias("vector"), F.count("*").alias("support"))
+    frequent = vectors.where(F.col("support") >= least_pages)
+    sizes = different.groupBy("host").agg(F.count("*").alias("pages")).where(F.col("pages") >= least_pages)
     large = frequent.join(sizes, "host").where(F.col("support") >= F.col("pages") * least_share)
     classes = large.groupBy("host", "vector", "support").agg(F.collect_set(F.struct("token", "within")).alias("tokens"))
     template = classes.groupBy("host").agg(F.flatten(F.collect_list("tokens")).alias("members"))
@@ -175,9 +185,12 @@ def host_templates(pages: DataFrame, least_pages: int = LEAST_PAGES, least_share
 
 def main_text(page: Page, template: frozenset[int] = frozenset()) -> str:
     """Blocks in the template's slots, one to a line: those of the article or main element, else all but asides."""
-    slots = [b for b in page.blocks if not b[2] and _token(f"{b[0]}\0{b[1]}") not in template]
-    inside = any(article for _, _, _, article in page.blocks)
-    return "\n".join(text for _, text, _, article in slots if article or not inside)
+    own = _own_blocks(page)
+    slots = [b for b in own if _token(f"{b[0]}\0{b[1]}") not in template] if template else own
+    size = lambda blocks: sum(len(text) for _, text, _, _ in blocks)
+    if own and own[0][3] and size(slots) < (1 - MOST_OF_ARTICLE) * size(own):
+        slots = own
+    return "\n".join(text for _, text, _, _ in slots)
 
 
 def _extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -192,7 +205,7 @@ def extract_text(pages: DataFrame) -> DataFrame:
     """One row per input row: page_id, url, ``text`` (empty if none) and its length in code points.
 
     NULL html is an empty page, and pages without a host are templates of one nameless host. Hosts with fewer
-    than ``LEAST_PAGES`` pages have no template; their pages are read by the roles of their containers alone.
+    than ``LEAST_PAGES`` different pages have no template; their pages are read by the roles of their containers alone.
     """
     hosted = pages.select("page_id", "url", "html", url_host(F.col("url")).alias("host"))
     templates = host_templates(hosted)

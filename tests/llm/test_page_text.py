@@ -30,6 +30,19 @@ def test_lines_that_many_articles_share_stay(spark):
     assert texts[1] == "Same\nSame\nText 1"
 
 
+def test_an_article_with_many_copies_stays(spark):
+    page = "<body><div class='ad'>Buy {n}</div><article><h1>News</h1><p>A long first part</p><p>{own}</p></article></body>"
+    plain = "<body><div class='ad'>Buy {n}</div><div><h1>News</h1><p>A long first part</p></div></body>"
+    rows = [(i, "http://copies.test/", page.format(n=i, own="End" if i else "Another end"), "", "", "") for i in range(20)]
+    rows += [(100 + i, "http://edited.test/", page.format(n=i, own=f"Edit {i}"), "", "", "") for i in range(20)]
+    rows += [(200 + i, "http://plain.test/", plain.format(n=i), "", "", "") for i in range(20)]
+    texts = {r.page_id: r.text for r in extract_text(spark.createDataFrame(rows, SCHEMA)).collect()}
+    assert texts[0] == "News\nA long first part\nAnother end"
+    assert {texts[i] for i in range(1, 20)} == {"News\nA long first part\nEnd"}
+    assert all(texts[100 + i] == f"News\nA long first part\nEdit {i}" for i in range(20))
+    assert {texts[200 + i] for i in range(20)} == {"News\nA long first part"}
+
+
 def test_odd_pages(spark):
     rows = [(1, None, None), (2, "no scheme", ""), (2, "no scheme", ""), (None, "http://a.test", "<p>a <"), (4, "http://a.test", "<article>" + "<p>long</p>" * 20_000), (5, "", "</div></p>plain &lt;b&gt;")]
     out = extract_text(spark.createDataFrame([(*r, "", "", "") for r in rows], SCHEMA)).collect()
