@@ -119,18 +119,37 @@ def peak_entropy(candidate: Column, window: int = WINDOW) -> Column:
     )
 
 
+def uncovered(span: Column, known: Column) -> Column:
+    """The parts of a span (start, end, value) that no known span covers; ``known`` is sorted by start."""
+    part = lambda start, end: F.struct(
+        start.alias("start"), end.alias("end"), F.substring(span["value"], (start - span["start"] + 1).cast("int"), (end - start).cast("int")).alias("value")
+    )
+    add = lambda state, end: F.when(end > state["at"], F.concat(state["parts"], F.array(part(state["at"], end)))).otherwise(state["parts"])
+    none = F.expr("cast(array() as array<struct<start:bigint,end:bigint,value:string>>)")
+    touching = F.filter(known, lambda k: (k["start"] < span["end"]) & (k["end"] > span["start"]))
+    cut = F.aggregate(
+        touching,
+        F.struct(span["start"].alias("at"), none.alias("parts")),
+        lambda state, k: F.struct(F.greatest(state["at"], k["end"]).alias("at"), add(state, k["start"]).alias("parts")),
+        lambda state: add(state, span["end"]),
+    )
+    return F.when(F.size(touching) == 0, F.array(span)).otherwise(cut)
+
+
 def entropy_spans(text: Column, known: Column) -> Column:
-    """Spans of candidate strings with a high-entropy window, apart from allowed forms and known spans."""
+    """Spans of candidate strings with a high-entropy window, apart from allowed forms.
+
+    Of a candidate that known spans cover in part, the rest is a candidate.
+    """
     harmless = lambda value: F.array_contains(F.array(*[value.rlike(p) for p in ALLOWED]), True)
     found = []
     for chars, bits in CLASSES:
-        spans = matches(text, chars + "{%d,}" % WINDOW)
+        spans = F.flatten(F.transform(matches(text, chars + "{%d,}" % WINDOW), lambda s: uncovered(s, known)))
         found.append(
             F.filter(
                 spans,
                 lambda s, bits=bits: F.when(
-                    harmless(s["value"])
-                    | F.exists(known, lambda k: (k["start"] < s["end"]) & (k["end"] > s["start"])),
+                    (F.length(s["value"]) < WINDOW) | harmless(s["value"]),
                     F.lit(False),
                 ).otherwise(peak_entropy(s["value"]) >= bits),
             )
