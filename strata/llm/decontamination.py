@@ -3,7 +3,7 @@
 A region of n characters that matches a passage with at most e edits shares at
 least n + 1 - q - q*e runs of q characters with it, all near one diagonal of the
 alignment matrix. Shared runs are counted in overlapping bands of diagonals; only
-bands that reach the bound are aligned.
+bands that reach the bound are aligned. Short passages must occur whole and unedited, as whole words.
 """
 
 from __future__ import annotations
@@ -17,14 +17,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.functions.workers import ship_by_value
-from strata.llm.text_arrays import mix, pieces, text_bytes
+from strata.llm.text_arrays import SubstringHashes, mix, pieces, text_bytes
 from strata.sources.tables import read_source
 
 Q = 10
 #: A leak is a region of this many bytes (or the whole passage if that is shorter) with few edits.
 REGION = 100
 EDIT_SHARE = 0.06
-#: Passages with fewer bytes than this are too common as plain phrases to count as leaks.
+#: Passages with fewer bytes than this are too short to allow edits.
 LEAST_PASSAGE = 40
 #: Benchmark text is broadcast in blocks of about this many bytes.
 BLOCK_BYTES = 4 << 20
@@ -95,6 +95,15 @@ class Passages:
         self.grams, self.item, self.at = grams[whole][order], item[whole][order], (at - self.offsets[item])[whole][order]
         self.maybe = np.zeros(1 << _FILTER_BITS, bool)
         self.maybe[self.grams >> _U(64 - _FILTER_BITS)] = True
+        self.short: dict[bytes, list[int]] = {}
+        for k in np.flatnonzero(sizes < LEAST_PASSAGE):
+            if words := self.passage(k).tobytes().strip(b" "):
+                self.short.setdefault(words, []).append(int(k))
+        self.short_hashes: dict[int, np.ndarray] = {}
+        for size in {len(x) for x in self.short}:
+            same = np.frombuffer(b"".join(x for x in self.short if len(x) == size), np.uint8)
+            starts = np.arange(0, len(same), size)
+            self.short_hashes[size] = SubstringHashes(same).of(starts, starts + size)
 
     def passage(self, item: int) -> np.ndarray:
         return self.text[self.offsets[item] : self.offsets[item + 1]]
@@ -131,6 +140,28 @@ class Passages:
         return list(found)
 
 
+def short_matches(text: np.ndarray, offsets: np.ndarray, known: Passages) -> Iterator[tuple[int, int, int, int]]:
+    """(row, item, start, end) wherever a short passage stands between word borders."""
+    if not known.short or not len(text):
+        return
+    hashes = SubstringHashes(text)
+    border = np.append(text == 32, True)  # a passage may end before these places
+    border[offsets] = True
+    begins = text != 32
+    begins[1:] &= border[1:-1] | (text[:-1] == 32)
+    begins = np.flatnonzero(begins)
+    rows = np.searchsorted(offsets, begins, side="right") - 1
+    for size, wanted in known.short_hashes.items():
+        fits = begins + size <= offsets[rows + 1]
+        at, row = begins[fits], rows[fits]
+        ends = border[at + size]
+        at, row = at[ends], row[ends]
+        hit = np.isin(hashes.of(at, at + size), wanted)
+        for start, r in zip(at[hit].tolist(), row[hit].tolist()):
+            for item in known.short.get(text[start : start + size].tobytes(), ()):
+                yield r, item, start, start + size
+
+
 def align(text: np.ndarray, passage: np.ndarray, diagonal: int, band: int) -> tuple[int, int, int]:
     """Best local alignment near a diagonal: score, start and end in the text.
 
@@ -177,6 +208,9 @@ def leaks_in(column: pa.Array, known: Passages) -> dict[tuple[int, int], tuple[i
                 first = int(offsets[low + row] - offsets[low])
                 begin, last = (int(origin[ends[row] + x]) - first for x in (start, end - 1))
                 best[low + row, item] = begin, last + 1, score
+        for row, item, start, end in short_matches(text, ends, known):
+            first = int(offsets[low + row] - offsets[low])
+            best.setdefault((low + row, item), (int(origin[start]) - first, int(origin[end - 1]) + 1 - first, end - start))
     return best
 
 
@@ -216,7 +250,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 
     Columns: doc_id, item_id, ``start`` and ``end`` (byte offsets in the text) of the best region,
     and its score (matches less three for each edit). A row of the documents that repeats is reported
-    again. NULL or empty texts share nothing; passages under 40 bytes are not searched for.
+    again. NULL or empty texts share nothing; passages under 40 bytes must occur word for word.
     The benchmark is broadcast in blocks of bounded size, each searched in all documents.
     """
     rows = docs.select("doc_id", "text")

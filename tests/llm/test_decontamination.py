@@ -28,6 +28,15 @@ def test_finds_passages_with_few_edits(spark):
     assert kept.columns == docs.columns
 
 
+def test_short_passages_must_occur_word_for_word(spark):
+    benchmark = spark.createDataFrame([(1, "Who wrote Faust?"), (2, "who  wrote faust"), (3, "Why?"), (4, " ?! ")], "item_id bigint, text string")
+    rows = [(1, "é: WHO wrote\nFaust"), (2, "who wrote fausts"), (3, "awho wrote faust"), (4, "who wrote"), (5, "faust"), (6, "why, who wrote faust. Who wrote Faust?")]
+    docs = documents(spark, rows)
+    found = {(r.doc_id, r.item_id): rows[r.doc_id - 1][1].encode()[r.start : r.end].decode() for r in find_leaks(docs, benchmark).collect()}
+    assert found == {(1, 1): "WHO wrote\nFaust", (1, 2): "WHO wrote\nFaust", (6, 1): "who wrote faust", (6, 2): "who wrote faust", (6, 3): "why"}
+    assert sorted(r.doc_id for r in without_leaks(docs, benchmark).collect()) == [2, 3, 4, 5]
+
+
 def test_odd_rows(spark):
     benchmark = spark.createDataFrame([(1, odd_rows()[0][1])], "item_id bigint, text string")
     docs = documents(spark, odd_rows())
