@@ -1,7 +1,7 @@
 """Removal of repeated passages: every byte covered by a 100-byte string that occurs earlier.
 
-This is suffix sorting by growing ranks, stopped at 100 bytes. A rank is the hash
-of a string, so equal strings have equal ranks on every machine. The first round
+Strings are compared by their ranks in two rounds. A rank is the hash of a
+string, so equal strings have equal ranks on every machine. The first round
 ranks a short string in each neighbourhood (the one with the least hash among those in a
 window, so that equal windows pick equal strings). Unique ones drop out. The
 next rank reaches over all windows around the short string: where it recurs, all of
