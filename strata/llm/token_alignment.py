@@ -13,6 +13,7 @@ followed at doubling distances until each token has its group's last one.
 from __future__ import annotations
 
 import hashlib
+import itertools
 import json
 import os
 import re
@@ -30,9 +31,9 @@ from strata.sinks.publish import written
 from strata.sources.tables import read_source
 
 #: Bytes of text that one block of documents holds (a longer document is a block of its own).
-BLOCK_BYTES = 8 << 20
+BLOCK_BYTES = 2 << 20
 #: A task forgets the words it has aligned beyond this many, to bound its memory.
-MOST_KNOWN = 1_000_000
+MOST_KNOWN = 400_000
 _WORD_STARTS = re.compile(r"(?<=\S)(?= \S)")
 _A_BITS = 32
 
@@ -99,7 +100,11 @@ class Words:
     """Alignments of words seen so far, as columns indexed by a word's number."""
 
     def __init__(self, a: bytes, b: bytes):
-        self.encoders = [byte_level_tokenizer(a), piece_tokenizer(b)]
+        self.encoders = []
+        for encode, entries in (byte_level_tokenizer(a), piece_tokenizer(b)):
+            lengths = np.zeros(max(entries) + 1, np.int64)
+            lengths[[*entries]] = [*map(len, entries.values())]
+            self.encoders.append((encode, entries, lengths))
         self.clear()
 
     def clear(self) -> None:
@@ -113,13 +118,19 @@ class Words:
         """Align new words; one whose tokens don't give its bytes back has groups None."""
         if not words:
             return
-        ids = [encode(words) for encode, _ in self.encoders]
         whole = [w.encode() for w in words]
-        fine = np.array([all(b"".join(map(e.__getitem__, x)) == w for x, (_, e) in zip(pair, self.encoders)) for w, *pair in zip(whole, *ids)])
-        good = np.flatnonzero(fine)
-        flat = [np.array([t for i in good for t in x[i]], np.int64) for x in ids]
-        ends = [np.cumsum([len(e[t]) for t in x.tolist()], dtype=np.int64) for x, (_, e) in zip(flat, self.encoders)]
-        word = [np.repeat(good, [len(x[i]) for i in good]) for x in ids]
+        size, fine, flat, word, ends = np.array([*map(len, whole)]), np.ones(len(words), bool), [], [], []
+        for encode, entries, lengths in self.encoders:
+            ids = encode(words)
+            flat.append(np.fromiter(itertools.chain.from_iterable(ids), np.int64))
+            word.append(np.repeat(np.arange(len(words)), [*map(len, ids)]))
+            same = np.bincount(word[-1], lengths[flat[-1]], len(words)) == size
+            if not same.all() or b"".join(map(entries.__getitem__, flat[-1].tolist())) != b"".join(whole):
+                same = [b"".join(map(entries.__getitem__, x)) == w for x, w in zip(ids, whole)]
+            fine &= same
+        for k, (_, _, lengths) in enumerate(self.encoders):
+            flat[k], word[k] = flat[k][fine[word[k]]], word[k][fine[word[k]]]
+            ends.append(np.cumsum(lengths[flat[k]]))
         n_a, n_b = len(flat[0]), len(flat[1])
         last = last_of_group(*ends) if n_a else np.zeros(0, np.int64)
         label_a, label_b = last[:n_a], last[n_a:]
