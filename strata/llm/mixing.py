@@ -129,11 +129,15 @@ def _streams(summary: DataFrame, block_words: int) -> DataFrame:
 
 
 def _slots(streams: DataFrame, seed: int) -> DataFrame:
-    """Every slot of the mix: the source's block that fills it, its shard and its place there."""
+    """Every slot of the mix: the source's block that fills it, its shard and its place there.
+
+    Streams are dealt to all tasks before they unfold, since a few rows make as many slots as there are blocks.
+    """
     n_shards = max(1, math.ceil((streams.dropDuplicates(["src"]).agg(F.sum("slots")).first()[0] or 0) / SHARD_BLOCKS))
-    share = lambda at: F.floor(F.col("slots") * at / F.col("blocks"))
+    share = lambda at: F.floor(F.col("slots").cast("decimal(19,0)") * at.cast("decimal(19,0)") / F.col("blocks")).cast("bigint")
     low, high = share(F.col("first")), share(F.col("first") + F.col("stream_blocks"))
-    each = streams.where("stream_blocks > 0").where(high > low).select(
+    tasks = int(streams.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    each = streams.where("stream_blocks > 0").where(high > low).repartition(tasks, *_STREAM).select(
         "src", F.explode(F.sequence(low, high - 1)).alias("slot"), "blocks", F.xxhash64("src").alias("name")
     )
     return each.mapInArrow(_slot_indexes(n_shards, seed), "src string, index bigint, shard bigint, place bigint")
@@ -159,7 +163,7 @@ def taken_words(docs: DataFrame, source: str = "source", block_words: int = BLOC
     rows = written(_packed(docs, source, ["doc_id"]), "mixing")
     streams = _streams(rows.groupBy("source", *_STREAM).agg(F.sum("size").alias("words")), block_words)
     times = _slots(streams, seed).groupBy("src", "index").agg(F.count("*").alias("times"))
-    used = _pieces(rows.drop("source"), streams, block_words).join(times, ["src", "index"], "left")
+    used = _pieces(rows.drop("source"), streams, block_words).join(times.hint("merge"), ["src", "index"], "left")
     one = [F.first(c).alias(c) for c in ("doc_id", "size", "source_size", "target")]
     taken = F.coalesce(F.sum(F.col("n") * F.col("times")), F.lit(0)).cast("bigint")
     return used.groupBy(*_STREAM, "row").agg(*one, taken.alias("taken")).drop(*_STREAM, "row")
@@ -200,7 +204,7 @@ def mixed_blocks(docs: DataFrame, source: str = "source", block_words: int = BLO
     pieces = cut.mapInArrow(_blocks_of, f"src string, index bigint, at bigint, doc_id {kind}, text string")
     parts = F.array_sort(F.collect_list(F.struct("at", "doc_id", "text")))
     blocks = pieces.groupBy("src", "index").agg(parts.alias("parts"))
-    joined = blocks.join(_slots(streams, seed), ["src", "index"])
+    joined = blocks.join(_slots(streams, seed).hint("merge"), ["src", "index"])
     return joined.select(
         "shard",
         "place",

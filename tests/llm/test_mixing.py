@@ -4,7 +4,7 @@ from collections import Counter
 
 import numpy as np
 
-from strata.llm.mixing import BLOCK_WORDS, mixed_blocks, permuted, taken_words
+from strata.llm.mixing import BLOCK_WORDS, _slots, mixed_blocks, permuted, taken_words
 from tests.llm.rows import documents, odd_rows, words
 
 
@@ -47,3 +47,10 @@ def test_odd_rows(spark):
     assert {r.doc_id: r.size for r in out}[1] == 0
     assert taken_words(documents(spark, [])).collect() == []
     assert mixed_blocks(documents(spark, [])).collect() == []
+
+
+def test_slots_of_a_source_with_billions_of_blocks(spark):
+    many = 4_000_000_000
+    stream = spark.createDataFrame([("=a", 7, many - 3, 3, many, 2 * many)], "src string, stream bigint, first bigint, stream_blocks bigint, blocks bigint, slots bigint")
+    out = _slots(stream, 1)
+    assert out.count() == 6
