@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strata.functions.workers import ship_by_value
+from strata.functions.workers import broadcast_by_value, ship_by_value
 from strata.llm.text_arrays import SubstringHashes, mix, pieces, text_bytes
 from strata.sources.tables import read_source
 
@@ -217,9 +217,9 @@ def leaks_in(column: pa.Array, known: Passages) -> dict[tuple[int, int], tuple[i
 def _report(passages) -> object:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = sorted(leaks_in(batch.column(1), passages.value).items())
+            found = sorted(leaks_in(batch.column(1), passages()).items())
             columns = [batch.column(0).take(pa.array([row for (row, _), _ in found], pa.int64()))]
-            columns.append(pa.array([passages.value.ids[item] for (_, item), _ in found], pa.int64()))
+            columns.append(pa.array([passages().ids[item] for (_, item), _ in found], pa.int64()))
             columns += [pa.array([region[j] for _, region in found], pa.int64()) for j in range(3)]
             yield pa.RecordBatch.from_arrays(columns, ["doc_id", "item_id", "start", "end", "score"])
 
@@ -230,7 +230,7 @@ def _drop(passages, text: int) -> object:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             clean = np.ones(batch.num_rows, bool)
-            clean[[row for row, _ in leaks_in(batch.column(text), passages.value)]] = False
+            clean[[row for row, _ in leaks_in(batch.column(text), passages())]] = False
             yield batch.filter(pa.array(clean))
 
     return run
@@ -242,7 +242,7 @@ def _passage_blocks(benchmark: DataFrame) -> Iterator:
     n_blocks = int((items.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // BLOCK_BYTES) + 1
     for k in range(n_blocks):
         block = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(n_blocks)) == k).orderBy("item_id", "text").collect()
-        yield benchmark.sparkSession.sparkContext.broadcast(Passages([r["item_id"] for r in block], [r["text"] for r in block]))
+        yield broadcast_by_value(benchmark.sparkSession, Passages([r["item_id"] for r in block], [r["text"] for r in block]))
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:

@@ -36,10 +36,11 @@ MOST_OF_ARTICLE = 0.5
 #: Parts that a host's pages are dealt to when they meet its template, so a large host isn't one task.
 HOST_PARTS = 32
 
+#: Quotes hold a value after an equals sign only, and a tag that is cut off reaches to the end. No part is read twice.
 _MARKUP = re.compile(
     r"<!--.*?(?:-->|\Z)|<[!?][^>]*+(?:>|\Z)"
     r"|<(script|style|title|textarea|noscript|template|svg|iframe|select|xmp)\b[^>]*+>.*?(?:</\1\s*+>|\Z)"
-    r"|<(/?+)([a-zA-Z][a-zA-Z0-9:-]*+)((?:[^>\"']++|\"[^\"]*+\"|'[^']*+'|[\"'])*?)>",
+    r"|<(/?+)([a-zA-Z][a-zA-Z0-9:-]*+)((?:[^>=]++|=\s*+(?:\"[^\"]*+\"|'[^']*+')?+)*+)(?:>|\Z)",
     re.S | re.I,
 )
 _ATTRIBUTE = re.compile(r"(class|id|role|hidden|aria-hidden|style)\s*+(?:=\s*+(?:\"([^\"]*+)\"|'([^']*+)'|([^\s>]++)))?", re.I)

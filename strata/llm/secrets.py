@@ -36,7 +36,6 @@ ALLOWED = (
     r"^[0-9A-Fa-f]{8}-([0-9A-Fa-f]{4}-){3}[0-9A-Fa-f]{12}$",
     r"(?i)example|placeholder|x{6,}",
 )
-_FIRST_CODE, _CODES = 43, 80  # candidate characters lie between '+' and 'z'
 
 
 def matches(text: Column, pattern: str, group: int = 0) -> Column:
@@ -84,39 +83,39 @@ def shape_spans(text: Column, kind: str) -> Column:
 def peak_entropy(candidate: Column, window: int = WINDOW) -> Column:
     """Highest Shannon entropy (bits per character) of any window of the candidate.
 
-    The window slides one character at a time: the count of the entering
-    character rises, that of the leaving one falls, and the sum of c*log2(c)
-    changes by those two counts only.
+    The window slides one character at a time: the count of the leaving character
+    falls, that of the entering one rises, and the sum of c*log2(c) changes by those
+    two counts only. Only the window's own characters are kept, so the cost of a step is fixed.
     """
     weight = F.array(*[F.lit(c * math.log2(c) if c else 0.0) for c in range(window + 2)])
-    codes = F.transform(F.split(candidate, ""), lambda c: F.ascii(c) - _FIRST_CODE)
-
-    def step(state: Column, i: Column) -> Column:
-        enters = F.get(codes, i)
-        leaves = F.when(i >= window, F.get(codes, i - window)).otherwise(F.lit(-1))
-        counts = F.transform(
-            state["counts"], lambda n, k: n + (k == enters).cast("int") - (k == leaves).cast("int")
+    count = lambda chars, char: F.size(F.filter(chars, lambda c: c == char))
+
+    def leave(state: Column) -> Column:
+        n = count(state["last"], F.get(state["last"], F.lit(0)))
+        moved = F.struct(
+            F.slice(state["last"], 2, window).alias("last"),
+            (state["sum"] - F.get(weight, n) + F.get(weight, n - 1)).alias("sum"),
+            state["least"].alias("least"),
         )
-        more, less = F.get(state["counts"], enters), F.get(state["counts"], leaves)
-        gain = F.get(weight, more + 1) - F.get(weight, more)
-        loss = F.when(leaves >= 0, F.get(weight, less) - F.get(weight, less - 1)).otherwise(0.0)
+        return F.when(F.size(state["last"]) == window, moved).otherwise(state)
+
+    def enter(state: Column, char: Column) -> Column:
+        n = count(state["last"], char)
+        total = state["sum"] + F.get(weight, n + 1) - F.get(weight, n)
         return F.struct(
-            counts.alias("counts"),
-            (state["sum"] + F.when(enters == leaves, 0.0).otherwise(gain - loss)).alias("sum"),
-            F.when(i >= window, F.least(state["least"], state["sum"])).otherwise(state["least"]).alias("least"),
+            F.concat(state["last"], F.array(char)).alias("last"),
+            total.alias("sum"),
+            F.when(F.size(state["last"]) == window - 1, F.least(state["least"], total)).otherwise(state["least"]).alias("least"),
         )
 
+    def step(state: Column, char: Column) -> Column:
+        # The inner fold over one element evaluates the state without its first character once.
+        return F.aggregate(F.array(char), leave(state), enter)
+
     begin = F.struct(
-        F.array_repeat(F.lit(0), _CODES).alias("counts"),
-        F.lit(0.0).alias("sum"),
-        F.lit(float(window * window)).alias("least"),
-    )
-    return F.aggregate(
-        F.sequence(F.lit(0), F.length(candidate) - 1),
-        begin,
-        step,
-        lambda s: F.lit(math.log2(window)) - F.least(s["least"], s["sum"]) / window,
+        F.expr("cast(array() as array<string>)").alias("last"), F.lit(0.0).alias("sum"), F.lit(float(window * window)).alias("least")
     )
+    return F.aggregate(F.split(candidate, ""), begin, step, lambda s: F.lit(math.log2(window)) - s["least"] / window)
 
 
 def uncovered(span: Column, known: Column) -> Column:

@@ -17,12 +17,14 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strata.functions.workers import ship_by_value
+from strata.functions.workers import broadcast_by_value, ship_by_value
 from strata.llm.text_arrays import mix, pieces
 from strata.sources.tables import read_source
 
 ORDER = 6
 DISCOUNT = 2.0
+#: The models learn from about this many labelled documents at most, which bounds their size.
+MOST_LABELLED = 200_000
 #: The logistic curve is fitted on about this many labelled documents.
 CALIBRATION_ROWS = 20_000
 THRESHOLD = 0.7
@@ -223,7 +225,7 @@ def _evidence_of(models) -> object:
             found = np.zeros((len(texts), 3))
             for k in np.unique(which):
                 rows = np.flatnonzero(which == k)
-                found[rows] = models.value[k].evidence([texts[i] for i in rows])
+                found[rows] = models()[k].evidence([texts[i] for i in rows])
             columns = [batch.column(2), *[pa.array(found[:, j]) for j in range(3)]]
             yield pa.RecordBatch.from_arrays(columns, [batch.schema.names[2], "mean", "highest", "excess"])
 
@@ -234,7 +236,7 @@ class Scorer:
     """Fitted models and curve; ``score`` applies them to any documents."""
 
     def __init__(self, spark: SparkSession, models: ClassModels | None, weights: np.ndarray):
-        self._models = spark.sparkContext.broadcast([models]) if models else None
+        self._models = broadcast_by_value(spark, [models]) if models else None
         self._weights = [float(w) for w in weights]
 
     def score(self, docs: DataFrame, key: str = "doc_id") -> DataFrame:
@@ -251,19 +253,29 @@ class Scorer:
         return found.select(F.col("key").alias(key), (1 / (1 + F.exp(-total))).alias("score"))
 
 
-def fit(docs: DataFrame, labels: DataFrame, learn_from: Column | None = None) -> Scorer:
-    """Fit both models on every labelled document for which ``learn_from`` (over doc_id) holds.
+def _about(known: DataFrame, most: int) -> DataFrame:
+    """All rows, or about ``most`` of them chosen by a hash of the id."""
+    share = min(1.0, most / max(known.count(), 1))
+    return known.where(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 20)) < int(share * (1 << 20)))
+
+
+def fit(docs: DataFrame, labels: DataFrame, learn_from: Column | None = None, most_labelled: int = MOST_LABELLED) -> Scorer:
+    """Fit both models on the labelled documents for which ``learn_from`` (over doc_id) holds.
+
+    Beyond ``most_labelled`` of them, about that many are chosen by a hash of the id.
 
     The curve is fitted on evidence that each half of the documents gets from
     the models of the other half, so it has not seen its own words. Copies of a text
-    are in the same half. Labels other than 0 and 1 are ignored, and without any
-    toxic label every score is 0.
+    are in the same half. Labels other than 0 and 1 are ignored, a document with both
+    counts as toxic, and without any toxic label every score is 0.
     """
     spark = docs.sparkSession
-    known = labels.select("doc_id", F.col("toxic").cast("int").alias("toxic")).where("toxic in (0, 1)").dropDuplicates(["doc_id"])
+    known = labels.select("doc_id", F.col("toxic").cast("int").alias("toxic")).where("toxic in (0, 1)")
+    known = known.groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
     rows = docs.select("doc_id", "text")
     if learn_from is not None:
         rows, known = rows.where(learn_from), known.where(learn_from)
+    known = _about(known, most_labelled)
     half = F.pmod(F.xxhash64(F.coalesce("text", F.lit(""))), F.lit(2))
     labelled = rows.join(known.hint("merge"), "doc_id").select("text", "toxic", half.alias("half"))
     counted = count_grams(labelled).toArrow()
@@ -273,11 +285,9 @@ def fit(docs: DataFrame, labels: DataFrame, learn_from: Column | None = None) ->
     known_grams = GramTable(table["gram"].view(np.uint64), table["short"].view(np.uint64))
     whole = ClassModels(known_grams, table["ordinary_0"] + table["ordinary_1"], table["toxic_0"] + table["toxic_1"])
     others = [ClassModels(known_grams, table[f"ordinary_{k}"], table[f"toxic_{k}"]) for k in (1, 0)]
-    share = min(1.0, CALIBRATION_ROWS / max(known.count(), 1))
-    sampled = known.where(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 20)) < int(share * (1 << 20)))
-    picked = rows.join(F.broadcast(sampled), "doc_id")  # about CALIBRATION_ROWS rows, whatever the input
+    picked = rows.join(F.broadcast(_about(known, CALIBRATION_ROWS)), "doc_id")  # about CALIBRATION_ROWS rows, whatever the input
     crossed = picked.select("text", half.cast("int").alias("half"), "toxic").mapInArrow(
-        _evidence_of(spark.sparkContext.broadcast(others)), "toxic int, mean double, highest double, excess double"
+        _evidence_of(broadcast_by_value(spark, others)), "toxic int, mean double, highest double, excess double"
     )
     sample = crossed.toArrow()
     evidence = np.column_stack([sample.column(n).to_numpy() for n in ("mean", "highest", "excess")])

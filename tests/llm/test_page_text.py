@@ -49,3 +49,9 @@ def test_odd_pages(spark):
     assert sorted((r.page_id or 0, r.text[:9], r.n_chars) for r in out) == [(0, "a <", 3), (1, "", 0), (2, "", 0), (2, "", 0), (4, "long\nlong", 99_999), (5, "plain <b>", 9)]
     assert extract_text(spark.createDataFrame([], SCHEMA)).collect() == []
     assert isinstance(out[0], Row)
+
+
+def test_a_page_cut_off_inside_a_tag(spark):
+    cut = "<p>Text</p><a " + "".join(f"data-{i}=\"it's {i}\" " for i in range(1000))
+    pages = [cut, cut + 'title="', "<p>Text</p>" + "<a " * 200_000, "<p>Text</p>" + "<a b='" * 200_000, "<p title=\"a > b\">Text</p>"]
+    assert [main_text(read_page(p)) for p in pages] == ["Text"] * 5
