@@ -134,6 +134,21 @@ def best_year(totals: DataFrame) -> DataFrame:
     )
 
 
+def near_best(totals: Column, tolerance: float = 1e-9) -> Column:
+    """Of an array of (year, total) entries, the earliest whose total is the largest up to a relative tolerance."""
+    largest = F.array_max(F.transform(totals, lambda e: e["total"]))
+    # An infinite or NaN largest total ties only with its equals.
+    near = lambda e, top: (e["total"] == top) | ((F.abs(top) < float("inf")) & (top - e["total"] <= tolerance * F.abs(top)))
+    return F.transform(F.array(largest), lambda top: F.array_min(F.filter(totals, lambda e: near(e, top))))[0]
+
+
+def best_year_near(totals: DataFrame) -> DataFrame:
+    """Best year per series where totals within a relative 1e-9 of the largest tie and the earliest year wins."""
+    years = totals.groupBy("series_id").agg(F.collect_list(F.struct("year", F.col("total_value").alias("total"))).alias("years"))
+    best = years.select("series_id", near_best(F.col("years")).alias("best"))
+    return best.select("series_id", F.col("best.year").alias("best_year"), F.col("best.total").alias("total_value"))
+
+
 def annual_values(current: DataFrame) -> DataFrame:
     """One annual value per (series_id, year): A01, else Q05, else M13."""
     pref = (

@@ -37,6 +37,8 @@ WITH totals AS (
               WHEN try_sum(try_cast(value AS DECIMAL(38, 12))) IS NOT NULL
                    AND count(try_cast(value AS DECIMAL(38, 12))) = count(*)
               THEN CAST(try_sum(try_cast(value AS DECIMAL(38, 12))) AS DOUBLE)
+                   + coalesce(CAST(try_sum(try_cast(value - CAST(try_cast(value AS DECIMAL(38, 12)) AS DOUBLE)
+                                                    AS DECIMAL(38, 30))) AS DOUBLE), 0)
               ELSE sum(value) END AS total_value
   FROM typed_series
   WHERE period IN ('Q01', 'Q02', 'Q03', 'Q04')
@@ -52,7 +54,8 @@ SELECT series_id, year AS best_year, total_value FROM ranked WHERE rn = 1
 SERIES_POPULATION_JOIN_SPARK_SQL = """
 SELECT s.year, s.value AS productivity_value, p.population
 FROM typed_series s
-LEFT JOIN (SELECT year, population FROM typed_population WHERE area = :area) p
+LEFT JOIN (SELECT year, population FROM typed_population
+           WHERE area = coalesce(:area, (SELECT min(area) FROM typed_population))) p
   ON s.year = p.year
 WHERE s.series_id = :series_id AND s.period = :period
 ORDER BY s.year
@@ -72,7 +75,7 @@ def sql_forms(spark: SparkSession, typed: DataFrame, pop: DataFrame) -> dict[str
         "best_year_per_series": spark.sql(BEST_YEAR_PER_SERIES_SPARK_SQL),
         "series_population_join": spark.sql(
             SERIES_POPULATION_JOIN_SPARK_SQL,
-            args={"area": "QZA", "series_id": "NVS00000001", "period": "Q01"},
+            args={"area": None, "series_id": "NVS00000001", "period": "Q01"},
         ),
     }
 

@@ -168,6 +168,26 @@ def population_load_failures(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
+def population_load_report_per_fetch(spark: SparkSession, base_dir: str) -> DataFrame:
+    """For every valid fetch, whether its payload would load, the rule it breaks and the typed rows it would give.
+
+    Each body is judged by itself, in the row that holds it.
+    """
+    good = payloads(spark, base_dir).where(F.col("status") == 200).select("fetch_id", "area", "fetched_at", env.parsed("body").alias("v"))
+    arr = env.record_array(F.col("v"))
+    shaped = F.coalesce(F.forall(arr, env.is_object), F.lit(False))
+    fields = F.transform(arr, lambda r: F.struct(env.field_text(r, "date").alias("date"), F.try_variant_get(r, "$.value", "bigint").alias("population"), env.field_text(r, "value").alias("value")))
+    judged = good.where("v is not null").select("fetch_id", "area", "fetched_at", F.when(shaped, fields).alias("recs"))
+    bad = F.size(F.filter("recs", lambda r: r["date"].isNull() | r["value"].isNull())).cast("bigint")
+    typed = F.size(F.filter("recs", lambda r: parse_int(r["date"]).isNotNull() & r["population"].isNotNull())).cast("bigint")
+    counted = judged.select("fetch_id", "area", "fetched_at", F.coalesce(bad, F.lit(0)).alias("bad_records"), typed.alias("typed"), F.col("recs").isNotNull().alias("shaped"))
+    rule = F.when(~F.col("shaped"), "envelope_shape").when(F.col("bad_records") > 0, RECORD_RULE.name)
+    return counted.select(
+        "fetch_id", "area", "fetched_at", rule.isNull().alias("loads"), rule.alias("failed_rule"), "bad_records",
+        F.when(rule.isNull(), F.col("typed")).otherwise(0).cast("bigint").alias("typed_rows"),
+    )
+
+
 def bronze_from_stored(stored: DataFrame) -> DataFrame:
     """Raw records of every stored payload that passes its checks; failing areas give no rows."""
     s = stored_records(stored).where("envelope_ok AND fields_ok")

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from strata.functions.text import utc_day
 from strata.operators.series import CURRENT_COLUMNS, latest_per_key, typed_series
-from strata.session import checkpoint_root, new_run_id
+from strata.session import checkpoint_root, source_id
 from strata.sinks.folders import child_names, exists
 from strata.plans.typed_series import raw_series
 
@@ -46,17 +46,19 @@ def merge_days(
 ) -> DataFrame:
     """Apply every unapplied landing day of ``raw`` to the target in ``state_dir``; return the target.
 
-    The list of pending days (one date per calendar day) is the only thing
+    A day whose number of rows has changed since it was applied is applied again, so
+    rows that arrive late are not lost. The list of pending days (one date per calendar day) is the only thing
     brought to the driver. ``days_per_step`` bounds how many days one step
     applies (all pending days when None); ``max_steps`` stops early, as a
     stopped job would.
     """
     typed = typed_series(raw, keep=("landed_at", "line_no", "src_file")).withColumn("day", utc_day("landed_at"))
     applied = _applied(spark, state_dir)
-    days = typed.select("day").distinct()
+    days = raw.groupBy(utc_day("landed_at").alias("day")).agg(F.count("*").alias("rows"))
     if applied is not None:
-        days = days.join(applied.select("day"), "day", "left_anti")
-    pending = sorted(r["day"] for r in days.collect())
+        days = days.join(applied.select("day", "rows"), ["day", "rows"], "left_anti")
+    found = dict(days.collect())
+    pending = sorted(found)
     step = days_per_step or max(len(pending), 1)
     existing = [int(n.split("=")[1]) for n in child_names(spark, f"{state_dir}/target") if n.startswith("version=")]
     version = max(existing, default=-1)
@@ -68,7 +70,7 @@ def merge_days(
         merged = latest_per_key(_current_target(spark, state_dir).unionByName(batch.select(*_TARGET_SCHEMA_COLS)))
         version += 1
         merged.write.mode("overwrite").parquet(f"{state_dir}/target/version={version}")
-        log = spark.createDataFrame([(d, version) for d in chunk], "day date, version int")
+        log = spark.createDataFrame([(d, version, found[d]) for d in chunk], "day date, version int, rows bigint")
         log.write.mode("append").parquet(f"{state_dir}/applied")
     return _current_target(spark, state_dir)
 
@@ -77,7 +79,7 @@ _TARGET_SCHEMA_COLS = ["series_id", "year", "period", "value", "footnote_codes",
 
 
 def series_revision_merge(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Merge every landing day of the raw series into a fresh current-values table and return it."""
-    state_dir = f"{checkpoint_root(spark)}/series_revision_merge/{new_run_id()}"
+    """Merge the landing days of the raw series that no earlier run has merged into the current-values table and return it."""
+    state_dir = f"{checkpoint_root(spark)}/series_revision_merge/{source_id(base_dir)}"
     target = merge_days(spark, raw_series(spark, base_dir), state_dir)
     return target.select(*CURRENT_COLUMNS)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 import uuid
 
@@ -55,5 +56,10 @@ def new_run_id() -> str:
     return uuid.uuid4().hex[:12]
 
 
+def source_id(base_dir: str) -> str:
+    """A short name for a source folder, under which a job keeps its state from run to run."""
+    return hashlib.sha256(base_dir.rstrip("/").encode()).hexdigest()[:12]
+
+
 def join_path(*parts: str) -> str:
     return os.path.join(*parts) if "://" not in parts[0] else "/".join(p.strip("/") if i else p.rstrip("/") for i, p in enumerate(parts))
