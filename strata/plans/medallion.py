@@ -21,7 +21,11 @@ from strata.operators.quality import expect_or_drop, expect_or_fail, rule_metric
 from strata.operators.series import SERIES_RULES, TYPED_COLUMNS, type_series
 from strata.plans import best_year, joins, landing, population, typed_series
 from strata.session import new_run_id
-from strata.sinks.publish import DATABASE, stage, switch_view
+from strata.sinks.publish import DATABASE, stage, switch_view, written
+
+
+#: View of the areas that the raw population load has left out.
+LOAD_FAILURES = "population_load_failures"
 
 
 class Layered:
@@ -94,8 +98,12 @@ def medallion_dry_run(spark: SparkSession, base_dir: str) -> DataFrame:
     return spark.createDataFrame(rows, "table_name string, position int, column_name string, data_type string")
 
 
-def _observed_build(t: Layered, spark: SparkSession, base_dir: str, tag: str):
-    """The table's DataFrame with observations: rows written, and rule counts before any drop."""
+def _observed_build(t: Layered, spark: SparkSession, base_dir: str, tag: str, paths: dict[str, str]):
+    """The table's DataFrame with observations: rows written, and rule counts before any drop.
+
+    ``paths`` names the versions that this run has staged so far. The raw population load judges each stored payload
+    once: areas that pass give rows, and those that fail are staged beside them with the rule they broke.
+    """
     pre = Observation(f"{t.name}_{tag}_rules")
     post = Observation(f"{t.name}_{tag}_rows")
     if t.name == "bronze_series_load":
@@ -105,8 +113,14 @@ def _observed_build(t: Layered, spark: SparkSession, base_dir: str, tag: str):
         typed = type_series(typed_series.raw_series(spark, base_dir))
         typed = typed.observe(pre, *[F.count_if(~r.holds()).alias(r.name) for r in SERIES_RULES])
         df = expect_or_drop(typed, SERIES_RULES).select(*TYPED_COLUMNS)
+    elif t.name == "bronze_population_load":
+        pre = None
+        stored = written(population.land_population_payloads(spark, base_dir), "stored_payloads")
+        paths[LOAD_FAILURES] = stage(population.load_failures_of(stored), spark, LOAD_FAILURES, tag)
+        df = population.bronze_from_stored(stored)
     elif t.name == "silver_population_load":
-        bronze = population.bronze_population(spark, base_dir)
+        staged = paths.get("bronze_population_load")
+        bronze = spark.read.parquet(staged) if staged else population.bronze_population(spark, base_dir)
         typed = bronze.select(
             "area", population.parse_int("date").alias("year"), F.col("value").cast("bigint").alias("population")
         ).observe(pre, *[F.count_if(~r.holds()).alias(r.name) for r in population.POPULATION_RULES])
@@ -117,9 +131,9 @@ def _observed_build(t: Layered, spark: SparkSession, base_dir: str, tag: str):
     return df.observe(post, F.count(F.lit(1)).alias("rows")), pre, post
 
 
-def _stage_table(t: Layered, spark: SparkSession, base_dir: str, version: str):
+def _stage_table(t: Layered, spark: SparkSession, base_dir: str, version: str, paths: dict[str, str]):
     """Write one table's new version; return (path, rows, properties). Raises before writing on a fail rule."""
-    df, pre, post = _observed_build(t, spark, base_dir, version)
+    df, pre, post = _observed_build(t, spark, base_dir, version, paths)
     path = stage(df, spark, t.name, version)
     rules = dict(pre.get) if pre is not None else {}
     props = dict(t.properties)
@@ -159,19 +173,28 @@ def refresh(spark: SparkSession, base_dir: str, version: str | None = None) -> l
             path = stage(df, spark, t.name, version)
             staged.append((t, path, int(post.get["rows"]), dict(t.properties)))
         else:
-            path, rows, props = _stage_table(t, spark, base_dir, version)
+            path, rows, props = _stage_table(t, spark, base_dir, version, paths)
             staged.append((t, path, rows, props))
         paths[t.name] = staged[-1][1]
     for t, path, _, props in staged:
         switch_view(spark, t.name, path, t.comment, props)
+    _report_failures(spark, paths)
     return [(t.name, t.layer, n) for t, _, n, _ in staged]
 
 
+def _report_failures(spark: SparkSession, paths: dict[str, str]) -> None:
+    """Publish the areas that this run could not load, if it has judged any."""
+    if LOAD_FAILURES in paths:
+        switch_view(spark, LOAD_FAILURES, paths[LOAD_FAILURES], "Areas whose stored payload can't be loaded, with the rule it breaks", {"quality": "quarantine", "layer": "raw"})
+
+
 def publish_layered(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     """Rebuild and publish one layered table, then return the published table."""
     t = {x.name: x for x in layered_tables()}[name]
-    path, _, props = _stage_table(t, spark, base_dir, new_run_id())
+    paths: dict[str, str] = {}
+    path, _, props = _stage_table(t, spark, base_dir, new_run_id(), paths)
     switch_view(spark, t.name, path, t.comment, props)
+    _report_failures(spark, paths)
     return spark.table(f"{DATABASE}.{t.name}")
 
 
@@ -187,7 +210,7 @@ def bronze_series_load(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def bronze_population_load(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Publish the raw population table; failing areas are left out (see population_load_failures)."""
+    """Publish the raw population table; failing areas are stored with their rule as view population_load_failures."""
     return publish_layered(spark, base_dir, "bronze_population_load")
 
 

@@ -10,7 +10,7 @@ the winners.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from strata.functions.text import canonical_json, digits_only, parse_int, pct_change
@@ -161,8 +161,12 @@ def _stored_records(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def population_load_failures(spark: SparkSession, base_dir: str) -> DataFrame:
     """Areas whose stored payload cannot be loaded, with the rule it broke."""
-    s = _stored_records(spark, base_dir)
-    return s.where(~F.col("envelope_ok") | ~F.col("fields_ok")).select(
+    return load_failures_of(land_population_payloads(spark, base_dir))
+
+
+def load_failures_of(stored: DataFrame) -> DataFrame:
+    """The same over stored payloads."""
+    return stored_records(stored).where(~F.col("envelope_ok") | ~F.col("fields_ok")).select(
         "area", "fetch_id",
         F.when(~F.col("envelope_ok"), F.lit("envelope_shape")).otherwise(F.lit(RECORD_RULE.name)).alias("rule"),
     )
@@ -385,20 +389,27 @@ def variant_type_to_sql(t: str) -> str:
     return "string"
 
 
+def fractions_marked(json_text: Column) -> Column:
+    """JSON text in which every number written with a fraction or an exponent reads 0.5.
+
+    A variant stores 2.0 as the integer 2; one half keeps its kind. String literals are left alone.
+    """
+    tokens = F.regexp_extract_all(json_text, F.lit(r'"(?:[^"\\]++|\\.)*+"|[^"]++'), F.lit(0))
+    number = r"-?[0-9]++(?:\.[0-9]++(?:[eE][+-]?[0-9]++)?|[eE][+-]?[0-9]++)"
+    return F.array_join(F.transform(tokens, lambda t: F.when(t.startswith('"'), t).otherwise(F.regexp_replace(t, number, "0.5"))), "")
+
+
 def infer_record_schema(spark: SparkSession, base_dir: str) -> DataFrame:
     """One inferred column type per top-level record field of the stored payloads.
 
     The per-field type merge runs distributed (schema_of_variant_agg, with a
-    partial aggregate per partition). The variant form normalises numbers
-    (2.0 is stored as 2), so the spelling of top-level numbers is read from
-    the record text as well: an integer-typed field any of whose values is
-    written with a fraction or exponent is a double. Only the merged type
-    text of each field, one short string per field, is translated on the
-    driver.
+    partial aggregate per partition). Numbers written with a fraction or an
+    exponent are doubles at every depth. Only the merged type text of each field, one
+    short string per field, is translated on the driver.
     """
     stored = land_population_payloads(spark, base_dir).where(env.record_array(env.parsed("payload")).isNotNull())
     record_texts = F.from_json(F.element_at(F.from_json("payload", "array<string>"), 2), "array<string>")
-    recs = stored.select(F.explode(record_texts).alias("rec_text"))
+    recs = stored.select(F.explode(record_texts).alias("rec_text")).select(fractions_marked(F.col("rec_text")).alias("rec_text"))
     total = recs.agg(F.count(F.lit(1)).alias("n_records"))
     as_variant = recs.select(
         F.explode(F.try_variant_get(F.try_parse_json("rec_text"), "$", "map<string,variant>")).alias("field", "val")
@@ -407,19 +418,10 @@ def infer_record_schema(spark: SparkSession, base_dir: str) -> DataFrame:
         F.schema_of_variant_agg("val").alias("vtype"),
         F.count_if(~F.is_variant_null("val")).alias("n_present"),
     )
-    as_text = recs.select(F.explode(F.from_json("rec_text", "map<string,string>")).alias("field", "text"))
-    spelled = as_text.groupBy("field").agg(
-        F.max(F.col("text").rlike(r"^-?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?$") & F.col("text").rlike("[.eE]")).alias(
-            "fraction"
-        )
-    )
-    per_field = merged.join(spelled, "field", "left").crossJoin(total)
+    per_field = merged.crossJoin(total)
     rows = []
     for r in per_field.collect():
-        t = variant_type_to_sql(r["vtype"])
-        if t == "bigint" and r["fraction"]:
-            t = "double"
-        rows.append((r["field"], t, bool(r["n_present"] < r["n_records"])))
+        rows.append((r["field"], variant_type_to_sql(r["vtype"]), bool(r["n_present"] < r["n_records"])))
     return spark.createDataFrame(rows, "field string, type string, nullable boolean")
 
 

@@ -7,11 +7,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from strata.operators.quality import ExpectationFailed
-from strata.plans import file_versions, history, joins, landed_answer, landing, population, revisions, typed_series
-from strata.session import source_id
+from strata.plans import file_versions, history, joins, landed_answer, landing, medallion, population, revisions, typed_series
+from strata.session import checkpoint_root, source_id
+from strata.sinks.folders import child_names
 from strata.sinks.publish import tables_root
 from strata.sources.tables import read_source
-from tests.tables import obs, ts, write_tables
+from strata.streaming import series_streams
+from tests.tables import OBS_RAW_SCHEMA, obs, ts, write_tables
 
 
 def deliveries(n=900):
@@ -126,6 +128,34 @@ def test_late_rows_of_a_merged_day_arrive(spark, tmp_path):
     assert sorted(map(repr, out.select(*expected.columns).collect())) == sorted(map(repr, expected.collect()))
 
 
+def test_a_stream_called_again_reads_only_new_files(spark, tmp_path):
+    rows = deliveries(200)
+    path = str(tmp_path / "obs_raw.parquet")
+    for part in (rows[:120], rows[120:]):
+        spark.createDataFrame(part, OBS_RAW_SCHEMA).coalesce(1).write.mode("append").parquet(path)
+        for _ in range(2):
+            out = series_streams.latest_values_stream(spark, str(tmp_path))
+            expected = typed_series.current_series_values(spark, str(tmp_path))
+            assert sorted(map(repr, out.collect())) == sorted(map(repr, expected.collect()))
+    batches = child_names(spark, f"{checkpoint_root(spark)}/latest_values_stream/{source_id(str(tmp_path))}/deltas")
+    assert len([b for b in batches if b.startswith("batch_id=")]) == 2
+
+
+def test_failing_areas_are_stored_by_the_load(spark):
+    good, bad = '[{}, [{"date": "2013", "value": 5}]]', '[{}, [{"date": "2013", "value": null}]]'
+    folder = write_tables(spark, {"pop_payloads": [(1, "A", "u", ts(1), 200, good), (2, "B", "u", ts(1), 200, bad), (3, "C", "u", ts(1), 200, "[]")]})
+    assert [r.area for r in medallion.bronze_population_load(spark, folder).collect()] == ["A"]
+    failures = spark.table("strata.population_load_failures").orderBy("area").collect()
+    assert [tuple(r) for r in failures] == [("B", 2, "has_required_fields"), ("C", 3, "envelope_shape")]
+
+
+def test_number_spelling_counts_at_every_depth(spark):
+    record = '{"a": {"b": 2.0, "c": [1, 1e2], "d": "2.0 \\" 3.5"}, "e": 7, "f": [{"g": 1}, {"g": 2.50}]}'
+    folder = write_tables(spark, {"pop_payloads": [(1, "A", "u", ts(1), 200, f"[{{}}, [{record}]]")]})
+    types = {r.field: r.type for r in population.infer_record_schema(spark, folder).collect()}
+    assert types == {"a": "struct<b:double,c:array<double>,d:string>", "e": "bigint", "f": "array<struct<g:double>>"}
+
+
 def test_load_report_and_default_area(spark):
     record = '{"date": "%s", "value": %s}'
     bodies = ["[{}, [%s, %s]]" % (record % (2013, 10), record % ("2014Q1", 11)), "[{}, [%s]]" % record % (2013, "null"), "[{}]", "[{}, [1]]", "[{}, []]", "oops"]
