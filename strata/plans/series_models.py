@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 from strata.functions.text import is_finite
 from strata.operators.series import QUARTERS, annual_values
 from strata.plans.typed_series import current_series_values
-from strata.session import checkpoint_root, new_run_id
 from strata.sinks.publish import written
 
 MONTHS = [f"M{m:02d}" for m in range(1, 13)]
@@ -32,7 +31,7 @@ def _seasonal_rows(spark: SparkSession, base_dir: str) -> DataFrame:
         "series_id", "year", "period", "value",
         per_year.alias("per_year"),
         season.alias("season"),
-        (F.col("year") * per_year + season).alias("t"),
+        (F.col("year").cast("bigint") * per_year + season).alias("t"),
     )
 
 
@@ -80,13 +79,13 @@ def seasonal_adjustment(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
-def next_period_forecast(spark: SparkSession, base_dir: str, history: int = 12) -> DataFrame:
-    """Next-quarter forecast of every quarterly series: recent linear trend plus the quarter's seasonal effect.
+def next_period_forecast(spark: SparkSession, base_dir: str, half_life: int = 8) -> DataFrame:
+    """Next-quarter forecast of every quarterly series: linear trend plus the quarter's seasonal effect.
 
-    The trend is the least-squares line through the seasonally adjusted
-    values of the last ``history`` quarters; the forecast adds back the
+    The trend is the least-squares line through all seasonally adjusted values, in which a
+    value's weight halves every ``half_life`` quarters back; the forecast adds back the
     seasonal effect of the quarter being forecast. Series with fewer than
-    four recent quarters fall back to their last value.
+    four quarters fall back to their last value.
     """
     adj = written(seasonal_adjustment(spark, base_dir).where(F.col("period").startswith("Q")), "next_period_forecast")
     rows = adj.select(
@@ -94,18 +93,16 @@ def next_period_forecast(spark: SparkSession, base_dir: str, history: int = 12)
         (F.col("year").cast("bigint") * 4 + F.substring("period", 3, 1).cast("int")).alias("t"),
         F.substring("period", 3, 1).cast("int").alias("q"),
     )
-    recent = rows.withColumn(
-        "rn", F.row_number().over(Window.partitionBy("series_id").orderBy(F.desc("t")))
-    ).where(F.col("rn") <= history)
-    x = F.col("t").cast("double")
-    fit = recent.groupBy("series_id").agg(
+    last = rows.groupBy("series_id").agg(F.max("t").alias("last_t"), F.max_by("value", "t").alias("last_value"))
+    x, y = (F.col("t") - F.col("last_t")).cast("double"), F.col("adjusted_value")
+    weight = F.pow(F.lit(2.0), x / half_life)
+    mean = lambda c: F.sum(weight * c) / F.sum(weight)
+    fit = rows.join(last, "series_id").groupBy("series_id", "last_t", "last_value").agg(
         F.count(F.lit(1)).alias("n_used"),
-        F.max("t").alias("last_t"),
-        F.max_by("value", "t").alias("last_value"),
-        F.avg(x).alias("mx"),
-        F.avg("adjusted_value").alias("my"),
-        F.covar_pop(x, F.col("adjusted_value")).alias("cxy"),
-        F.var_pop(x).alias("vx"),
+        mean(x).alias("mx"),
+        mean(y).alias("my"),
+        (mean(x * y) - mean(x) * mean(y)).alias("cxy"),
+        (mean(x * x) - mean(x) * mean(x)).alias("vx"),
     )
     effects = rows.select("series_id", "q", "seasonal_effect").distinct()
     nxt = fit.select(
@@ -118,7 +115,7 @@ def next_period_forecast(spark: SparkSession, base_dir: str, history: int = 12)
     )
     joined = nxt.join(effects, ["series_id", "q"], "left")
     slope = F.try_divide(F.col("cxy"), F.col("vx"))
-    trend_forecast = F.col("my") + slope * (F.col("next_t") - F.col("mx")) + F.coalesce("seasonal_effect", F.lit(0.0))
+    trend_forecast = F.col("my") + slope * (1 - F.col("mx")) + F.coalesce("seasonal_effect", F.lit(0.0))
     use_trend = (F.col("n_used") >= 4) & (F.col("vx") > 0)
     return joined.select(
         "series_id", "year",
@@ -135,8 +132,8 @@ def series_clustering(spark: SparkSession, base_dir: str, k: int = 4, seed: int
     Features per series, from year-on-year growth of annual values: mean
     growth, its standard deviation, the share of rising years and the latest
     growth. Features are standardised, then clustered with Spark ML's
-    distributed k-means. Series with fewer than three growth observations
-    are not clustered.
+    distributed k-means. Groups are fitted on series with three growth observations or
+    more; the others join the nearest group, and a feature they lack is 0, as for no growth.
     """
     annual = annual_values(current_series_values(spark, base_dir)).where(is_finite(F.col("annual_value")))
     w = Window.partitionBy("series_id").orderBy("year")
@@ -153,17 +150,17 @@ def series_clustering(spark: SparkSession, base_dir: str, k: int = 4, seed: int
         F.coalesce(F.stddev_samp("g"), F.lit(0.0)).alias("growth_volatility"),
         F.avg((F.col("g") > 0).cast("double")).alias("share_rising"),
         F.max_by("g", "year").alias("latest_growth"),
-    ).where(F.col("n_growth") >= 3)
+    )
     cols = ["mean_growth", "growth_volatility", "share_rising", "latest_growth"]
+    feats = annual.select("series_id").distinct().join(feats, "series_id", "left").fillna(0, ["n_growth", *cols])
     # k-means makes many passes; it runs over a written copy of the features
     # (one row per series), not over the plan that derives them from raw rows.
-    feats_path = f"{checkpoint_root(spark)}/series_clustering/{new_run_id()}"
-    feats.write.parquet(feats_path)
-    feats = spark.read.parquet(feats_path)
+    feats = written(feats, "series_clustering")
     vec = VectorAssembler(inputCols=cols, outputCol="raw_features").transform(feats)
-    scaled = StandardScaler(inputCol="raw_features", outputCol="features", withMean=True, withStd=True).fit(vec).transform(vec)
-    n = scaled.count()
-    if n == 0:
-        return feats.select("series_id", F.lit(None).cast("int").alias("cluster"), *cols)
-    model = KMeans(k=min(k, n), seed=seed, featuresCol="features", predictionCol="cluster").fit(scaled)
-    return model.transform(scaled).select("series_id", F.col("cluster").cast("int").alias("cluster"), *cols)
+    known = vec.where(F.col("n_growth") >= 3)
+    different = known.select(*cols).distinct().limit(k).count()
+    if different < 2:  # k-means needs two groups
+        return feats.select("series_id", F.lit(0).alias("cluster"), *cols)
+    scaler = StandardScaler(inputCol="raw_features", outputCol="features", withMean=True, withStd=True).fit(known)
+    model = KMeans(k=different, seed=seed, featuresCol="features", predictionCol="cluster").fit(scaler.transform(known))
+    return model.transform(scaler.transform(vec)).select("series_id", F.col("cluster").cast("int").alias("cluster"), *cols)

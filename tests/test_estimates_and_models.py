@@ -67,3 +67,16 @@ def test_clustering_assigns_every_qualifying_series(spark, sf_dir):
     out = series_models.series_clustering(spark, sf_dir)
     assert out.where(F.col("cluster").isNull()).count() == 0
     assert out.select("series_id").distinct().count() == out.count()
+
+
+def test_models_cover_every_series_and_far_years(spark):
+    rows = [obs("f", i, "LINE", str(2000 + i // 4), f"Q0{1 + i % 4}", str(10 + 2 * i)) for i in range(40)]
+    rows += [obs("f", 100 + i, "FAR", str(600_000_000 + i), "Q01", "1") for i in range(2)]
+    rows += [obs("f", 200 + i, s, str(2000 + i), "A01", str(1 + i * i)) for s, n in (("LONG", 9), ("ALSO", 9), ("ONE", 1)) for i in range(n)]
+    folder = write_tables(spark, {"obs_raw": rows})
+    ahead = {r.series_id: r for r in series_models.next_period_forecast(spark, folder).collect()}
+    assert (ahead["LINE"].year, ahead["LINE"].period, round(ahead["LINE"].forecast, 6), ahead["LINE"].n_used) == (2010, "Q01", 90, 40)
+    assert (ahead["FAR"].year, ahead["FAR"].period, ahead["FAR"].forecast) == (600_000_001, "Q02", 1)
+    clusters = {r.series_id: r.cluster for r in series_models.series_clustering(spark, folder).collect()}
+    assert set(clusters) == {"LONG", "ALSO", "ONE"} and clusters["LONG"] == clusters["ALSO"]
+    assert None not in clusters.values()
