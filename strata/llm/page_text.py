@@ -2,9 +2,11 @@
 
 A page is read as a sequence of containers and text blocks. Tokens that occur
 equally often in each page of a host have the same occurrence vector and form an
-equivalence class; large classes that nest in one another are the host's template. What
-the template fixes is boilerplate, and the slots between its tokens hold the
-content. Of those slots the article's are kept, by the role that HTML gives their containers.
+equivalence class. A class is judged as a whole: it is valid if it fixes part of the page's frame
+(containers outside the article), as every layout of a host does, or if it has several
+tokens that nearly all pages share. Valid classes that nest in one another are the template. What
+it fixes is boilerplate, and the slots between its tokens hold the content. Of
+those slots the article's are kept, by the role that HTML gives their containers.
 
 An occurrence vector is never built: its fingerprint is a sum of one random number for each
 page and occurrence, which partial aggregation adds up whatever a host's size. Pages
@@ -29,8 +31,10 @@ from strata.llm.url_rules import url_host
 from strata.sinks.publish import written
 from strata.sources.tables import read_source
 
-#: A class belongs to the template when it has this many different pages and this share of the host's.
-LEAST_PAGES, LEAST_SHARE = 10, 0.9
+#: A valid class has this many different pages and this share of the host's, so a template is at most ten pages long.
+LEAST_PAGES, LEAST_SHARE = 10, 0.1
+#: Classes without a container of the frame need this share and this many tokens: one heading alone is no template.
+COMMON_SHARE, LEAST_TOKENS = 0.9, 2
 #: An article of which the template would take more than this share is one of many edited copies, and stays whole.
 MOST_OF_ARTICLE = 0.5
 #: Parts that a host's pages are dealt to when they meet its template, so a large host isn't one task.
@@ -76,7 +80,7 @@ class Page:
     """Text blocks in page order, each with its container path and role, and the containers met."""
 
     blocks: list[tuple[str, str, bool, bool]] = field(default_factory=list)  # path, text, aside, in the article
-    paths: list[str] = field(default_factory=list)
+    paths: list[tuple[str, bool]] = field(default_factory=list)  # path, outside the article
 
 
 def _opened(tag: str, attributes: str, parent: _Container) -> _Container:
@@ -128,7 +132,7 @@ def read_page(source: str) -> Page:
         if not found[2]:
             if not found[4].endswith("/") or tag in ("html", "body"):
                 stack.append(_opened(tag, found[4], stack[-1]))
-                page.paths.append(stack[-1].path)
+                page.paths.append((stack[-1].path, not (stack[-1].article or stack[-1].main)))
         elif any(x.tag == tag for x in stack):
             while stack.pop().tag != tag:
                 pass
@@ -153,51 +157,62 @@ def _page_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         contents, sources, tokens = [], [], []
         for source in batch.column(1).to_pylist():
             page = read_page(source or "")
-            found = [(path, path.rpartition("/")[0]) for path in page.paths]
-            found += [(f"{path}\0{text}", path) for path, text, _, _ in page.blocks]
+            found = [(path, path.rpartition("/")[0], frame) for path, frame in page.paths]
+            found += [(f"{path}\0{text}", path, False) for path, text, _, _ in page.blocks]
             contents.append(_token(*[text for _, text, _, _ in _own_blocks(page)]))
             sources.append(_token(source or ""))
-            tokens.append([{"token": _token(t), "within": _token(w), "times": n} for (t, w), n in Counter(found).items()])
-        kind = pa.list_(pa.struct({"token": pa.int64(), "within": pa.int64(), "times": pa.int64()}))
+            tokens.append([{"token": _token(t), "within": _token(w), "frame": f, "times": n} for (t, w, f), n in Counter(found).items()])
+        kind = pa.list_(pa.struct({"token": pa.int64(), "within": pa.int64(), "frame": pa.bool_(), "times": pa.int64()}))
         arrays = [batch.column(0), pa.array(contents, pa.int64()), pa.array(sources, pa.int64()), pa.array(tokens, kind)]
         yield pa.RecordBatch.from_arrays(arrays, ["host", "content", "source", "tokens"])
 
 
-def host_templates(pages: DataFrame, least_pages: int = LEAST_PAGES, least_share: float = LEAST_SHARE) -> DataFrame:
-    """For each host (columns host, html) the tokens of its template.
+def host_templates(pages: DataFrame) -> DataFrame:
+    """For each host (columns host, html) the tokens of its template: those of nearly all pages (common) and of single layouts.
 
-    Every kept class is in a share of the host's different pages, so a template is hardly longer than a page.
+    Every class is in a share of the host's different pages, so both lists are bounded by the length of a page.
     """
-    schema = "host string, content bigint, source bigint, tokens array<struct<token: bigint, within: bigint, times: bigint>>"
+    schema = "host string, content bigint, source bigint, tokens array<struct<token: bigint, within: bigint, frame: boolean, times: bigint>>"
     read = pages.select("host", "html").mapInArrow(_page_tokens, schema)
     different = written(read.groupBy("host", "content").agg(F.min_by("tokens", "source").alias("tokens")), "page-text")
-    mark = F.shiftrightunsigned("content", 32) * F.col("found.times")
-    tokens = different.select("host", "content", F.explode("tokens").alias("found")).select("host", "found.token", "found.within", mark.alias("mark"))
-    vectors = tokens.groupBy("host", "token", "within").agg(F.sum(F.col("mark").cast("decimal(38,0)")).alias("vector"), F.count("*").alias("support"))
-    frequent = vectors.where(F.col("support") >= least_pages)
-    sizes = different.groupBy("host").agg(F.count("*").alias("pages")).where(F.col("pages") >= least_pages)
-    large = frequent.join(sizes, "host").where(F.col("support") >= F.col("pages") * least_share)
-    classes = large.groupBy("host", "vector", "support").agg(F.collect_set(F.struct("token", "within")).alias("tokens"))
-    template = classes.groupBy("host").agg(F.flatten(F.collect_list("tokens")).alias("members"))
-    known = F.array_append(F.transform("members", lambda t: t["token"]), F.lit(_token("")))
-    nested = F.filter("members", lambda t: F.array_contains(known, t["within"]))
-    return template.select("host", F.transform(nested, lambda t: t["token"]).alias("template"))
-
-
-def main_text(page: Page, template: frozenset[int] = frozenset()) -> str:
+    tokens = different.select("host", "content", F.explode("tokens").alias("found")).select("host", "content", "found.*")
+    mark = (F.shiftrightunsigned("content", 32) * F.col("times")).cast("decimal(38,0)")
+    vectors = tokens.groupBy("host", "token", "within", "frame").agg(F.sum(mark).alias("vector"), F.count("*").alias("support"))
+    frequent = vectors.where(F.col("support") >= LEAST_PAGES)
+    sizes = different.groupBy("host").agg(F.count("*").alias("pages")).where(F.col("pages") >= LEAST_PAGES)
+    large = frequent.join(sizes, "host").where(F.col("support") >= F.col("pages") * LEAST_SHARE)
+    common = F.col("support") >= F.col("pages") * COMMON_SHARE
+    classes = large.groupBy("host", "vector", "support", common.alias("common")).agg(
+        F.collect_set("token").alias("tokens"), F.collect_set("within").alias("within"), F.bool_or("frame").alias("frame")
+    )
+    valid = classes.where(F.col("frame") | (F.col("common") & (F.size("tokens") >= LEAST_TOKENS)))
+    hosts = valid.groupBy("host").agg(F.collect_list(F.struct("tokens", "within", "common")).alias("classes"))
+    known = hosts.withColumn("known", F.array_append(F.flatten("classes.tokens"), F.lit(_token(""))))
+    nested = F.filter("classes", lambda c: F.size(F.array_except(c["within"], "known")) == 0)
+    tokens_of = lambda which: F.flatten(F.transform(F.filter("nested", which), lambda c: c["tokens"]))
+    return known.withColumn("nested", nested).select(
+        "host", tokens_of(lambda c: c["common"]).alias("common"), tokens_of(lambda c: ~c["common"]).alias("layout")
+    )
+
+
+def _slots(blocks: list[tuple[str, str, bool, bool]], template: frozenset[int], article: bool) -> list[tuple[str, str, bool, bool]]:
+    """Blocks that the template doesn't fix, or all if it would take most of an article."""
+    kept = [b for b in blocks if _token(f"{b[0]}\0{b[1]}") not in template] if template else blocks
+    size = lambda some: sum(len(text) for _, text, _, _ in some)
+    return blocks if article and size(kept) < (1 - MOST_OF_ARTICLE) * size(blocks) else kept
+
+
+def main_text(page: Page, common: frozenset[int] = frozenset(), layout: frozenset[int] = frozenset()) -> str:
     """Blocks in the template's slots, one to a line: those of the article or main element, else all but asides."""
     own = _own_blocks(page)
-    slots = [b for b in own if _token(f"{b[0]}\0{b[1]}") not in template] if template else own
-    size = lambda blocks: sum(len(text) for _, text, _, _ in blocks)
-    if own and own[0][3] and size(slots) < (1 - MOST_OF_ARTICLE) * size(own):
-        slots = own
+    slots = _slots(_slots(own, common, bool(own) and own[0][3]), layout, True)
     return "\n".join(text for _, text, _, _ in slots)
 
 
 def _extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        templates = (frozenset(x or ()) for x in batch.column(3).to_pylist())
-        texts = [main_text(read_page(source or ""), known) for source, known in zip(batch.column(2).to_pylist(), templates)]
+        rows = zip(*(batch.column(i).to_pylist() for i in (2, 3, 4)))
+        texts = [main_text(read_page(source or ""), frozenset(common or ()), frozenset(layout or ())) for source, common, layout in rows]
         sizes = pa.array([len(t) for t in texts], pa.int64())
         yield pa.RecordBatch.from_arrays([*batch.columns[:2], pa.array(texts, pa.string()), sizes], ["page_id", "url", "text", "n_chars"])
 
@@ -212,7 +227,7 @@ def extract_text(pages: DataFrame) -> DataFrame:
     templates = host_templates(hosted)
     parts = templates.select("*", F.explode(F.sequence(F.lit(0), F.lit(HOST_PARTS - 1))).alias("part"))
     dealt = hosted.withColumn("part", F.pmod(F.xxhash64("page_id", "html"), F.lit(HOST_PARTS)).cast("int"))
-    joined = dealt.join(parts.hint("merge"), ["host", "part"], "left").select("page_id", "url", "html", "template")
+    joined = dealt.join(parts.hint("merge"), ["host", "part"], "left").select("page_id", "url", "html", "common", "layout")
     kind = dict(hosted.dtypes)["page_id"]
     return joined.mapInArrow(_extract, f"page_id {kind}, url string, text string, n_chars bigint")
 

@@ -43,6 +43,28 @@ def test_an_article_with_many_copies_stays(spark):
     assert {texts[200 + i] for i in range(20)} == {"News\nA long first part"}
 
 
+def test_each_layout_of_a_host_has_its_template(spark):
+    page = "<body class='{look}'><article><h1>{n}</h1><p>{n} is the number of this page</p><p>Written for {look}</p></article></body>"
+    rows = [(i, "http://looks.test/", page.format(n=i, look="old" if i % 3 else "new"), "", "", "") for i in range(60)]
+    texts = {r.page_id: r.text for r in extract_text(spark.createDataFrame(rows, SCHEMA)).collect()}
+    assert texts == {i: f"{i}\n{i} is the number of this page" for i in range(60)}
+
+
+def test_a_usual_heading_alone_is_no_template(spark):
+    page = "<body><article><h1>{h}</h1><p>Text of page {n}</p></article></body>"
+    rows = [(i, "http://heading.test/", page.format(n=i, h="News" if i else "Own"), "", "", "") for i in range(40)]
+    texts = {r.page_id: r.text for r in extract_text(spark.createDataFrame(rows, SCHEMA)).collect()}
+    assert texts == {i: f"{'News' if i else 'Own'}\nText of page {i}" for i in range(40)}
+
+
+def test_edited_copies_in_a_container_of_their_own_stay(spark):
+    copy = "<body><div id='post-7'><p>A long first part of the story</p><p>And its end</p><p>Edit {n}</p></div></body>"
+    rows = [(i, "http://mixed.test/", copy.format(n=i) if i < 20 else f"<body><p>Other {i}</p></body>", "", "", "") for i in range(60)]
+    texts = {r.page_id: r.text for r in extract_text(spark.createDataFrame(rows, SCHEMA)).collect()}
+    assert all(texts[i] == f"A long first part of the story\nAnd its end\nEdit {i}" for i in range(20))
+    assert all(texts[i] == f"Other {i}" for i in range(20, 60))
+
+
 def test_odd_pages(spark):
     rows = [(1, None, None), (2, "no scheme", ""), (2, "no scheme", ""), (None, "http://a.test", "<p>a <"), (4, "http://a.test", "<article>" + "<p>long</p>" * 20_000), (5, "", "</div></p>plain &lt;b&gt;")]
     out = extract_text(spark.createDataFrame([(*r, "", "", "") for r in rows], SCHEMA)).collect()
