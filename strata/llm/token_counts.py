@@ -95,7 +95,8 @@ def count_tokens(docs: DataFrame, tokenizer_file: str, cache: str) -> DataFrame:
 
     Normalising must not change a count, so it only turns NULL into the empty
     text. ``cache`` is a folder of Parquet files on shared storage; it may be
-    missing or hold counts of other tokenizers. Missing counts are appended to it.
+    missing or hold counts of other tokenizers. Missing counts are appended to it,
+    in a folder for each run, so runs at the same time don't disturb each other.
     Copies of one text are reduced to one row on each side of the shuffle, so a
     text that fills a third of the table is encoded once.
     """
@@ -114,7 +115,7 @@ def count_tokens(docs: DataFrame, tokenizer_file: str, cache: str) -> DataFrame:
     if exists(spark, cache):
         texts = texts.join(stored().select("digest"), "digest", "left_anti")
     misses = texts.dropDuplicates(["digest"])
-    misses.mapInArrow(_encode(os.path.basename(tokenizer_file), content, tokenizer), CACHE_SCHEMA).write.mode("append").parquet(cache)
+    misses.mapInArrow(_encode(os.path.basename(tokenizer_file), content, tokenizer), CACHE_SCHEMA).write.parquet(f"{cache}/run={new_run_id()}")
     sized = rows.select("doc_id", "digest", F.octet_length("text").cast("bigint").alias("n_bytes"))
     return sized.join(stored(), "digest", "left").select("doc_id", "n_bytes", "n_tokens")
 
@@ -123,10 +124,10 @@ def token_report(spark: SparkSession, base_dir: str, tokenizer_file: str | None
     """Bytes and tokens of every document, and whether it has more than 512 tokens.
 
     The tokenizer defaults to byte_bpe_50k.json in the folder TOKENIZER_DIR names.
-    Without a cache folder the run starts an empty one of its own.
+    Without a cache folder, runs share one beside the session's checkpoints.
     """
     tokenizer_file = tokenizer_file or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
-    cache = cache or f"{checkpoint_root(spark)}/token-counts/{new_run_id()}"
+    cache = cache or f"{checkpoint_root(spark)}/token-counts"
     counted = count_tokens(read_source(spark, base_dir, "documents"), tokenizer_file, cache)
     return counted.withColumn("over_limit", F.col("n_tokens") > LIMIT)
 

@@ -2,7 +2,8 @@ import os
 
 from tokenizers import Tokenizer, decoders, models, pre_tokenizers
 
-from strata.llm.token_counts import CACHE_SCHEMA, count_tokens
+from strata.llm.token_counts import CACHE_SCHEMA, count_tokens, token_report
+from strata.session import checkpoint_root
 from tests.llm.rows import documents, odd_rows
 
 
@@ -30,6 +31,20 @@ def test_counts_equal_the_library_and_are_cached(spark, tmp_path):
     assert os.path.isdir(cache)
 
 
+def test_later_runs_encode_new_texts_only(spark, tmp_path):
+    file, tables = str(tmp_path / "small.json"), str(tmp_path / "tables")
+    own, rows, added = small_tokenizer(file), [(1, "w1 w1"), (2, "w1 w1"), (3, None)], []
+    cache = f"{checkpoint_root(spark)}/token-counts"
+    stored = lambda: spark.read.schema(CACHE_SCHEMA).parquet(cache).count() if os.path.isdir(cache) else 0
+    for new in ([], [(4, "another w1")], []):
+        rows, before = rows + new, stored()
+        documents(spark, rows).write.mode("overwrite").parquet(f"{tables}/documents.parquet")
+        found = {r.doc_id: r.n_tokens for r in token_report(spark, tables, file).collect()}
+        assert found == {i: len(own.encode(text or "").ids) for i, text in rows}
+        added.append(stored() - before)
+    assert added == [2, 1, 0]
+
+
 def test_no_documents(spark, tmp_path):
     small_tokenizer(str(tmp_path / "small.json"))
     assert count_tokens(documents(spark, []), str(tmp_path / "small.json"), str(tmp_path / "cache")).collect() == []
