@@ -92,14 +92,22 @@ def utc_day(ts: str | Column) -> Column:
     return F.date_from_unix_date(F.floor(F.unix_micros(_col(ts)) / micros_per_day).cast("int"))
 
 
+def _plain_literal(part: Column) -> Column:
+    """A JSON string literal with each character in its shortest spelling; anything else as it is."""
+    spelled = F.to_json(F.from_json(F.concat(F.lit("["), part, F.lit("]")), "array<string>"))
+    return F.when(part.startswith('"') & part.contains("\\"), F.coalesce(spelled.substr(F.lit(2), F.length(spelled) - 2), part)).otherwise(part)
+
+
 def canonical_json(c: str | Column) -> Column:
-    """JSON text with all white space between tokens removed.
+    """JSON text without white space between tokens, and with characters of strings escaped only where they must be.
 
-    String literals are kept verbatim; key order and number spelling are not
-    touched, so two texts are equal exactly when they differ only in layout.
-    The pattern is possessive: it takes runs in a loop, so long literals need no stack.
+    Key order and number spelling are not touched, so two texts are equal exactly
+    when they differ only in layout or escapes (half a surrogate pair counts as a question mark).
+    The patterns are possessive: they take runs in a loop, so long literals need no stack.
     """
-    return F.regexp_replace(_col(c), r'("(?:[^"\\]++|\\.)*+")|[ \t\n\r]++', "$1")
+    compact = F.regexp_replace(_col(c), r'("(?:[^"\\]++|\\.)*+")|[ \t\n\r]++', "$1")
+    parts = F.regexp_extract_all(compact, F.lit(r'("(?:[^"\\]++|\\.)*+"|[^"]++)'), F.lit(1))
+    return F.when(_col(c).contains("\\"), F.array_join(F.transform(parts, _plain_literal), "")).otherwise(compact)
 
 
 def safe_ratio(num: Column, den: Column) -> Column:

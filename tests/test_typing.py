@@ -43,6 +43,14 @@ def test_canonical_json_ignores_layout_only(spark):
     assert got[0] == got[1] and got[2] != got[0]
 
 
+def test_canonical_json_ignores_how_characters_are_escaped(spark):
+    got = _one(spark, canonical_json, [
+        r'{"\u0041\/b": ["\u00e9 \ud83d\ude00", "a\"b\\", 1.0]}', r'{"A/b":["é 😀","a\u0022b\u005c",1.0]}', r'{"A/b":["é 😀","a\"b/",1.0]}', r'["\n", ""]', r'["\u000A",""]',
+    ])
+    assert got[0] == got[1] == r'{"A/b":["é 😀","a\"b\\",1.0]}' and got[2] != got[0]
+    assert got[3] == got[4] == r'["\n",""]'
+
+
 def test_silver_series_drops_and_trims(spark):
     rows = [
         obs("f", 2, "  A  ", "2013", " Q01 ", "  1.5", " R "),
