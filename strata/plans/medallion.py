@@ -10,7 +10,7 @@ place, and a rerun on unchanged input publishes identical tables.
 
 from __future__ import annotations
 
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -55,7 +55,7 @@ def layered_tables() -> list[Layered]:
                 "Typed population: one row per area and year record",
                 {"quality": "silver", "layer": "typed"}),
         Layered("population_range_stats", "gold", population.population_range_stats,
-                "Mean and sample standard deviation of population per area, 2013 to 2018",
+                "Mean and sample standard deviation of population per area over a range of years",
                 {"quality": "gold", "implementation": "dataframe"}),
         Layered("best_year_per_series", "gold", best_year.best_year_per_series,
                 "Year with the highest sum of quarterly values per series",
@@ -188,9 +188,16 @@ def _report_failures(spark: SparkSession, paths: dict[str, str]) -> None:
         switch_view(spark, LOAD_FAILURES, paths[LOAD_FAILURES], "Areas whose stored payload can't be loaded, with the rule it breaks", {"quality": "quarantine", "layer": "raw"})
 
 
-def publish_layered(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
-    """Rebuild and publish one layered table, then return the published table."""
+def publish_layered(spark: SparkSession, base_dir: str, name: str, **parameters) -> DataFrame:
+    """Rebuild and publish one layered table, then return the published table.
+
+    ``parameters`` go to the function that builds an analytical table, and are kept among the table's properties.
+    """
     t = {x.name: x for x in layered_tables()}[name]
+    given = {k: v for k, v in parameters.items() if v is not None}
+    if given:
+        properties = t.properties | {f"parameter.{k}": str(v) for k, v in given.items()}
+        t = Layered(t.name, t.layer, partial(t.build, **given), t.comment, properties)
     paths: dict[str, str] = {}
     path, _, props = _stage_table(t, spark, base_dir, new_run_id(), paths)
     switch_view(spark, t.name, path, t.comment, props)
@@ -224,9 +231,9 @@ def silver_population_load(spark: SparkSession, base_dir: str) -> DataFrame:
     return publish_layered(spark, base_dir, "silver_population_load")
 
 
-def population_range_stats(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Publish population statistics for 2013 to 2018 as a refreshed gold view."""
-    return publish_layered(spark, base_dir, "population_range_stats")
+def population_range_stats(spark: SparkSession, base_dir: str, first: int = 2013, last: int = 2018) -> DataFrame:
+    """Publish population statistics over the years ``first`` to ``last`` as a refreshed gold view."""
+    return publish_layered(spark, base_dir, "population_range_stats", first=first, last=last)
 
 
 def best_year_per_series(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -234,6 +241,12 @@ def best_year_per_series(spark: SparkSession, base_dir: str) -> DataFrame:
     return publish_layered(spark, base_dir, "best_year_per_series")
 
 
-def series_population_join(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Publish the series-with-population result, stored sorted by year, as a refreshed gold view."""
-    return publish_layered(spark, base_dir, "series_population_join").orderBy("year")
+def series_population_join(
+    spark: SparkSession, base_dir: str, series_id: str = "NVS00000001", period: str = "Q01", area: str | None = None
+) -> DataFrame:
+    """Publish one series and period by year with an area's population, sorted by year, as a refreshed gold view.
+
+    Without an area, the first one with typed population rows is taken.
+    """
+    joined = publish_layered(spark, base_dir, "series_population_join", series_id=series_id, period=period, area=area)
+    return joined.orderBy("year")

@@ -18,11 +18,9 @@ from strata.operators.series import (
     SERIES_KEY,
     annual_values,
     quarter_index,
-    type_series,
+    typed_series,
 )
-from strata.operators.quality import expect_or_drop
-from strata.operators.scan import HOUR_SECONDS, previous_value, time_chunk
-from strata.operators.series import SERIES_RULES
+from strata.operators.scan import HOUR_SECONDS, time_chunk
 from strata.plans.typed_series import TYPED_SERIES_CTE_SQL, current_series_values, raw_series, silver_series
 
 
@@ -141,34 +139,30 @@ def annual_average_check(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
-def _deliveries(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Typed valid deliveries of every key, exact repeated rows once, with the step from the previous one.
+def revision_history(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per key delivered at least twice: first and latest value, net revision and largest step.
 
-    Copies collapse in an aggregate (map-side combine); the previous delivery
-    comes from a chunked ordered scan (hourly buckets of landed_at), so a key
-    re-delivered in every release is never gathered into one task.
+    Exact repeated rows count once. Steps are taken within hours of landed_at first, and each hour leaves one row
+    per key; the steps from one hour to the next come from those rows. So a key that
+    every release delivers again is never gathered into one task.
     """
-    typed = expect_or_drop(
-        type_series(raw_series(spark, base_dir), keep=("landed_at", "line_no", "src_file")), SERIES_RULES
-    )
+    typed = typed_series(raw_series(spark, base_dir), keep=("landed_at", "line_no", "src_file"))
     order = ["landed_at", "line_no", "src_file"]
     distinct = typed.groupBy(*SERIES_KEY, *order).agg(F.first("value").alias("value"))
-    chunked = distinct.withColumn("_chunk", time_chunk("landed_at", HOUR_SECONDS))
-    scanned = previous_value(chunked, SERIES_KEY, order, "value", "_chunk", "_prev")
-    return scanned.select(
-        *SERIES_KEY, "value", *order, F.abs(F.col("value") - F.col("_prev")).alias("step")
-    )
-
-
-def revision_history(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Per key delivered at least twice: first and latest value, net revision and largest step."""
-    d = _deliveries(spark, base_dir)
-    order = F.struct("landed_at", "line_no", "src_file")
-    per_key = d.groupBy(*SERIES_KEY).agg(
+    hour = distinct.withColumn("hour", time_chunk("landed_at", HOUR_SECONDS))
+    before = F.lag("value").over(Window.partitionBy(*SERIES_KEY, "hour").orderBy(*order))
+    hours = hour.withColumn("step", F.abs(F.col("value") - before)).groupBy(*SERIES_KEY, "hour").agg(
         F.count(F.lit(1)).alias("deliveries"),
-        F.min_by("value", order).alias("first_value"),
-        F.max_by("value", order).alias("latest_value"),
-        F.max("step").alias("max_abs_step"),
+        F.min_by("value", F.struct(*order)).alias("first_value"),
+        F.max_by("value", F.struct(*order)).alias("latest_value"),
+        F.max("step").alias("step"),
+    )
+    carried = F.lag("latest_value").over(Window.partitionBy(*SERIES_KEY).orderBy("hour"))
+    per_key = hours.withColumn("jump", F.abs(F.col("first_value") - carried)).groupBy(*SERIES_KEY).agg(
+        F.sum("deliveries").alias("deliveries"),
+        F.min_by("first_value", "hour").alias("first_value"),
+        F.max_by("latest_value", "hour").alias("latest_value"),
+        F.greatest(F.max("step"), F.max("jump")).alias("max_abs_step"),
     ).where(F.col("deliveries") >= 2)
     return per_key.select(
         *SERIES_KEY, "deliveries", "first_value", "latest_value",

@@ -46,21 +46,16 @@ def seasonal_adjustment(spark: SparkSession, base_dir: str) -> DataFrame:
     A season needs at least one full trend window to get an effect; other
     rows keep a zero effect.
     """
-    rows = _seasonal_rows(spark, base_dir)
     key = ["series_id", "per_year"]
-    parts = []
-    for m in (4, 12):
-        sub = rows.where(F.col("per_year") == m)
-        w_low = Window.partitionBy(*key).orderBy("t").rangeBetween(-(m // 2), m // 2 - 1)
-        w_high = Window.partitionBy(*key).orderBy("t").rangeBetween(-(m // 2) + 1, m // 2)
-        w_n = Window.partitionBy(*key).orderBy("t").rangeBetween(-(m // 2), m // 2)
-        trend = F.when(
-            F.count(F.lit(1)).over(w_n) == m + 1,
-            (F.avg("value").over(w_low) + F.avg("value").over(w_high)) / 2,
-        )
-        parts.append(sub.select("*", trend.alias("trend")))
+    rows = _seasonal_rows(spark, base_dir).withColumn("month", F.col("t") * (F.lit(12) / F.col("per_year")).cast("bigint"))
+    # Counted in months, the frames of quarters and months are the same: half a year to both sides.
+    around = lambda low, high: Window.partitionBy(*key).orderBy("month").rangeBetween(low, high)
+    trend = F.when(
+        F.count(F.lit(1)).over(around(-6, 6)) == F.col("per_year") + 1,
+        (F.avg("value").over(around(-6, 5)) + F.avg("value").over(around(-5, 6))) / 2,
+    )
     # Written once: the effects and the final join both read it.
-    with_trend = written(parts[0].unionByName(parts[1]), "seasonal_adjustment")
+    with_trend = written(rows.select("*", trend.alias("trend")), "seasonal_adjustment")
     effects = with_trend.where(F.col("trend").isNotNull()).groupBy(*key, "season").agg(
         F.avg(F.col("value") - F.col("trend")).alias("raw_effect")
     )

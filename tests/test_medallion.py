@@ -1,5 +1,7 @@
 """Layered refresh: publication with metadata, failure keeps the old version, reruns are identical, dry run."""
 
+import json
+
 import pytest
 
 from strata.operators.quality import ExpectationFailed
@@ -92,3 +94,18 @@ def test_dry_run_writes_nothing(spark):
     medallion.medallion_dry_run(spark, folder).collect()
     after = sorted(os.walk(root)) if os.path.exists(root) else []
     assert after == before
+
+
+def test_published_answers_take_parameters(spark):
+    records = [{"date": str(year), "value": 100 * year} for year in (2010, 2011, 2012)]
+    fetches = [
+        (n, area, "u", ts(n), 200, json.dumps([{"total": 3}, records if area == "BBB" else records[:1]])) for n, area in enumerate(["BBB", "AAA"])
+    ]
+    rows = [obs("f", 1, "S", "2011", "Q02", "7"), obs("f", 2, "S", "2013", "Q02", "8"), obs("f", 3, "S", "2011", "Q01", "9")]
+    folder = write_tables(spark, {"obs_raw": rows, "pop_payloads": fetches})
+    joined = medallion.series_population_join(spark, folder, series_id="S", period="Q02", area="BBB")
+    assert [tuple(r) for r in joined.collect()] == [(2011, 7.0, 201100), (2013, 8.0, None)]
+    properties = table_properties(spark, "series_population_join")
+    assert (properties["parameter.area"], properties["parameter.period"], properties["quality"]) == ("BBB", "Q02", "gold")
+    stats = {r.area: r.mean_population for r in medallion.population_range_stats(spark, folder, first=2011, last=2012).collect()}
+    assert stats == {"AAA": None, "BBB": 201150.0}
