@@ -69,7 +69,7 @@ def _latest_success(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per name, the successful download with the latest checked_at (ties: larger check_id).
 
     Winners are chosen on identifiers only (one row per name); their bodies
-    are then picked out of the downloads by a counted, broadcast semi-join,
+    are then picked out of the downloads by a measured, broadcast semi-join,
     so no file body is sorted or shuffled.
     """
     remote = _remote(spark, base_dir)

@@ -89,7 +89,7 @@ def content_change_plan(spark: SparkSession, base_dir: str) -> DataFrame:
 def with_payload(last: DataFrame, fetches: DataFrame) -> DataFrame:
     """Join the winning fetches to their bodies: (area, fetch_id, fetched_at, record_count, payload)."""
     bodies = fetches.select("fetch_id", "body")
-    # One winner per area: counted and broadcast, so bodies are never shuffled.
+    # One winner per area: measured and broadcast, so bodies are never shuffled.
     return join_small(bodies, last, "fetch_id").select(
         "area", "fetch_id", "fetched_at",
         env.record_count(env.parsed("body")).alias("record_count"),

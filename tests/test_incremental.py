@@ -5,10 +5,10 @@ import tempfile
 
 from pyspark.sql import functions as F
 
-from strata.plans import revisions, typed_series
+from strata.plans import best_year, revisions, typed_series
 from strata.sources.tables import read_source
 from strata.streaming import series_streams
-from tests.tables import obs, write_tables
+from tests.tables import OBS_RAW_SCHEMA, obs, write_tables
 
 
 def _rows():
@@ -68,3 +68,19 @@ def test_landing_and_population_streams_equal_their_batch_loads(spark, sf_dir):
     assert _sorted(landing_streams.landing_file_stream(spark, sf_dir)) == _sorted(landing.bronze_series_load(spark, sf_dir))
     assert _sorted(landing_streams.population_stream_ingest(spark, sf_dir)) == _sorted(
         population.silver_population(spark, sf_dir))
+
+
+def test_best_year_follows_files_as_they_arrive(spark):
+    folder, root = write_tables(spark, {}), tempfile.mkdtemp(prefix="best-")
+    rows = []
+    for day in range(5):
+        new = [obs("f", 10 * day + k, series, str(2010 + (day * k) % 4), f"Q0{k + 1}", str(day * k + 1.5), day=day) for k in range(4) for series in "AB"[: 1 + day % 2]]
+        spark.createDataFrame(new, OBS_RAW_SCHEMA).coalesce(1).write.mode("append").parquet(f"{folder}/obs_raw.parquet")
+        rows += new
+        stream = series_streams.source_stream(spark, folder, "obs_raw")
+        series_streams.maintain_best_year(stream, root, f"{root}/_checkpoint", full_every=2)
+        expected = best_year.best_year_per_series(spark, write_tables(spark, {"obs_raw": rows}))
+        assert _sorted(series_streams.best_years_of_last_batch(spark, root)) == _sorted(expected)
+    totals = spark.read.parquet(f"{root}/totals").groupBy("batch_id").count().collect()
+    years = len({(r[2], r[3]) for r in rows})
+    assert max(r["batch_id"] for r in totals) >= 4 and {r["count"] for r in totals if r["batch_id"] == 4} == {years}

@@ -19,7 +19,7 @@ def test_series_join_selects_raw_rows_before_typing_and_broadcasts_population(sp
     plan = _plan(df)
     # The series and period selection runs on the scanned text, below the typing generator.
     assert "DataFilters: [(trim(period" in plan and "trim(series_id" in plan
-    # The population side was counted and broadcast; the series side is never shuffled by year.
+    # The population side was measured and broadcast; the series side is never shuffled by year.
     assert "BroadcastHashJoin" in plan and "hashpartitioning(year" not in plan
 
 
