@@ -2,9 +2,9 @@
 
 A plain window partitioned by key puts every row of a hot key into one task.
 Here the order is cut into chunks (time buckets): the window runs per
-(key, chunk), and the value that crosses a chunk boundary comes from a small
-per-key window over one summary row per chunk. Chunk summaries are aggregates
-with a map-side combine, so no step ever gathers a whole key.
+(key, chunk), and the value that crosses a chunk boundary comes from a second
+window over the first row of each chunk. So no step gathers a whole key, and
+the rows are neither read twice nor joined.
 """
 
 from __future__ import annotations
@@ -27,16 +27,14 @@ def previous_value(df: DataFrame, keys: list[str], order: list[str], value: str,
 
     ``chunk`` names a column that is non-decreasing along ``order`` within a key.
     """
-    w = Window.partitionBy(*keys, chunk).orderBy(*order)
+    rows = Window.partitionBy(*keys, chunk).orderBy(*order)
     inside = df.select(
         "*",
-        F.lag(value).over(w).alias("_prev_in_chunk"),
-        (F.row_number().over(w) == 1).alias("_first_in_chunk"),
+        F.lag(value).over(rows).alias("_before"),
+        (F.row_number().over(rows) == 1).alias("_first"),
+        F.last(value).over(rows.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)).alias("_last"),
     )
-    last = df.groupBy(*keys, chunk).agg(F.max_by(value, F.struct(*order)).alias("_last"))
-    carry = last.select(
-        *keys, chunk, F.lag("_last").over(Window.partitionBy(*keys).orderBy(chunk)).alias("_carry")
-    )
-    joined = inside.join(carry, [*keys, chunk], "left")
-    prev = F.when(F.col("_first_in_chunk"), F.col("_carry")).otherwise(F.col("_prev_in_chunk"))
-    return joined.withColumn(out, prev).drop("_prev_in_chunk", "_first_in_chunk", "_carry")
+    # First rows meet per key; the others keep to their chunk, so that none is gathered with them.
+    firsts = Window.partitionBy(*keys, "_first", F.when(~F.col("_first"), F.col(chunk))).orderBy(chunk)
+    before = F.when(F.col("_first"), F.lag("_last").over(firsts)).otherwise(F.col("_before"))
+    return inside.withColumn(out, before).drop("_before", "_first", "_last")
