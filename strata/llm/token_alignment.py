@@ -32,6 +32,8 @@ from strata.sources.tables import read_source
 
 #: Bytes of text that one block of documents holds (a longer document is a block of its own).
 BLOCK_BYTES = 2 << 20
+#: Blocks, of some megabytes each, that a task writes or reads at once.
+BLOCKS_AT_ONCE = 4
 #: A task forgets the words it has aligned beyond this many, to bound its memory.
 MOST_KNOWN = 400_000
 _WORD_STARTS = re.compile(r"(?<=\S)(?= \S)")
@@ -245,7 +247,7 @@ def aligned_blocks(docs: DataFrame, tokenizer_a: str, tokenizer_b: str, block_by
     a, b = (open(f, "rb").read() for f in (tokenizer_a, tokenizer_b))
     rows = docs.select("doc_id", "text", F.coalesce(F.octet_length("text"), F.lit(0)).alias("size"))
     run = _align(a, b, splits_at_spaces(a, b), block_bytes)
-    return written(rows.mapInArrow(run, _BLOCK.format(kind=dict(docs.dtypes)["doc_id"])), "alignment")
+    return written(rows.mapInArrow(run, _BLOCK.format(kind=dict(docs.dtypes)["doc_id"])), "alignment", BLOCKS_AT_ONCE)
 
 
 def pair_counts(blocks: DataFrame) -> DataFrame:

@@ -3,6 +3,7 @@ import os
 import random
 from collections import Counter
 
+import pyarrow.parquet as pq
 import sentencepiece
 from tokenizers import Tokenizer
 from pyspark.sql import functions as F
@@ -83,3 +84,11 @@ def test_odd_rows(spark):
     long = align_tokens(documents(spark, odd_rows()).where(F.col("doc_id") > 5), *FILES, 1000).collect()
     assert all(r.n_a > 0 and r.n_groups > 0 for r in long)
     assert align_tokens(documents(spark, []), *FILES).collect() == []
+
+
+def test_few_blocks_are_written_and_read_at_once(spark):
+    blocks = aligned_blocks(documents(spark, corpus()).coalesce(1), *FILES, 200)
+    files = [pq.ParquetFile(f.removeprefix("file://")).metadata for f in blocks.inputFiles()]
+    sizes = [m.row_group(i).num_rows for m in files for i in range(m.num_row_groups)]
+    assert sum(sizes) == blocks.count() > 4 * token_alignment.BLOCKS_AT_ONCE
+    assert max(sizes) <= token_alignment.BLOCKS_AT_ONCE
