@@ -21,7 +21,7 @@ from strata.operators.series import (
     typed_series,
 )
 from strata.operators.scan import HOUR_SECONDS, time_chunk
-from strata.plans.typed_series import TYPED_SERIES_CTE_SQL, current_series_values, raw_series, silver_series
+from strata.plans.typed_series import TYPED_SERIES_CTE_SQL, current_series_keys, current_series_values, raw_series, silver_series
 
 
 def _quarterly_current(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -40,7 +40,7 @@ def series_range_stats(spark: SparkSession, base_dir: str, first: int = 2013, la
 
 def series_coverage_profile(spark: SparkSession, base_dir: str) -> DataFrame:
     """Span, frequency and missing years of every series."""
-    cur = current_series_values(spark, base_dir)
+    cur = current_series_keys(spark, base_dir)
     prof = cur.groupBy("series_id").agg(
         F.min("year").alias("first_year"),
         F.max("year").alias("last_year"),
@@ -68,7 +68,7 @@ def series_coverage_profile(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def partial_year_report(spark: SparkSession, base_dir: str) -> DataFrame:
     """Series years with fewer than four quarters, listing the absent ones."""
-    rows = _quarterly_current(spark, base_dir)
+    rows = current_series_keys(spark, base_dir).where(F.col("period").isin(QUARTERS))
     per_year = rows.groupBy("series_id", "year").agg(F.collect_set("period").alias("present"))
     missing = F.filter(F.array(*[F.lit(q) for q in QUARTERS]), lambda q: ~F.array_contains(F.col("present"), q))
     return per_year.select(
